@@ -1,0 +1,16 @@
+"""Small helpers shared by operators."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Append the columns of a single-row table (a global aggregate) to every row.
+
+    The one-row side is broadcast on a constant key, so ``df`` is not moved.
+    """
+    return (df.withColumn("_one", F.lit(1))
+            .join(F.broadcast(one_row.withColumn("_one", F.lit(1))), "_one")
+            .drop("_one"))
