@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsewise.operators.quantiles import exact_quantiles
+from lapsewise.sources.activity import TYPED_ACTIVITY_CTES_SQL
 
 # Days per year used to turn an age in days into years.
 DAYS_PER_YEAR = 365.4
@@ -151,3 +152,109 @@ def raw_numeric_features(history: DataFrame, as_of: str | dt.date = "2024-07-01"
     med = customer_medians(history, as_of)
     joined = agg.join(latest, "customer_key", "left").join(med, "customer_key", "left")
     return joined.select("customer_key", *NUMERIC_FEATURES)
+
+
+# -- Reference SQL (DuckDB) over ``bet_activity`` -------------------------------
+
+# Per-customer features before imputation, as one CTE chain.
+RAW_FEATURES_CTES_SQL = f"""{TYPED_ACTIVITY_CTES_SQL},
+ordered AS (
+  SELECT *, row_number() OVER (PARTITION BY customer_key
+                               ORDER BY transaction_date DESC, row_id DESC) AS rn,
+         count(*) OVER (PARTITION BY customer_key) AS n
+  FROM history),
+raw_features AS (
+  SELECT customer_key,
+         round_even(median(CAST(date_diff('day', CASE WHEN birth_year BETWEEN 1 AND 9999
+                     THEN make_date(birth_year, 1, 1) END, DATE '2024-07-01') AS DOUBLE) / 365.4), 0)
+             AS age,
+         count(*) AS transaction_nb,
+         max(CASE WHEN rn = 1 THEN bet_nb END) AS last_bet_nb,
+         median(CAST(bet_amount AS DOUBLE)) AS median_bet_amount,
+         CAST(coalesce(sum(deposit_nb), 0) AS BIGINT) AS total_deposit_nb,
+         median(CAST(deposit_nb AS DOUBLE)) AS median_deposit_nb,
+         CAST(date_diff('day', min(registration_date), DATE '2024-07-01') AS INTEGER) AS tenure_days,
+         avg(deposit_nb) AS mean_deposit_nb,
+         CASE WHEN count(*) > 1 THEN
+           date_diff('day', max(CASE WHEN rn = least(n, 4) THEN transaction_date END),
+                            max(CASE WHEN rn = 1 THEN transaction_date END))
+           / (least(count(*), 4) - 1)::DOUBLE END AS mean_gap_last3,
+         CASE WHEN count(*) > 1 THEN
+           date_diff('day', min(transaction_date), max(transaction_date)) / (count(*) - 1)::DOUBLE
+         END AS mean_gap_all,
+         var_samp(deposit_nb) AS deposit_nb_var,
+         var_samp(bet_amount) AS bet_amount_var,
+         var_samp(bet_nb) AS bet_nb_var,
+         var_samp(net_revenue) AS net_revenue_var
+  FROM ordered GROUP BY customer_key),
+medians AS (
+  SELECT median(age) AS m_age, median(mean_gap_last3) AS m_gap3, median(mean_gap_all) AS m_gapall,
+         median(deposit_nb_var) AS m_dv, median(bet_amount_var) AS m_bav,
+         median(bet_nb_var) AS m_bnv, median(net_revenue_var) AS m_nrv
+  FROM raw_features),
+numeric_features AS (
+  SELECT customer_key,
+         coalesce(age, (SELECT m_age FROM medians), 0) AS age,
+         transaction_nb, last_bet_nb, median_bet_amount, total_deposit_nb, median_deposit_nb,
+         tenure_days, mean_deposit_nb,
+         coalesce(mean_gap_last3, (SELECT m_gap3 FROM medians), 0) AS mean_gap_last3,
+         coalesce(mean_gap_all, (SELECT m_gapall FROM medians), 0) AS mean_gap_all,
+         coalesce(deposit_nb_var, (SELECT m_dv FROM medians), 0) AS deposit_nb_var,
+         coalesce(bet_amount_var, (SELECT m_bav FROM medians), 0) AS bet_amount_var,
+         coalesce(bet_nb_var, (SELECT m_bnv FROM medians), 0) AS bet_nb_var,
+         coalesce(net_revenue_var, (SELECT m_nrv FROM medians), 0) AS net_revenue_var
+  FROM raw_features)
+"""
+
+
+def _feature_sql(*columns: str) -> str:
+    return f"WITH {RAW_FEATURES_CTES_SQL} SELECT customer_key, {', '.join(columns)} FROM raw_features"
+
+
+CUSTOMER_AGE_SQL = _feature_sql("age")
+TRANSACTION_COUNT_SQL = _feature_sql("transaction_nb")
+CUSTOMER_TENURE_SQL = _feature_sql("tenure_days")
+LAST_BET_COUNT_SQL = _feature_sql("last_bet_nb")
+MEDIAN_BET_AMOUNT_SQL = _feature_sql("median_bet_amount")
+DEPOSIT_TOTAL_SQL = _feature_sql("total_deposit_nb")
+DEPOSIT_MEDIAN_SQL = _feature_sql("median_deposit_nb")
+DEPOSIT_MEAN_SQL = _feature_sql("mean_deposit_nb")
+ACTIVITY_VARIANCES_SQL = _feature_sql("deposit_nb_var", "bet_amount_var", "bet_nb_var",
+                                      "net_revenue_var")
+MEAN_GAP_LAST3_SQL = _feature_sql("mean_gap_last3")
+MEAN_GAP_ALL_SQL = _feature_sql("mean_gap_all")
+
+FEATURE_MEDIANS_SQL = f"""
+WITH {RAW_FEATURES_CTES_SQL}
+SELECT m_age AS age, m_gap3 AS mean_gap_last3, m_gapall AS mean_gap_all,
+       m_dv AS deposit_nb_var, m_bav AS bet_amount_var, m_bnv AS bet_nb_var,
+       m_nrv AS net_revenue_var
+FROM medians
+"""
+
+NUMERIC_FEATURES_SQL = f"WITH {RAW_FEATURES_CTES_SQL} SELECT * FROM numeric_features"
+
+TRANSACTION_GAPS_SQL = f"""
+WITH {TYPED_ACTIVITY_CTES_SQL}
+SELECT row_id, customer_key, transaction_date,
+       CAST(date_diff('day', lag(transaction_date) OVER w, transaction_date) AS INTEGER) AS gap_days
+FROM history
+WINDOW w AS (PARTITION BY customer_key ORDER BY transaction_date, row_id)
+"""
+
+CHECK_FEATURES_SQL = f"""
+WITH {RAW_FEATURES_CTES_SQL}
+SELECT count(*) AS n_rows, count(DISTINCT customer_key) AS n_customers,
+       (SELECT count(DISTINCT customer_key) FROM history) AS n_history_customers,
+       CAST(coalesce(sum((age IS NULL)::INT + (mean_gap_last3 IS NULL)::INT
+                         + (mean_gap_all IS NULL)::INT + (deposit_nb_var IS NULL)::INT
+                         + (bet_amount_var IS NULL)::INT + (bet_nb_var IS NULL)::INT
+                         + (net_revenue_var IS NULL)::INT), 0) AS BIGINT) AS n_null_imputed,
+       count(*) = count(DISTINCT customer_key)
+         AND count(*) = (SELECT count(DISTINCT customer_key) FROM history)
+         AND coalesce(sum((age IS NULL)::INT + (mean_gap_last3 IS NULL)::INT
+                          + (mean_gap_all IS NULL)::INT + (deposit_nb_var IS NULL)::INT
+                          + (bet_amount_var IS NULL)::INT + (bet_nb_var IS NULL)::INT
+                          + (net_revenue_var IS NULL)::INT), 0) = 0 AS passed
+FROM numeric_features
+"""

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from lapsewise.functions import hash_u32
+from lapsewise.sources.activity import TYPED_ACTIVITY_CTES_SQL
 
 # Bits of the 32-bit record hash used by each level of the sampling histogram.
 _LEVEL_BITS = 16
@@ -69,3 +70,14 @@ def sample_rows(typed: DataFrame, n: int = 10000, seed: int = 42, key: str = "ro
     clear = hashed.where(F.col("_h") < F.lit(boundary_h))
     tie = (hashed.where(F.col("_h") == F.lit(boundary_h)).orderBy(F.col(key)).limit(need))
     return clear.unionByName(tie).drop("_h")
+
+
+# Reference SQL (DuckDB): the 10,000 typed records with the smallest seed-42 hash.
+SAMPLE_ROWS_SQL = f"""
+WITH {TYPED_ACTIVITY_CTES_SQL}
+SELECT row_id, customer_key, transaction_date, registration_date, birth_year, gender, channel,
+       segment, bet_nb, bet_amount, deposit_nb, net_revenue
+FROM typed
+ORDER BY CAST('0x' || substr(md5(concat('42:', CAST(row_id AS VARCHAR))), 1, 8) AS BIGINT), row_id
+LIMIT 10000
+"""

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewise.operators.common import attach_row
+from lapsewise.sources.activity import TYPED_ACTIVITY_CTES_SQL
 
 DEFAULT_CHURN_DAYS = 90
 
@@ -89,3 +90,72 @@ def label_agreement(trailing: DataFrame, forward: DataFrame) -> DataFrame:
     return out.select(
         "trailing", "forward", n.alias("n_customers"),
         F.when(F.col("_total") > 0, n / F.col("_total")).otherwise(F.lit(0.0)).alias("share"))
+
+
+# -- Reference SQL (DuckDB) over ``bet_activity`` -------------------------------
+
+LATEST_ACTIVITY_DATE_SQL = f"""
+WITH {TYPED_ACTIVITY_CTES_SQL}
+SELECT max(transaction_date) AS latest_date FROM history
+"""
+
+DAYS_SINCE_LAST_ACTIVITY_SQL = f"""
+WITH {TYPED_ACTIVITY_CTES_SQL}
+SELECT customer_key,
+       CAST(date_diff('day', max(transaction_date), (SELECT max(transaction_date) FROM history))
+            AS INTEGER) AS days_inactive
+FROM history GROUP BY customer_key
+"""
+
+CHURN_LABEL_SQL = f"""
+WITH {TYPED_ACTIVITY_CTES_SQL},
+d AS (SELECT customer_key,
+             CAST(date_diff('day', max(transaction_date),
+                            (SELECT max(transaction_date) FROM history)) AS INTEGER) AS days_inactive
+      FROM history GROUP BY customer_key)
+SELECT customer_key, days_inactive, days_inactive > 90 AS is_churner FROM d
+"""
+
+CHURN_SUMMARY_SQL = f"""
+WITH {TYPED_ACTIVITY_CTES_SQL}
+SELECT customer_key,
+       count(*) AS transaction_nb,
+       CAST(date_diff('day', min(registration_date), DATE '2024-07-01') AS INTEGER) AS tenure_days,
+       CAST(date_diff('day', max(transaction_date), (SELECT max(transaction_date) FROM history))
+            AS INTEGER) AS days_inactive,
+       date_diff('day', max(transaction_date), (SELECT max(transaction_date) FROM history)) > 90
+           AS is_churner
+FROM history GROUP BY customer_key
+"""
+
+CHURN_LABEL_FORWARD_SQL = f"""
+WITH {TYPED_ACTIVITY_CTES_SQL}
+SELECT customer_key,
+       NOT bool_or(transaction_date >= DATE '2024-04-01'
+                   AND transaction_date < DATE '2024-04-01' + INTERVAL 90 DAY) AS is_churner
+FROM typed
+WHERE transaction_date IS NOT NULL
+GROUP BY customer_key
+HAVING bool_or(transaction_date < DATE '2024-04-01')
+"""
+
+LABEL_MODE_AGREEMENT_SQL = f"""
+WITH {TYPED_ACTIVITY_CTES_SQL},
+tr AS (SELECT customer_key,
+              date_diff('day', max(transaction_date),
+                        (SELECT max(transaction_date) FROM history)) > 90 AS "trailing"
+       FROM history GROUP BY customer_key),
+fw AS (SELECT customer_key,
+              NOT bool_or(transaction_date >= DATE '2024-04-01'
+                          AND transaction_date < DATE '2024-04-01' + INTERVAL 90 DAY) AS forward
+       FROM typed WHERE transaction_date IS NOT NULL GROUP BY customer_key
+       HAVING bool_or(transaction_date < DATE '2024-04-01')),
+pairs AS (SELECT "trailing" AS t, forward AS f FROM tr JOIN fw USING (customer_key)),
+grid AS (SELECT * FROM (VALUES (false, false), (false, true), (true, false), (true, true))
+         g(t, f))
+SELECT g.t AS "trailing", g.f AS forward,
+       (SELECT count(*) FROM pairs p WHERE p.t = g.t AND p.f = g.f) AS n_customers,
+       (SELECT count(*) FROM pairs p WHERE p.t = g.t AND p.f = g.f)
+           / greatest((SELECT count(*) FROM pairs), 1)::DOUBLE AS share
+FROM grid g
+"""

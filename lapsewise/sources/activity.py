@@ -124,3 +124,35 @@ def write_typed_activity(typed: DataFrame, path: str, mode: str = "errorifexists
     """
     (typed.withColumn("activity_month", F.trunc("transaction_date", "month"))
      .write.mode(mode).partitionBy("activity_month").parquet(path))
+
+
+# -- Reference SQL (DuckDB) ----------------------------------------------------
+# The same typing written as plain SQL over a view named ``bet_activity``; the
+# tests compare the Spark jobs with these statements.
+
+def _day_sql(col: str) -> str:
+    t = f"trim({col})"
+    return (
+        f"CASE WHEN regexp_full_match({t}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+        f"AND NOT starts_with({t}, '0000') THEN CAST(try_strptime({t}, '%Y-%m-%d') AS DATE) "
+        f"WHEN regexp_full_match({t}, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}') "
+        f"AND NOT ends_with({t}, '/0000') THEN CAST(try_strptime({t}, '%d/%m/%Y') AS DATE) END"
+    )
+
+
+TYPED_ACTIVITY_CTES_SQL = f"""
+typed_rows AS (
+  SELECT row_id, customer_key,
+         {_day_sql('transaction_date')} AS transaction_date,
+         {_day_sql('registration_date')} AS registration_date,
+         birth_year, gender,
+         NULLIF(regexp_replace(trim(channel), '^([0-9]+)\\.0$', '\\1'), '') AS channel,
+         segment, bet_nb, bet_amount, deposit_nb, net_revenue
+  FROM bet_activity),
+typed AS (SELECT DISTINCT * FROM typed_rows),
+history AS (SELECT * FROM typed WHERE transaction_date < DATE '2024-04-01')
+"""
+
+NORMALIZE_TYPES_SQL = f"WITH {TYPED_ACTIVITY_CTES_SQL} SELECT * FROM typed"
+DROP_LEAKY_ROWS_SQL = f"WITH {TYPED_ACTIVITY_CTES_SQL} SELECT * FROM history"
+CUSTOMER_KEYS_SQL = "SELECT DISTINCT customer_key FROM bet_activity"

@@ -122,3 +122,54 @@ def ingest_counts(parsed: DataFrame) -> DataFrame:
     return attach_row(totals, distinct).select(
         "n_accepted", "n_rejected",
         (F.col("n_accepted_lines") - F.col("n_accepted")).alias("n_duplicates"))
+
+
+# -- Reference SQL (DuckDB) over a view named ``activity_upload`` ------------
+
+def _int_sql(col: str, to: str = "BIGINT") -> str:
+    t = f"trim({col})"
+    return (f"CASE WHEN regexp_full_match({t}, '[+-]?[0-9]+(\\.0)?') "
+            f"THEN TRY_CAST(regexp_replace({t}, '\\.0$', '') AS {to}) END")
+
+
+def _dec_sql(col: str) -> str:
+    t = f"trim({col})"
+    return (f"CASE WHEN regexp_full_match({t}, '[+-]?[0-9]+([.,][0-9]+)?') "
+            f"THEN TRY_CAST(replace({t}, ',', '.') AS DOUBLE) END")
+
+
+def _upload_day_sql(col: str) -> str:
+    t = f"trim({col})"
+    return (
+        f"CASE WHEN regexp_full_match({t}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+        f"AND NOT starts_with({t}, '0000') THEN CAST(try_strptime({t}, '%Y-%m-%d') AS DATE) "
+        f"WHEN regexp_full_match({t}, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}') "
+        f"AND NOT ends_with({t}, '/0000') THEN CAST(try_strptime({t}, '%d/%m/%Y') AS DATE) END"
+    )
+
+
+UPLOAD_PARSED_CTE_SQL = f"""
+parsed AS (
+  SELECT line_id, file_name, line_no,
+         CASE WHEN regexp_full_match(trim(customer_key), '[0-9]+')
+              THEN TRY_CAST(trim(customer_key) AS BIGINT) END AS customer_key,
+         {_upload_day_sql('transaction_date')} AS transaction_date,
+         {_upload_day_sql('registration_date')} AS registration_date,
+         {_int_sql('birth_year', 'INTEGER')} AS birth_year,
+         NULLIF(trim(gender), '') AS gender,
+         CAST({_int_sql('channel')} AS VARCHAR) AS channel,
+         NULLIF(trim(segment), '') AS segment,
+         {_int_sql('bet_nb')} AS bet_nb,
+         {_dec_sql('bet_amount')} AS bet_amount,
+         {_int_sql('deposit_nb')} AS deposit_nb,
+         {_dec_sql('net_revenue')} AS net_revenue
+  FROM activity_upload),
+accepted AS (
+  SELECT min(line_id) AS line_id, customer_key, transaction_date, registration_date, birth_year,
+         gender, channel, segment, bet_nb, bet_amount, deposit_nb, net_revenue
+  FROM parsed
+  WHERE customer_key IS NOT NULL AND transaction_date IS NOT NULL
+  GROUP BY ALL)
+"""
+
+INGEST_ACTIVITY_UPLOAD_SQL = f"WITH {UPLOAD_PARSED_CTE_SQL} SELECT * FROM accepted"
