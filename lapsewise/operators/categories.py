@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lapsewise.sources.activity import TYPED_ACTIVITY_CTES_SQL
+
 CATEGORY_COLUMNS = ["gender", "channel", "segment"]
 MISSING = "missing"
 DEFAULT_ROBUST_THRESHOLD = 100
@@ -145,3 +147,76 @@ def churn_rate_by_category(cats: DataFrame, labels: DataFrame,
         F.count(F.lit(1)).alias("n_customers"),
         F.count_if(F.col("is_churner")).alias("n_churners"))
     return agg.withColumn("churn_rate", F.col("n_churners") / F.col("n_customers"))
+
+
+# -- Reference SQL (DuckDB) over ``bet_activity`` -------------------------------
+
+CATEGORY_CTES_SQL = f"""{TYPED_ACTIVITY_CTES_SQL},
+cats AS (
+  SELECT customer_key, coalesce(max(gender), 'missing') AS gender,
+         coalesce(max(channel), 'missing') AS channel, coalesce(max(segment), 'missing') AS segment
+  FROM history GROUP BY customer_key),
+cats_long AS (
+  SELECT customer_key, 'gender' AS column_name, gender AS value FROM cats
+  UNION ALL SELECT customer_key, 'channel', channel FROM cats
+  UNION ALL SELECT customer_key, 'segment', segment FROM cats),
+freqs AS (
+  SELECT column_name, value, count(*) AS n_customers, count(*) > 100 AS frequent
+  FROM cats_long GROUP BY column_name, value),
+modes AS (
+  SELECT column_name, min(value) AS mode, max(n_customers) AS n_customers
+  FROM (SELECT *, max(n_customers) OVER (PARTITION BY column_name) AS top FROM freqs)
+  WHERE n_customers = top GROUP BY column_name),
+cmap AS (
+  SELECT f.column_name, f.value,
+         CASE WHEN b.bucket >= 50 THEN f.column_name || '_other' ELSE m.mode END AS replacement
+  FROM freqs f
+  JOIN (SELECT column_name, sum(n_customers) AS bucket FROM freqs WHERE n_customers <= 100
+        GROUP BY column_name) b USING (column_name)
+  JOIN modes m USING (column_name)
+  WHERE f.n_customers <= 100),
+mapped_long AS (
+  SELECT c.customer_key, c.column_name, coalesce(m.replacement, c.value) AS value
+  FROM cats_long c LEFT JOIN cmap m ON m.column_name = c.column_name AND m.value = c.value),
+vocab AS (SELECT DISTINCT column_name, value FROM mapped_long)
+"""
+
+CUSTOMER_CATEGORIES_SQL = f"WITH {CATEGORY_CTES_SQL} SELECT * FROM cats"
+CATEGORY_FREQUENCIES_SQL = f"WITH {CATEGORY_CTES_SQL} SELECT * FROM freqs"
+CATEGORY_MODE_SQL = f"WITH {CATEGORY_CTES_SQL} SELECT * FROM modes"
+FIT_CATEGORY_MAP_SQL = f"WITH {CATEGORY_CTES_SQL} SELECT * FROM cmap"
+
+APPLY_CATEGORY_MAP_SQL = f"""
+WITH {CATEGORY_CTES_SQL},
+scoring AS (
+  SELECT customer_key, coalesce(max(gender), 'missing') AS gender,
+         coalesce(max(channel), 'missing') AS channel, coalesce(max(segment), 'missing') AS segment
+  FROM typed GROUP BY customer_key)
+SELECT s.customer_key,
+       coalesce(g.replacement, s.gender) AS gender,
+       coalesce(c.replacement, s.channel) AS channel,
+       coalesce(t.replacement, s.segment) AS segment
+FROM scoring s
+LEFT JOIN cmap g ON g.column_name = 'gender' AND g.value = s.gender
+LEFT JOIN cmap c ON c.column_name = 'channel' AND c.value = s.channel
+LEFT JOIN cmap t ON t.column_name = 'segment' AND t.value = s.segment
+"""
+
+ONE_HOT_ENCODE_SQL = f"""
+WITH {CATEGORY_CTES_SQL}
+SELECT m.customer_key, v.column_name || '=' || v.value AS feature,
+       CASE WHEN m.value = v.value THEN 1.0 ELSE 0.0 END AS value
+FROM mapped_long m JOIN vocab v ON v.column_name = m.column_name
+"""
+
+CHURN_RATE_BY_CATEGORY_SQL = f"""
+WITH {CATEGORY_CTES_SQL},
+lab AS (SELECT customer_key,
+               date_diff('day', max(transaction_date),
+                         (SELECT max(transaction_date) FROM history)) > 90 AS is_churner
+        FROM history GROUP BY customer_key)
+SELECT column_name, value, count(*) AS n_customers, count(*) FILTER (WHERE is_churner) AS n_churners,
+       (count(*) FILTER (WHERE is_churner))::DOUBLE / count(*) AS churn_rate
+FROM cats_long JOIN lab USING (customer_key)
+GROUP BY column_name, value
+"""

@@ -247,3 +247,137 @@ def threshold_sweep(scored: DataFrame, thresholds: Sequence[float] = SWEEP_THRES
         F.when(tp + fn > 0, tp / (tp + fn)).alias("recall"),
         F.when(fp + tn > 0, fp / (fp + tn)).alias("contact_rate"),
         ((tp + tn) / (tp + fp + fn + tn)).alias("accuracy"))
+
+
+# -- Reference SQL (DuckDB) over ``churn_scores`` -------------------------------
+
+SCORED_CTE_SQL = """
+scored AS (SELECT * FROM churn_scores WHERE p_churn IS NOT NULL AND is_churner IS NOT NULL),
+thresholds AS (SELECT * FROM (VALUES (0.5), (0.46)) t(threshold))
+"""
+
+FLAG_CHURNERS_SQL = """
+SELECT score_id, run_date, model, customer_key, p_churn, p_churn > 0.46 AS is_flagged
+FROM churn_scores WHERE p_churn IS NOT NULL
+"""
+
+AVERAGE_ENSEMBLE_SQL = """
+WITH g AS (SELECT run_date, customer_key, p_churn AS p_gb, is_churner FROM churn_scores
+           WHERE model = 'gb' AND p_churn IS NOT NULL),
+r AS (SELECT run_date, customer_key, p_churn AS p_rf FROM churn_scores
+      WHERE model = 'rf' AND p_churn IS NOT NULL),
+e AS (SELECT run_date, customer_key, p_churn AS p_etf FROM churn_scores
+      WHERE model = 'etf' AND p_churn IS NOT NULL)
+SELECT run_date, customer_key, (p_gb + p_rf + p_etf) / 3.0 AS p_mean,
+       (p_gb + p_rf + p_etf) / 3.0 > 0.5 AS is_flagged, is_churner
+FROM g JOIN r USING (run_date, customer_key) JOIN e USING (run_date, customer_key)
+"""
+
+ACCURACY_SQL = f"""
+WITH {SCORED_CTE_SQL}
+SELECT run_date, model, threshold::DOUBLE AS threshold, count(*) AS n_scored,
+       avg(CAST((p_churn > threshold) = is_churner AS DOUBLE)) AS accuracy
+FROM scored CROSS JOIN thresholds GROUP BY run_date, model, threshold
+"""
+
+LOG_LOSS_SQL = f"""
+WITH {SCORED_CTE_SQL}
+SELECT run_date, model, count(*) AS n_scored,
+       avg(-CASE WHEN is_churner THEN ln(least(greatest(p_churn, 1e-15), 1 - 1e-15))
+                 ELSE ln(1 - least(greatest(p_churn, 1e-15), 1 - 1e-15)) END) AS log_loss
+FROM scored GROUP BY run_date, model
+"""
+
+CONFUSION_MATRIX_SQL = f"""
+WITH {SCORED_CTE_SQL},
+cells AS (SELECT * FROM (VALUES (true, true), (true, false), (false, true), (false, false))
+          c(actual, predicted)),
+groups AS (SELECT run_date, model, count(*) FILTER (WHERE is_churner) AS pos,
+                  count(*) FILTER (WHERE NOT is_churner) AS neg
+           FROM scored GROUP BY run_date, model),
+counts AS (SELECT run_date, model, threshold, is_churner AS actual,
+                  p_churn > threshold AS predicted, count(*) AS n
+           FROM scored CROSS JOIN thresholds GROUP BY ALL)
+SELECT g.run_date, g.model, t.threshold::DOUBLE AS threshold, c.actual, c.predicted,
+       coalesce(k.n, 0) AS n,
+       CASE WHEN (CASE WHEN c.actual THEN g.pos ELSE g.neg END) > 0
+            THEN coalesce(k.n, 0)::DOUBLE / (CASE WHEN c.actual THEN g.pos ELSE g.neg END)
+            ELSE 0.0 END AS share
+FROM groups g CROSS JOIN thresholds t CROSS JOIN cells c
+LEFT JOIN counts k ON k.run_date = g.run_date AND k.model = g.model
+     AND k.threshold = t.threshold AND k.actual = c.actual AND k.predicted = c.predicted
+"""
+
+PRECISION_RECALL_CURVE_SQL = f"""
+WITH {SCORED_CTE_SQL},
+pts AS (SELECT run_date, model, p_churn AS threshold,
+               count(*) FILTER (WHERE is_churner) AS pos, count(*) FILTER (WHERE NOT is_churner) AS neg
+        FROM scored GROUP BY ALL),
+cum AS (SELECT *, sum(pos) OVER w AS tp, sum(neg) OVER w AS fp,
+               sum(pos) OVER (PARTITION BY run_date, model) AS all_pos
+        FROM pts
+        WINDOW w AS (PARTITION BY run_date, model ORDER BY threshold DESC
+                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+curve AS (SELECT run_date, model, threshold, CAST(tp AS BIGINT) AS tp, CAST(fp AS BIGINT) AS fp,
+                 tp::DOUBLE / (tp + fp) AS precision,
+                 CASE WHEN all_pos > 0 THEN tp::DOUBLE / all_pos END AS recall,
+                 CASE WHEN all_pos > 0 THEN pos::DOUBLE / all_pos END AS gain
+          FROM cum)
+SELECT run_date, model, threshold, tp, fp, precision, recall,
+       sum(gain * precision) OVER (PARTITION BY run_date, model) AS average_precision
+FROM curve
+"""
+
+SCORE_DISTRIBUTION_SQL = """
+WITH rows AS (SELECT run_date, model,
+                     CAST(least(floor(CAST(CAST(p_churn AS VARCHAR) AS DECIMAL(38, 18)) * 20), 19)
+                          AS INTEGER) AS bin
+              FROM churn_scores WHERE p_churn IS NOT NULL),
+sizes AS (SELECT run_date, model, count(*) AS total FROM rows GROUP BY ALL),
+counts AS (SELECT run_date, model, bin, count(*) AS n FROM rows GROUP BY ALL),
+grid AS (SELECT run_date, model, total, CAST(unnest(range(20)) AS INTEGER) AS bin FROM sizes)
+SELECT g.run_date, g.model, g.bin, g.bin / 20.0 AS bin_start, coalesce(c.n, 0) AS n,
+       coalesce(c.n, 0) / (g.total * (1.0 / 20)) AS density
+FROM grid g LEFT JOIN counts c USING (run_date, model, bin)
+"""
+
+PREDICTION_BY_TARGET_SQL = f"""
+WITH {SCORED_CTE_SQL}
+SELECT run_date, model, is_churner, count(*) AS n, avg(p_churn) AS mean_p, min(p_churn) AS min_p,
+       quantile_cont(p_churn, 0.25) AS q1_p, quantile_cont(p_churn, 0.5) AS median_p,
+       quantile_cont(p_churn, 0.75) AS q3_p, max(p_churn) AS max_p
+FROM scored GROUP BY run_date, model, is_churner
+"""
+
+CONFIDENT_ERRORS_SQL = f"""
+WITH {SCORED_CTE_SQL},
+ranked AS (SELECT run_date, model, customer_key, p_churn,
+                  row_number() OVER (PARTITION BY run_date, model
+                                     ORDER BY p_churn, customer_key) AS rank
+           FROM scored WHERE is_churner AND p_churn < 0.2)
+SELECT run_date, model, CAST(rank AS INTEGER) AS rank, customer_key, p_churn
+FROM ranked WHERE rank <= 5
+"""
+
+THRESHOLD_SWEEP_SQL = f"""
+WITH {SCORED_CTE_SQL},
+sweep AS (SELECT * FROM (VALUES {', '.join(f'({t})' for t in SWEEP_THRESHOLDS)}) s(threshold)),
+c AS (SELECT run_date, model, threshold,
+             count(*) FILTER (WHERE is_churner AND p_churn > threshold) AS tp,
+             count(*) FILTER (WHERE NOT is_churner AND p_churn > threshold) AS fp,
+             count(*) FILTER (WHERE is_churner AND NOT p_churn > threshold) AS fn,
+             count(*) FILTER (WHERE NOT is_churner AND NOT p_churn > threshold) AS tn
+      FROM scored CROSS JOIN sweep GROUP BY ALL)
+SELECT run_date, model, threshold::DOUBLE AS threshold, tp, fp, fn, tn,
+       CASE WHEN tp + fn > 0 THEN tp::DOUBLE / (tp + fn) END AS recall,
+       CASE WHEN fp + tn > 0 THEN fp::DOUBLE / (fp + tn) END AS contact_rate,
+       (tp + tn)::DOUBLE / (tp + fp + fn + tn) AS accuracy
+FROM c
+"""
+
+WRITE_PREDICTIONS_SQL = """
+SELECT customer_key, p_churn > 0.46 AS is_churner
+FROM churn_scores
+WHERE model = 'gb' AND p_churn IS NOT NULL
+  AND run_date = (SELECT max(run_date) FROM churn_scores WHERE model = 'gb')
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewise.functions import canonical_channel, parse_day
+from lapsewise.sources.activity import TYPED_ACTIVITY_CTES_SQL
 
 # Raw columns profiled by the quality report, and which of them are typed
 # (so that a non-null raw value can fail typing).
@@ -127,3 +128,55 @@ def approx_column_medians(wide: DataFrame, features: list[str], accuracy: int =
     """One row of sketched medians (rank error at most n / accuracy) per column."""
     return wide.agg(*[F.percentile_approx(F.col(f).cast("double"), 0.5, accuracy).alias(f)
                       for f in features])
+
+
+# -- Reference SQL (DuckDB) over ``bet_activity`` -------------------------------
+
+ACTIVITY_QUALITY_REPORT_SQL = f"""
+WITH {TYPED_ACTIVITY_CTES_SQL},
+raw_records AS (SELECT DISTINCT * EXCLUDE (ingested_at) FROM bet_activity),
+joined AS (SELECT r.*, t.transaction_date AS t_day, t.registration_date AS t_reg,
+                  t.channel AS t_channel
+           FROM raw_records r JOIN typed t USING (row_id)),
+redelivered AS (SELECT (SELECT count(*) FROM bet_activity)
+                       - (SELECT count(DISTINCT row_id) FROM bet_activity) AS n)
+{' UNION ALL '.join(
+    f"SELECT '{c}' AS column_name, count(*) AS n_records, "
+    f"count(*) FILTER (WHERE {c} IS NULL) AS n_null, "
+    + (f"count(*) FILTER (WHERE {c} IS NOT NULL AND {t} IS NULL)" if t else "CAST(0 AS BIGINT)")
+    + " AS n_invalid, (SELECT n FROM redelivered) AS n_redelivered FROM joined"
+    for c, t in [("customer_key", None), ("transaction_date", "t_day"),
+                 ("registration_date", "t_reg"), ("birth_year", None), ("gender", None),
+                 ("channel", "t_channel"), ("segment", None), ("bet_nb", None),
+                 ("bet_amount", None), ("deposit_nb", None), ("net_revenue", None)])}
+"""
+
+LATE_ARRIVAL_REPORT_SQL = f"""
+WITH {TYPED_ACTIVITY_CTES_SQL},
+arrivals AS (SELECT DISTINCT row_id, CAST(ingested_at AS DATE) AS ingest_day FROM bet_activity),
+recs AS (SELECT t.transaction_date,
+                CAST(date_diff('day', t.transaction_date, a.ingest_day) AS INTEGER) AS delay
+         FROM typed t JOIN arrivals a USING (row_id) WHERE t.transaction_date IS NOT NULL)
+SELECT CAST(date_trunc('month', transaction_date) AS DATE) AS activity_month,
+       count(*) AS n_records, count(*) FILTER (WHERE delay > 1) AS n_late,
+       max(delay) AS max_delay_days,
+       (count(*) FILTER (WHERE delay > 1))::DOUBLE / count(*) AS share_late
+FROM recs GROUP BY 1
+"""
+
+DAILY_ACTIVITY_SUMMARY_SQL = f"""
+WITH {TYPED_ACTIVITY_CTES_SQL}
+SELECT transaction_date, count(*) AS n_records, count(DISTINCT customer_key) AS active_customers,
+       CAST(coalesce(sum(bet_nb), 0) AS BIGINT) AS bets,
+       CAST(coalesce(sum(deposit_nb), 0) AS BIGINT) AS deposits,
+       coalesce(sum(bet_amount), 0.0) AS stake, coalesce(sum(net_revenue), 0.0) AS net_revenue
+FROM typed WHERE transaction_date IS NOT NULL GROUP BY transaction_date
+"""
+
+# The exact answer, which the approximate job must reproduce within its bounds.
+APPROX_ACTIVE_CUSTOMERS_EXACT_SQL = f"""
+WITH {TYPED_ACTIVITY_CTES_SQL}
+SELECT CAST(date_trunc('month', transaction_date) AS DATE) AS activity_month,
+       count(*) AS n_records, count(DISTINCT customer_key) AS active_customers
+FROM typed WHERE transaction_date IS NOT NULL GROUP BY 1
+"""

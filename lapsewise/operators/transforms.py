@@ -12,6 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lapsewise.operators.features import NUMERIC_FEATURES, RAW_FEATURES_CTES_SQL
 from lapsewise.operators.quantiles import exact_quantiles
 
 
@@ -88,3 +89,75 @@ def quantile_bin(col: Column, edges: Sequence[float]) -> Column:
     if not edges:
         return F.lit(0)
     return sum(((col >= F.lit(float(e))).cast("int") for e in edges), F.lit(0))
+
+
+# -- Reference SQL (DuckDB) over ``bet_activity`` -------------------------------
+
+# Training features with every gap filled by the column median over customers.
+IMPUTED_CTES_SQL = f"""{RAW_FEATURES_CTES_SQL},
+all_medians AS (
+  SELECT {', '.join(f"median(CAST({f} AS DOUBLE)) AS m_{f}" for f in NUMERIC_FEATURES)}
+  FROM raw_features),
+imputed AS (
+  SELECT customer_key,
+         {', '.join(f"coalesce(CAST({f} AS DOUBLE), (SELECT m_{f} FROM all_medians), 0) AS {f}"
+                    for f in NUMERIC_FEATURES)}
+  FROM raw_features),
+imputed_long AS (
+  {' UNION ALL '.join(f"SELECT customer_key, '{f}' AS feature, {f} AS value FROM imputed"
+                      for f in NUMERIC_FEATURES)})
+"""
+
+MIN_MAX_SCALE_SQL = f"""
+WITH {IMPUTED_CTES_SQL},
+bounds AS (SELECT feature, min(value) AS lo, max(value) AS hi FROM imputed_long GROUP BY feature)
+SELECT customer_key, feature,
+       CASE WHEN hi = lo THEN value - lo ELSE (value - lo) / (hi - lo) END AS value
+FROM imputed_long JOIN bounds USING (feature)
+"""
+
+QUANTILE_BINS_SQL = f"""
+WITH {IMPUTED_CTES_SQL},
+edges AS (
+  SELECT feature, unnest(quantile_cont(value, [{', '.join(repr(k / 12) for k in range(1, 12))}]))
+             AS edge
+  FROM imputed_long GROUP BY feature)
+SELECT i.customer_key, i.feature, CAST(count(e.edge) AS INTEGER) AS bin
+FROM imputed_long i LEFT JOIN edges e ON e.feature = i.feature AND e.edge <= i.value
+GROUP BY i.customer_key, i.feature
+"""
+
+IMPUTE_MEDIANS_SQL = f"""
+WITH {IMPUTED_CTES_SQL},
+s_ordered AS (
+  SELECT *, row_number() OVER (PARTITION BY customer_key
+                               ORDER BY transaction_date DESC, row_id DESC) AS rn,
+         count(transaction_date) OVER (PARTITION BY customer_key) AS n
+  FROM typed),
+s_raw AS (
+  SELECT customer_key,
+         round_even(median(CAST(date_diff('day', CASE WHEN birth_year BETWEEN 1 AND 9999
+                     THEN make_date(birth_year, 1, 1) END, DATE '2024-07-01') AS DOUBLE) / 365.4), 0)
+             AS age,
+         count(transaction_date) AS transaction_nb,
+         max(CASE WHEN rn = 1 AND transaction_date IS NOT NULL THEN bet_nb END) AS last_bet_nb,
+         median(CAST(bet_amount AS DOUBLE)) AS median_bet_amount,
+         coalesce(sum(deposit_nb), 0) AS total_deposit_nb,
+         median(CAST(deposit_nb AS DOUBLE)) AS median_deposit_nb,
+         date_diff('day', min(registration_date), DATE '2024-07-01') AS tenure_days,
+         avg(deposit_nb) AS mean_deposit_nb,
+         CASE WHEN count(transaction_date) > 1 THEN
+           date_diff('day', max(CASE WHEN rn = least(n, 4) THEN transaction_date END),
+                            max(CASE WHEN rn = 1 THEN transaction_date END))
+           / (least(count(transaction_date), 4) - 1)::DOUBLE END AS mean_gap_last3,
+         CASE WHEN count(transaction_date) > 1 THEN
+           date_diff('day', min(transaction_date), max(transaction_date))
+           / (count(transaction_date) - 1)::DOUBLE END AS mean_gap_all,
+         var_samp(deposit_nb) AS deposit_nb_var, var_samp(bet_amount) AS bet_amount_var,
+         var_samp(bet_nb) AS bet_nb_var, var_samp(net_revenue) AS net_revenue_var
+  FROM s_ordered GROUP BY customer_key)
+SELECT customer_key,
+       {', '.join(f"coalesce(CAST({f} AS DOUBLE), (SELECT m_{f} FROM all_medians), 0) AS {f}"
+                  for f in NUMERIC_FEATURES)}
+FROM s_raw
+"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewise.operators.evaluation import DEFAULT_THRESHOLD, flag
-from lapsewise.operators.features import NUMERIC_FEATURES
+from lapsewise.operators.features import NUMERIC_FEATURES, RAW_FEATURES_CTES_SQL
 
 
 def scored_frame(scores: DataFrame, features: DataFrame,
@@ -45,3 +45,34 @@ def activity_by_correctness(frame: DataFrame) -> DataFrame:
         F.grouping("correct").alias("_overall"))
     return out.where(F.col("correct").isNotNull() | (F.col("_overall") == 1)).select(
         "correct", "n", F.col("min_transaction_nb").cast("bigint"), "mean_transaction_nb")
+
+
+# -- Reference SQL (DuckDB) over ``churn_scores`` and ``bet_activity`` ----------
+
+SCORED_FRAME_CTES_SQL = f"""{RAW_FEATURES_CTES_SQL},
+frame AS (
+  SELECT s.customer_key, s.is_churner AS target, s.p_churn > 0.46 AS predicted, s.p_churn,
+         s.is_churner = (s.p_churn > 0.46) AS correct,
+         {', '.join('f.' + c for c in NUMERIC_FEATURES)}
+  FROM churn_scores s JOIN numeric_features f USING (customer_key)
+  WHERE s.model = 'gb' AND s.run_date = DATE '2024-04-01'
+    AND s.p_churn IS NOT NULL AND s.is_churner IS NOT NULL)
+"""
+
+SCORED_FRAME_SQL = f"WITH {SCORED_FRAME_CTES_SQL} SELECT * FROM frame"
+
+ERROR_COHORT_PROFILE_SQL = f"""
+WITH {SCORED_FRAME_CTES_SQL}
+{' UNION ALL '.join(
+    f"SELECT '{c}' AS feature, count(*) FILTER (WHERE p_churn < 0.2) AS n_errors, "
+    f"avg(CAST({c} AS DOUBLE)) FILTER (WHERE p_churn < 0.2) AS errors_mean, "
+    f"count(*) AS n_churners, avg(CAST({c} AS DOUBLE)) AS churners_mean FROM frame WHERE target"
+    for c in NUMERIC_FEATURES)}
+"""
+
+ACTIVITY_BY_CORRECTNESS_SQL = f"""
+WITH {SCORED_FRAME_CTES_SQL}
+SELECT correct, count(*) AS n, min(transaction_nb) AS min_transaction_nb,
+       avg(transaction_nb) AS mean_transaction_nb
+FROM frame GROUP BY ROLLUP (correct)
+"""
