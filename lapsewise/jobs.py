@@ -23,6 +23,7 @@ from lapsewise.operators import quality
 from lapsewise.operators.common import attach_row
 from lapsewise.operators.history import customer_keys as _customer_keys
 from lapsewise.operators.history import drop_leaky_rows as _drop_leaky_rows
+from lapsewise.operators.history import report_kept_rows
 from lapsewise.operators.history import sample_rows as _sample_rows
 from lapsewise.operators.transforms import (
     fit_bin_edges,
@@ -33,7 +34,7 @@ from lapsewise.operators.transforms import (
     quantile_bin,
     column_medians,
 )
-from lapsewise.session import checkpoint_root, fresh_dir
+from lapsewise.session import checkpoint_root, fresh_dir, materialize
 from lapsewise.sources import activity as act
 from lapsewise.sources import upload as upl
 from lapsewise.sources.scores import read_scores, scored_rows
@@ -63,6 +64,15 @@ def _history(spark: SparkSession, data_dir: str) -> DataFrame:
     return act.history(_raw(spark, data_dir), CUTOFF)
 
 
+def _history_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """History written once for jobs that read it several times.
+
+    Typing and de-duplication (a shuffle of the whole log) then run once per
+    job instead of once per feature branch.
+    """
+    return materialize(_history(spark, data_dir), "history")
+
+
 def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_scores(spark, table_path(data_dir, "churn_scores"))
 
@@ -81,9 +91,12 @@ def normalize_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_leaky_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """History before the cutoff; the kept-row count is observed on first action."""
-    kept, _ = _drop_leaky_rows(_typed(spark, data_dir), CUTOFF)
-    return kept
+    """History before the cutoff, written once; the kept-row count is logged."""
+    out = fresh_dir(spark, "history")
+    _drop_leaky_rows(_typed(spark, data_dir), CUTOFF).write.parquet(out)
+    history = spark.read.parquet(out)
+    report_kept_rows(history, CUTOFF)
+    return history
 
 
 def sample_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -209,8 +222,8 @@ def mean_gap_all(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _raw_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    checkpoint_root(spark)
-    return feat.raw_numeric_features(_history(spark, data_dir), AS_OF).checkpoint()
+    return materialize(feat.raw_numeric_features(_history_table(spark, data_dir), AS_OF),
+                       "raw_numeric_features")
 
 
 def feature_medians(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -331,7 +344,7 @@ def fit_category_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def apply_category_map(spark: SparkSession, data_dir: str) -> DataFrame:
     checkpoint_root(spark)
-    cmap = _category_map(spark, data_dir).checkpoint()
+    cmap = materialize(_category_map(spark, data_dir), "category_map")
     scoring = cat_ops.customer_categories(_typed(spark, data_dir))
     return cat_ops.apply_category_map(scoring, cmap)
 
@@ -339,7 +352,7 @@ def apply_category_map(spark: SparkSession, data_dir: str) -> DataFrame:
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Indicator rows of training customers; the vocabulary is saved as state rows."""
     checkpoint_root(spark)
-    cats = _categories(spark, data_dir).checkpoint()
+    cats = materialize(_categories(spark, data_dir), "customer_categories")
     freqs = cat_ops.category_frequencies(cats)
     cmap = cat_ops.fit_category_map(freqs, cat_ops.category_mode(freqs))
     mapped = cat_ops.apply_category_map(cats, cmap)
@@ -352,7 +365,7 @@ def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def churn_rate_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    hist = _history(spark, data_dir)
+    hist = _history_table(spark, data_dir)
     return cat_ops.churn_rate_by_category(cat_ops.customer_categories(hist),
                                           lab.trailing_churn_label(hist, CHURN_DAYS))
 
@@ -431,3 +444,263 @@ def error_cohort_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def activity_by_correctness(spark: SparkSession, data_dir: str) -> DataFrame:
     from lapsewise.plans.analysis import activity_by_correctness as _by
     return _by(_scored_frame(spark, data_dir))
+
+
+# -- preprocessing state and models -------------------------------------------
+
+def _upload_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted upload lines as activity rows (line_id stands in for row_id)."""
+    accepted = upl.accepted_lines(_upload_parsed(spark, data_dir))
+    return accepted.withColumnRenamed("line_id", "row_id")
+
+
+def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    from lapsewise.plans.training import split_customers
+    return split_customers(_customer_keys(_history(spark, data_dir)))
+
+
+def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unscaled training features (indicators, then numerics with gaps kept) in long form."""
+    checkpoint_root(spark)
+    filled, _ = _numeric_features(spark, data_dir)
+    cats = materialize(_categories(spark, data_dir), "customer_categories")
+    freqs = cat_ops.category_frequencies(cats)
+    mapped = cat_ops.apply_category_map(
+        cats, cat_ops.fit_category_map(freqs, cat_ops.category_mode(freqs)))
+    vocab = cat_ops.vocabulary(mapped)
+    wide = mapped.join(filled, "customer_key")
+    items = [F.struct(F.lit(cat_ops.indicator_name(c, v)).alias("feature"), e.alias("value"))
+             for (c, v), e in zip(vocab, cat_ops.indicator_columns(vocab))]
+    items += [F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("value"))
+              for f in feat.NUMERIC_FEATURES]
+    return wide.select("customer_key", F.inline(F.array(*items)))
+
+
+def _fit_and_save(spark: SparkSession, data_dir: str):
+    from lapsewise.plans.preprocess import fit_preprocessing
+    checkpoint_root(spark)
+    history = _history_table(spark, data_dir)
+    fitted = fit_preprocessing(history, AS_OF)
+    out = fresh_dir(spark, "preprocessing_state")
+    fitted.state.save(out)
+    return fitted, out, history
+
+
+def prepare_fit_transform(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scaled training matrix (long form); the fitted state is saved and validated."""
+    fitted, _, _ = _fit_and_save(spark, data_dir)
+    check = fitted.unscaled.agg(
+        F.count(F.lit(1)).alias("n"), F.count_distinct("customer_key").alias("k"),
+        F.sum(sum((F.col(c).isNull().cast("int") for c in fitted.state.feature_columns),
+                  F.lit(0))).alias("nulls")).collect()[0]
+    if check["n"] != check["k"] or (check["nulls"] or 0) != 0:
+        raise AssertionError(f"training matrix failed validation: {check.asDict()}")
+    return fitted.state.long(fitted.scaled)
+
+
+def prepare_transform(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scaled features of the upload customers with state reloaded from storage."""
+    from lapsewise.plans.preprocess import PreprocessingState
+    _, path, _ = _fit_and_save(spark, data_dir)
+    state = PreprocessingState.load(spark, path)
+    wide = materialize(state.transform(_upload_rows(spark, data_dir), AS_OF), "upload_features")
+    counts = wide.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("customer_key").alias("k")
+                      ).collect()[0]
+    if counts["n"] != counts["k"]:
+        raise AssertionError("more than one feature row for a customer")
+    return state.long(wide)
+
+
+def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    fitted, _, history = _fit_and_save(spark, data_dir)
+    labels = lab.trailing_churn_label(history, CHURN_DAYS)
+    return fitted.state.long(fitted.scaled).join(
+        labels.select("customer_key", "is_churner"), "customer_key")
+
+
+def persist_preprocessor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """State rows, after saving, reloading and checking the reload transforms identically."""
+    from lapsewise.plans.preprocess import PreprocessingState
+    fitted, path, _ = _fit_and_save(spark, data_dir)
+    reloaded = PreprocessingState.load(spark, path)
+    rows = _upload_rows(spark, data_dir)
+    a = fitted.state.transform(rows, AS_OF)
+    b = reloaded.transform(rows, AS_OF)
+    if a.exceptAll(b).limit(1).count() or b.exceptAll(a).limit(1).count():
+        raise AssertionError("reloaded preprocessing state transforms differently")
+    return reloaded.to_rows(spark)
+
+
+def _train_split_model(spark: SparkSession, data_dir: str, preset: str):
+    from lapsewise.plans.training import fit_and_score, save_model, training_data
+    checkpoint_root(spark)
+    data = training_data(_history_table(spark, data_dir), AS_OF, CHURN_DAYS)
+    model, scores = fit_and_score(data, preset)
+    save_model(model, fresh_dir(spark, f"model_{preset}"))
+    return model, scores, data
+
+
+def _split_scores(spark: SparkSession, data_dir: str, preset: str) -> DataFrame:
+    _, scores, _ = _train_split_model(spark, data_dir, preset)
+    return scores.select("customer_key", "is_churner", "p_churn")
+
+
+def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _split_scores(spark, data_dir, "lr")
+
+
+def train_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _split_scores(spark, data_dir, "gb")
+
+
+def train_entropy_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _split_scores(spark, data_dir, "etf_notebook")
+
+
+def train_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _split_scores(spark, data_dir, "rf")
+
+
+def coefficient_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    from lapsewise.operators.models import coefficient_table
+    model, _, data = _train_split_model(spark, data_dir, "lr")
+    rows = coefficient_table(model, data.feature_names)
+    return spark.createDataFrame(
+        rows, "feature string, coefficient double, abs_coefficient double, rank int")
+
+
+def tree_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    from lapsewise.operators.models import importance_table
+    from lapsewise.plans.training import fit_and_score, training_data
+    checkpoint_root(spark)
+    data = training_data(_history_table(spark, data_dir), AS_OF, CHURN_DAYS)
+    rows = []
+    for name, preset in (("rf", "rf"), ("gb", "gb")):
+        model, _ = fit_and_score(data, preset)
+        rows += [(name, f, v, r) for f, v, r in importance_table(model, data.feature_names, 20)]
+    return spark.createDataFrame(rows, "model string, feature string, importance double, rank int")
+
+
+def evaluate_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold-out accuracy and log loss of the four presets and the tree average."""
+    from lapsewise.plans.training import fit_and_score, training_data
+    checkpoint_root(spark)
+    data = training_data(_history_table(spark, data_dir), AS_OF, CHURN_DAYS)
+    parts = []
+    for name, preset in (("lr", "lr"), ("gb", "gb"), ("etf", "etf_notebook"), ("rf", "rf")):
+        _, scores = fit_and_score(data, preset)
+        parts.append(materialize(scores.select(F.lit(name).alias("model"), "customer_key",
+                                               "is_churner", "p_churn"), f"holdout_{name}"))
+    scored = parts[0]
+    for p in parts[1:]:
+        scored = scored.unionByName(p)
+    trees = scored.where(F.col("model").isin("gb", "rf", "etf")).groupBy("customer_key").agg(
+        F.first("is_churner").alias("is_churner"),
+        ((F.max(F.when(F.col("model") == "gb", F.col("p_churn")))
+          + F.max(F.when(F.col("model") == "rf", F.col("p_churn")))
+          + F.max(F.when(F.col("model") == "etf", F.col("p_churn")))) / 3.0).alias("p_churn"))
+    scored = scored.unionByName(trees.select(F.lit("avg").alias("model"), "customer_key",
+                                             "is_churner", "p_churn"))
+    acc = ev.accuracy(scored, group=["model"])
+    loss = ev.log_loss(scored, group=["model"]).select("model", "log_loss")
+    return acc.join(loss, "model").select(
+        "model", "threshold", F.col("n_scored").alias("n_test"), "accuracy", "log_loss")
+
+
+def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
+    from lapsewise.plans.training import cross_validate as _cv, training_data
+    checkpoint_root(spark)
+    data = training_data(_history_table(spark, data_dir), AS_OF, CHURN_DAYS)
+    rows = _cv(data, ["rf_untuned", "lr", "etf_untuned"], 5)
+    names = {"rf_untuned": "rf", "lr": "lr", "etf_untuned": "etf"}
+    return spark.createDataFrame([(names[m], n, s) for m, n, s in rows],
+                                 "model string, n_folds int, mean_neg_log_loss double")
+
+
+def recursive_feature_elimination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score curve of recursive elimination with the logistic preset and two folds."""
+    from lapsewise.plans.training import recursive_feature_elimination as _rfe, training_data
+    checkpoint_root(spark)
+    data = training_data(_history_table(spark, data_dir), AS_OF, CHURN_DAYS)
+    curve = _rfe(data, "lr", n_folds=2, step=1)
+    best = max(curve, key=lambda r: (r[1], -r[0]))[0]
+    return spark.createDataFrame(
+        [(n, s, feats, n == best) for n, s, feats in curve],
+        "n_features int, mean_neg_log_loss double, features array<string>, selected boolean")
+
+
+def search_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trials of a seeded random search over model families (12 trials, 30 s each)."""
+    from lapsewise.plans.training import TRIALS_SCHEMA, search_models as _search, training_data
+    checkpoint_root(spark)
+    data = training_data(_history_table(spark, data_dir), AS_OF, CHURN_DAYS)
+    trials = _search(data, n_trials=12, trial_timeout_s=30.0, seed=42)
+    df = spark.createDataFrame(trials, TRIALS_SCHEMA)
+    ok = [t for t in trials if t[4] is not None]
+    best = min(ok, key=lambda t: t[4])[0] if ok else -1
+    return df.withColumn("is_best", F.col("trial") == F.lit(best))
+
+
+def train_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In-sample scores of the default preset; state and model saved side by side."""
+    from lapsewise.plans.training import train_churn_model as _train
+    checkpoint_root(spark)
+    scores, _ = _train(_history_table(spark, data_dir), fresh_dir(spark, "churn_model"), "etf", AS_OF)
+    return scores.select("customer_key", "is_churner", "p_churn")
+
+
+def _trained_model_dir(spark: SparkSession, data_dir: str) -> str:
+    from lapsewise.plans.training import train_churn_model as _train
+    checkpoint_root(spark)
+    out = fresh_dir(spark, "churn_model")
+    _, data = _train(_history_table(spark, data_dir), out, "etf", AS_OF)
+    data.release()
+    return out
+
+
+def predict_probability(spark: SparkSession, data_dir: str) -> DataFrame:
+    from lapsewise.plans.training import score_rows
+    model_dir = _trained_model_dir(spark, data_dir)
+    return score_rows(spark, _upload_rows(spark, data_dir), model_dir, AS_OF)
+
+
+def predict_churners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scoring run: upload → saved state and model → flags, written as a ';' file."""
+    from lapsewise.plans.training import score_rows
+    from lapsewise.sources.sinks import read_prediction_file
+    model_dir = _trained_model_dir(spark, data_dir)
+    parsed = _upload_parsed(spark, data_dir)
+    upl.rejected_lines(parsed).write.parquet(os.path.join(model_dir, "quarantine"))
+    scores = materialize(score_rows(spark, _upload_rows(spark, data_dir), model_dir, AS_OF),
+                         "upload_scores")
+    flags = scores.select("customer_key", "p_churn",
+                          ev.flag("p_churn", ev.DEFAULT_THRESHOLD).alias("is_churner"))
+    out = os.path.join(model_dir, "predictions")
+    write_prediction_file(flags, out)
+    written = read_prediction_file(spark, out)
+    if flags.select("customer_key", "is_churner").exceptAll(written).limit(1).count():
+        raise AssertionError("written prediction file differs from the scores")
+    return flags
+
+
+def persist_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save state and model, reload both, and report existence and score agreement."""
+    from lapsewise.plans.training import load_model, model_exists, train_churn_model as _train
+    from lapsewise.operators.models import churn_probability
+    from lapsewise.plans.preprocess import PreprocessingState
+    checkpoint_root(spark)
+    out = fresh_dir(spark, "churn_model")
+    scores, data = _train(_history_table(spark, data_dir), out, "etf", AS_OF)
+    state = PreprocessingState.load(spark, os.path.join(out, "state"))
+    model = load_model(os.path.join(out, "model"))
+    again = churn_probability(model, state.scale(data.fitted.unscaled))
+    diff = scores.join(again.withColumnRenamed("p_churn", "_p2"), "customer_key").agg(
+        F.count(F.lit(1)).alias("n"), F.max(F.abs(F.col("p_churn") - F.col("_p2"))).alias("d")
+    ).collect()[0]
+    rows = [("model", os.path.join(out, "model"), model_exists(os.path.join(out, "model")),
+             int(diff["n"]), float(diff["d"] or 0.0)),
+            ("state", os.path.join(out, "state"), True, int(diff["n"]), float(diff["d"] or 0.0)),
+            ("missing", os.path.join(out, "absent"), model_exists(os.path.join(out, "absent")),
+             0, None)]
+    return spark.createDataFrame(
+        rows, "item string, path string, exists boolean, n_rescored bigint, max_abs_diff double")

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Observation
+import logging
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewise.functions import hash_u32
@@ -14,17 +16,20 @@ from lapsewise.sources.activity import TYPED_ACTIVITY_CTES_SQL
 _LEVEL_BITS = 16
 
 
-def drop_leaky_rows(typed: DataFrame, cutoff: str | dt.date = "2024-04-01"
-                    ) -> tuple[DataFrame, Observation]:
-    """Records strictly before ``cutoff`` and an observation of how many were kept.
+LOG = logging.getLogger("lapsewise")
 
-    The observation's ``kept_rows`` metric is filled in by the first action on
-    the returned DataFrame, without an extra pass.
-    """
+
+def drop_leaky_rows(typed: DataFrame, cutoff: str | dt.date = "2024-04-01") -> DataFrame:
+    """Records strictly before ``cutoff``; null or unparseable dates drop out."""
     cut = F.lit(cutoff).cast("date") if not isinstance(cutoff, dt.date) else F.lit(cutoff)
-    obs = Observation("drop_leaky_rows")
-    kept = typed.where(F.col("transaction_date") < cut)
-    return kept.observe(obs, F.count(F.lit(1)).alias("kept_rows")), obs
+    return typed.where(F.col("transaction_date") < cut)
+
+
+def report_kept_rows(history: DataFrame, cutoff: str | dt.date = "2024-04-01") -> int:
+    """Count the records kept by the cutoff and log the figure for the run report."""
+    kept = history.agg(F.count(F.lit(1))).collect()[0][0]
+    LOG.info("cutoff %s kept %d activity records", cutoff, kept)
+    return kept
 
 
 def customer_keys(rows: DataFrame) -> DataFrame:
@@ -81,3 +86,12 @@ FROM typed
 ORDER BY CAST('0x' || substr(md5(concat('42:', CAST(row_id AS VARCHAR))), 1, 8) AS BIGINT), row_id
 LIMIT 10000
 """
+
+# Reference SQL (DuckDB): seeded test split of history customers.
+TRAIN_TEST_SPLIT_SQL = f"""
+WITH {TYPED_ACTIVITY_CTES_SQL}
+SELECT customer_key,
+       CAST('0x' || substr(md5(concat('42:', CAST(customer_key AS VARCHAR))), 1, 8) AS BIGINT)
+           / 4294967296.0 < 0.2 AS is_test
+FROM (SELECT DISTINCT customer_key FROM history)
+"""

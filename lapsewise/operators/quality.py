@@ -180,3 +180,24 @@ SELECT CAST(date_trunc('month', transaction_date) AS DATE) AS activity_month,
        count(*) AS n_records, count(DISTINCT customer_key) AS active_customers
 FROM typed WHERE transaction_date IS NOT NULL GROUP BY 1
 """
+
+# Per-customer activity state over every dated typed record (what the streamed
+# state must equal once the whole log has been read).
+CUSTOMER_ACTIVITY_STATE_SQL = f"""
+WITH {TYPED_ACTIVITY_CTES_SQL}
+SELECT customer_key, count(*) AS n_records, min(transaction_date) AS first_date,
+       max(transaction_date) AS last_date, coalesce(sum(bet_amount), 0.0) AS total_bet_amount,
+       CAST(coalesce(sum(deposit_nb), 0) AS BIGINT) AS total_deposit_nb
+FROM typed WHERE transaction_date IS NOT NULL GROUP BY customer_key
+"""
+
+# Daily totals of records that arrived within 7 days of their activity day.
+STREAM_DAILY_ACTIVITY_SQL = f"""
+WITH {TYPED_ACTIVITY_CTES_SQL},
+arrivals AS (SELECT DISTINCT row_id, CAST(ingested_at AS DATE) AS ingest_day FROM bet_activity)
+SELECT transaction_date, count(*) AS n_records, count(DISTINCT customer_key) AS active_customers,
+       coalesce(sum(bet_amount), 0.0) AS stake
+FROM typed JOIN arrivals USING (row_id)
+WHERE transaction_date IS NOT NULL AND ingest_day <= transaction_date + INTERVAL 7 DAY
+GROUP BY transaction_date
+"""

@@ -15,6 +15,7 @@ applies it with column expressions only; the category map is joined.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +37,7 @@ from lapsewise.operators.categories import (
 )
 from lapsewise.operators.features import NUMERIC_FEATURES, raw_numeric_features
 from lapsewise.operators.transforms import fit_medians, fit_ranges, impute, scaled
+from lapsewise.session import materialize
 
 STATE_SCHEMA = T.StructType([
     T.StructField("kind", T.StringType()),
@@ -45,6 +47,7 @@ STATE_SCHEMA = T.StructType([
     T.StructField("number", T.DoubleType()),
 ])
 STATE_KINDS = ("map", "vocabulary", "median", "min", "max")
+LOG = logging.getLogger("lapsewise")
 
 
 class MissingStateError(RuntimeError):
@@ -167,6 +170,7 @@ class FittedPreprocessing:
     scaled: DataFrame
     raw_numeric: DataFrame
     categories: DataFrame
+    kept_rows: int = 0
 
 
 def fit_preprocessing(history: DataFrame, as_of: str | dt.date = "2024-07-01",
@@ -174,22 +178,28 @@ def fit_preprocessing(history: DataFrame, as_of: str | dt.date = "2024-07-01",
                       min_other: int = DEFAULT_MIN_OTHER) -> FittedPreprocessing:
     """Learn the preprocessing state on a training history and transform it.
 
-    The per-customer tables are checkpointed to the shared checkpoint folder
-    once: every later fitting step (medians, vocabulary, ranges) and the
-    returned matrices read them instead of re-reading the activity log.
+    ``history`` should be a materialized table when it is large: it is read
+    once for categories and once for numeric features. The per-customer
+    tables are written once below the checkpoint folder; every later fitting
+    step (medians, vocabulary, ranges) and the returned matrices read them
+    instead of re-reading the activity log.
     """
-    cats = customer_categories(history).checkpoint()
+    cats = materialize(customer_categories(history), "customer_categories")
     freqs = category_frequencies(cats, robust_thres)
-    cmap = fit_category_map(freqs, category_mode(freqs), robust_thres, min_other).checkpoint()
+    cmap = materialize(fit_category_map(freqs, category_mode(freqs), robust_thres, min_other),
+                       "category_map")
     mapped = apply_category_map(cats, cmap)
     vocab = vocabulary(mapped)
-    raw = raw_numeric_features(history, as_of).checkpoint()
+    raw = materialize(raw_numeric_features(history, as_of), "raw_numeric_features")
+    kept = raw.agg(F.sum("transaction_nb")).collect()[0][0] or 0
+    LOG.info("fitting on %d history records", kept)
     medians = fit_medians(raw, NUMERIC_FEATURES)
     state = PreprocessingState(cmap, vocab, medians)
     wide = mapped.join(impute(raw, medians), "customer_key")
     exprs = indicator_columns(vocab) + [F.col(f).cast("double") for f in NUMERIC_FEATURES]
-    unscaled = wide.select("customer_key",
-                           *[e.alias(c) for e, c in zip(exprs, state.feature_columns)]).checkpoint()
+    unscaled = materialize(
+        wide.select("customer_key", *[e.alias(c) for e, c in zip(exprs, state.feature_columns)]),
+        "unscaled_features")
     bounds = fit_ranges(unscaled, state.feature_columns)
     state.ranges = {n: bounds[c] for c, n in zip(state.feature_columns, state.feature_names)}
-    return FittedPreprocessing(state, unscaled, state.scale(unscaled), raw, cats)
+    return FittedPreprocessing(state, unscaled, state.scale(unscaled), raw, cats, int(kept))

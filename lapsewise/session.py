@@ -62,3 +62,16 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder below the checkpoint root for one run of ``name``."""
     root = checkpoint_root(spark)
     return os.path.join(root, "lapsewise", name, uuid.uuid4().hex)
+
+
+def materialize(df, name: str):
+    """Write ``df`` as Parquet in a fresh folder under the checkpoint root and read it back.
+
+    Used where one intermediate feeds several later jobs: the read-back table
+    has no lineage to recompute, survives the loss of executors, and is
+    columnar and compressed, unlike an RDD checkpoint.
+    """
+    spark = df.sparkSession
+    path = fresh_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
