@@ -524,8 +524,8 @@ def persist_preprocessor(spark: SparkSession, data_dir: str) -> DataFrame:
     fitted, path, _ = _fit_and_save(spark, data_dir)
     reloaded = PreprocessingState.load(spark, path)
     rows = _upload_rows(spark, data_dir)
-    a = fitted.state.transform(rows, AS_OF)
-    b = reloaded.transform(rows, AS_OF)
+    a = materialize(fitted.state.transform(rows, AS_OF), "transform_fitted")
+    b = materialize(reloaded.transform(rows, AS_OF), "transform_reloaded")
     if a.exceptAll(b).limit(1).count() or b.exceptAll(a).limit(1).count():
         raise AssertionError("reloaded preprocessing state transforms differently")
     return reloaded.to_rows(spark)
@@ -678,7 +678,8 @@ def predict_churners(spark: SparkSession, data_dir: str) -> DataFrame:
     out = os.path.join(model_dir, "predictions")
     write_prediction_file(flags, out)
     written = read_prediction_file(spark, out)
-    if flags.select("customer_key", "is_churner").exceptAll(written).limit(1).count():
+    expected = flags.select("customer_key", "is_churner")
+    if expected.exceptAll(written).limit(1).count() or written.exceptAll(expected).limit(1).count():
         raise AssertionError("written prediction file differs from the scores")
     return flags
 

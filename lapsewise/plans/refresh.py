@@ -100,10 +100,11 @@ class CustomerSummaryStore:
 
     def _apply(self, batch_id: int) -> None:
         ledger = self.spark.read.parquet(self.ledger)
+        bucket = bucket_of(n_buckets=self.n_buckets)
         touched = (ledger.where(F.col("batch_id") == batch_id)
-                   .select(bucket_of().alias("bucket")).distinct())
+                   .select(bucket.alias("bucket")).distinct())
         base = self.spark.read.parquet(self.base).join(F.broadcast(touched), "bucket")
-        lines = (ledger.withColumn("bucket", bucket_of()).join(F.broadcast(touched), "bucket")
+        lines = (ledger.withColumn("bucket", bucket).join(F.broadcast(touched), "bucket")
                  .drop("bucket"))
         content = merge_summaries(base.drop("bucket").unionByName(partial_summary(lines)))
         staging = fresh_dir(self.spark, "summary_staging")

@@ -43,19 +43,23 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Lineage cuts, written intermediate tables and saved state go below it. When
     the setting is absent (a local run or a test), a fresh local folder is
-    created and registered, so that local runs work out of the box; clusters
-    are expected to set it to shared storage.
+    created and registered as the context's checkpoint folder, so that local
+    runs work out of the box; clusters are expected to set it to shared
+    storage.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = tempfile.mkdtemp(prefix="lapsewise-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
-    elif spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
-    return root
+        root = spark.sparkContext.getConf().get("spark.checkpoint.dir")
+    if root:
+        if spark.sparkContext.getCheckpointDir() is None:
+            spark.sparkContext.setCheckpointDir(root)
+        return root
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
+    root = tempfile.mkdtemp(prefix="lapsewise-checkpoints-")
+    spark.sparkContext.setCheckpointDir(root)
+    return spark.sparkContext.getCheckpointDir() or root
 
 
 def fresh_dir(spark: SparkSession, name: str) -> str:
