@@ -2,35 +2,46 @@
 
 Spark's exact ``percentile`` buffers every distinct value of a group in one
 task, which breaks when one customer (or the whole table, for a global median)
-holds a large share of the rows. This operator computes the same exact,
-linearly interpolated quantiles in three bounded steps:
-
-1. A mergeable sketch (``percentile_approx``) per group gives, for each wanted
-   quantile, a bracket ``[lo, hi]`` whose ranks surely enclose the target rank
-   (the sketch's rank error is at most n / accuracy and the bracket is four
-   times wider). Groups of at most ``accuracy`` values take the full range.
-2. Values are pre-aggregated into ``(group, value, count)`` pairs, which
-   partial aggregation spreads over many reducers, and the values below each
-   bracket are only counted.
-3. Only the pairs inside a bracket (a small fraction of a large group) are
-   ordered with a window to find the order statistics.
-
-Groups with more than ``hot_rows`` values meet their brackets through a
-broadcast join (their number is at most ``rows / hot_rows``); the others
-through a shuffle join in which no group exceeds ``hot_rows`` values.
+holds a large share of the rows. This operator returns the same exact,
+linearly interpolated quantiles with bounded work per task:
+
+* Values are first pre-aggregated into ``(group, value, count)`` pairs;
+  partial aggregation spreads even a huge group over many reducers.
+* Ordinary groups (at most ``hot_rows`` values) are ordered whole with a
+  window over their distinct values; no task ever orders more than
+  ``hot_rows`` of them.
+* Hot groups (more than ``hot_rows`` values; at most ``rows / hot_rows`` of
+  them, so their keys are broadcast safely) get a mergeable sketch
+  (``percentile_approx``) that brackets each target rank. Its rank error is at
+  most ``n / accuracy`` and the bracket is four times wider, so only the pairs
+  inside a bracket, a small fraction of the group, are ordered. Values below a
+  bracket are only counted. A bracket that misses its rank fails the job
+  rather than return a wrong value.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_ACCURACY = 10000
 DEFAULT_HOT_ROWS = 5_000_000
 
 
+def _interpolate(p: Column, n: Column, r_lo: Column, v_lo: Column, v_hi: Column) -> Column:
+    frac = p * (n - 1) - r_lo
+    q = v_lo + frac * (v_hi - v_lo)
+    return (F.when(v_hi == v_lo, v_lo)
+            .when(frac == 0.5, (v_lo + v_hi) / 2).otherwise(q))
+
+
+def _ranks(p: float) -> tuple[Column, Column]:
+    pos = F.lit(p) * (F.col("_n") - 1)
+    return F.floor(pos), F.ceil(pos)
+
+
 def exact_quantiles(
     df: DataFrame,
     keys: Sequence[str],
@@ -58,93 +69,82 @@ def exact_quantiles(
         x = x.withColumn("_all", F.lit(0))
     x = x.where(F.col("_v").isNotNull() & ~F.isnan("_v"))
 
-    # 1. Sketch brackets around every wanted rank.
+    counts = x.groupBy(*grouped, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    sizes = x.groupBy(*grouped).agg(F.count(F.lit(1)).alias("_n"))
+    hot_keys = sizes.where(F.col("_n") > hot_rows).select(*grouped)
+
+    ordinary = _ordinary_groups(counts.join(F.broadcast(hot_keys), grouped, "left_anti"),
+                                grouped, probs, names)
+    hot = _hot_groups(x, counts, sizes, hot_keys, grouped, probs, names, accuracy, hot_rows)
+    out = ordinary.unionByName(hot)
+    return out.drop("_all") if not keys else out
+
+
+def _ordinary_groups(counts: DataFrame, grouped: list[str], probs: list[float],
+                     names: list[str]) -> DataFrame:
+    """Order each group's distinct values whole (a group has at most ``hot_rows``)."""
+    running = (Window.partitionBy(*grouped).orderBy("_v")
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    whole = Window.partitionBy(*grouped)
+    ranked = counts.select(*grouped, "_v", F.sum("_c").over(running).alias("_cum"),
+                           F.sum("_c").over(whole).alias("_n"))
+    aggs = [F.first("_n").alias("_n")]
+    for j, p in enumerate(probs):
+        r_lo, r_hi = _ranks(p)
+        aggs += [F.min(F.when(F.col("_cum") > r_lo, F.col("_v"))).alias(f"_lo{j}"),
+                 F.min(F.when(F.col("_cum") > r_hi, F.col("_v"))).alias(f"_hi{j}")]
+    picked = ranked.groupBy(*grouped).agg(*aggs)
+    return picked.select(
+        *grouped, F.col("_n").alias("n"),
+        *[_interpolate(F.lit(p), F.col("_n"), _ranks(p)[0], F.col(f"_lo{j}"), F.col(f"_hi{j}"))
+          .alias(name) for j, (p, name) in enumerate(zip(probs, names))])
+
+
+def _hot_groups(x: DataFrame, counts: DataFrame, sizes: DataFrame, hot_keys: DataFrame,
+                grouped: list[str], probs: list[float], names: list[str], accuracy: int,
+                hot_rows: int) -> DataFrame:
+    """Sketch-bracketed selection for groups larger than ``hot_rows``."""
     delta = 4.0 / accuracy
     probes = sorted({min(1.0, max(0.0, p + s * delta)) for p in probs for s in (-1.0, 1.0)})
     index = {p: i for i, p in enumerate(probes)}
-    stats = x.groupBy(*grouped).agg(
-        F.count("_v").alias("_n"),
-        F.percentile_approx("_v", probes, accuracy).alias("_probe"),
-    )
-    bracket_items = [
-        F.struct(
-            F.lit(j).alias("_j"),
-            F.lit(p).alias("_p"),
-            F.col("_probe")[index[min(1.0, max(0.0, p - delta))]].alias("_lo"),
-            F.col("_probe")[index[min(1.0, max(0.0, p + delta))]].alias("_hi"),
-        )
-        for j, p in enumerate(probs)
-    ]
-    brackets = stats.select(*grouped, "_n", F.inline(F.array(*bracket_items)))
-    # A group of at most ``accuracy`` values is small enough to order whole:
-    # its bracket is the full range, which also covers the one-rank slack of
-    # the sketch's rank convention when n is small.
-    small = F.col("_n") <= accuracy
-    brackets = brackets.withColumns({
-        "_lo": F.when(small, F.lit(float("-inf"))).otherwise(F.col("_lo")),
-        "_hi": F.when(small, F.lit(float("inf"))).otherwise(F.col("_hi")),
-    })
+    stats = (x.join(F.broadcast(hot_keys), grouped)
+             .groupBy(*grouped).agg(F.percentile_approx("_v", probes, accuracy).alias("_probe"))
+             .join(F.broadcast(sizes.where(F.col("_n") > hot_rows)), grouped))
+    items = [F.struct(F.lit(j).alias("_j"), F.lit(p).alias("_p"),
+                      F.col("_probe")[index[min(1.0, max(0.0, p - delta))]].alias("_lo"),
+                      F.col("_probe")[index[min(1.0, max(0.0, p + delta))]].alias("_hi"))
+             for j, p in enumerate(probs)]
+    brackets = stats.select(*grouped, "_n", F.inline(F.array(*items)))
     brackets = brackets.withColumns({
         "_r_lo": F.floor(F.col("_p") * (F.col("_n") - 1)),
-        "_r_hi": F.ceil(F.col("_p") * (F.col("_n") - 1)),
-    })
-
-    # 2. Value counts, joined to their brackets: hot groups by broadcast.
-    counts = x.groupBy(*grouped, "_v").agg(F.count(F.lit(1)).alias("_c"))
-    is_hot = F.col("_n") > hot_rows
-    hot = brackets.where(is_hot)
-    cold = brackets.where(~is_hot)
-    hot_keys = hot.select(*grouped).distinct()
-    joined = (
-        counts.join(F.broadcast(hot), grouped)
-        .unionByName(counts.join(F.broadcast(hot_keys), grouped, "left_anti").join(cold, grouped))
-    )
+        "_r_hi": F.ceil(F.col("_p") * (F.col("_n") - 1))})
+    joined = counts.join(F.broadcast(brackets), grouped)
     per_rank = grouped + ["_j"]
+    inside_cond = (F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))
     below = joined.groupBy(*per_rank).agg(
         F.coalesce(F.sum(F.when(F.col("_v") < F.col("_lo"), F.col("_c"))), F.lit(0)).alias("_below"),
-        F.coalesce(
-            F.sum(F.when((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")), F.col("_c"))),
-            F.lit(0),
-        ).alias("_inside"),
-        F.first("_r_lo").alias("_r_lo"),
-        F.first("_r_hi").alias("_r_hi"),
-        F.first("_n").alias("_n"),
-        F.first("_p").alias("_p"),
-    )
-
-    # 3. Order only the in-bracket values.
-    inside = joined.where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
+        F.coalesce(F.sum(F.when(inside_cond, F.col("_c"))), F.lit(0)).alias("_inside"))
     w = (Window.partitionBy(*per_rank).orderBy("_v")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    inside = inside.select(*per_rank, "_v", F.sum("_c").over(w).alias("_cum"))
-    located = inside.join(below, per_rank).select(
-        *per_rank, "_v", (F.col("_below") + F.col("_cum")).alias("_rank_end"),
-        "_r_lo", "_r_hi", "_n", "_p", "_below", "_inside")
+    inside = joined.where(inside_cond).select(
+        *per_rank, "_v", "_n", "_p", "_r_lo", "_r_hi", F.sum("_c").over(w).alias("_cum"))
+    located = inside.join(below, per_rank).withColumn("_end", F.col("_below") + F.col("_cum"))
     picked = located.groupBy(*per_rank).agg(
-        F.min(F.when(F.col("_rank_end") > F.col("_r_lo"), F.col("_v"))).alias("_v_lo"),
-        F.min(F.when(F.col("_rank_end") > F.col("_r_hi"), F.col("_v"))).alias("_v_hi"),
-        F.first("_r_lo").alias("_r_lo"),
-        F.first("_n").alias("_n"),
-        F.first("_p").alias("_p"),
-        F.first("_below").alias("_below"),
-        F.first("_inside").alias("_inside"),
-        F.first("_r_hi").alias("_r_hi"),
-    )
-    ok = (F.col("_below") <= F.col("_r_lo")) & (F.col("_below") + F.col("_inside") > F.col("_r_hi"))
-    frac = F.col("_p") * (F.col("_n") - 1) - F.col("_r_lo")
-    q = F.col("_v_lo") + frac * (F.col("_v_hi") - F.col("_v_lo"))
-    q = (F.when(F.col("_v_hi") == F.col("_v_lo"), F.col("_v_lo"))
-         .when(frac == 0.5, (F.col("_v_lo") + F.col("_v_hi")) / 2).otherwise(q))
+        F.min(F.when(F.col("_end") > F.col("_r_lo"), F.col("_v"))).alias("_v_lo"),
+        F.min(F.when(F.col("_end") > F.col("_r_hi"), F.col("_v"))).alias("_v_hi"),
+        *[F.first(c).alias(c) for c in ("_n", "_p", "_r_lo", "_r_hi", "_below", "_inside")])
+    ok = ((F.col("_below") <= F.col("_r_lo"))
+          & (F.col("_below") + F.col("_inside") > F.col("_r_hi")))
+    q = _interpolate(F.col("_p"), F.col("_n"), F.col("_r_lo"), F.col("_v_lo"), F.col("_v_hi"))
     picked = picked.select(
         *grouped, "_j", "_n",
-        F.when(ok, q).otherwise(F.raise_error(F.lit("quantile sketch bracket missed its rank"))
-                                .cast("double")).alias("_q"),
-    )
-    out = picked.groupBy(*grouped).agg(
+        F.when(ok, q).otherwise(
+            F.raise_error(F.lit("quantile sketch bracket missed its rank")).cast("double"))
+        .alias("_q"))
+    return picked.groupBy(*grouped).agg(
         F.first("_n").alias("n"),
-        *[F.max(F.when(F.col("_j") == j, F.col("_q"))).alias(name) for j, name in enumerate(names)],
-    )
-    return out.drop("_all") if not keys else out
+        *[F.max(F.when(F.col("_j") == j, F.col("_q"))).alias(name)
+          for j, name in enumerate(names)])
 
 
 def exact_median(df: DataFrame, keys: Sequence[str], value: str, name: str = "median",
