@@ -705,3 +705,15 @@ def persist_model(spark: SparkSession, data_dir: str) -> DataFrame:
              0, None)]
     return spark.createDataFrame(
         rows, "item string, path string, exists boolean, n_rescored bigint, max_abs_diff double")
+
+
+# -- further score monitoring ---------------------------------------------------
+
+def calibration_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observed churn rate against mean probability per score decile, run and model."""
+    return ev.calibration_curve(scored_rows(_scores(spark, data_dir)))
+
+
+def score_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stability index of each model's scores between consecutive runs."""
+    return ev.score_stability(_scores(spark, data_dir))

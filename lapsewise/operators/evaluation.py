@@ -381,3 +381,84 @@ FROM churn_scores
 WHERE model = 'gb' AND p_churn IS NOT NULL
   AND run_date = (SELECT max(run_date) FROM churn_scores WHERE model = 'gb')
 """
+
+
+def _decimal_bin(p: Column, n_bins: int) -> Column:
+    exact = p.cast("string").cast("decimal(38,18)")
+    return F.least(F.greatest(F.floor(exact * F.lit(n_bins)), F.lit(0)), F.lit(n_bins - 1)).cast("int")
+
+
+def calibration_curve(scored: DataFrame, n_bins: int = 10, group: Sequence[str] = GROUP,
+                      label: str = "is_churner", p: str = "p_churn") -> DataFrame:
+    """Observed churn rate against mean predicted probability per score bin.
+
+    A well-calibrated model has ``observed_rate`` close to ``mean_p`` in every
+    bin. Bins without scores are left out.
+    """
+    group = list(group)
+    return scored.groupBy(*group, _decimal_bin(F.col(p), n_bins).alias("bin")).agg(
+        F.count(F.lit(1)).alias("n"), F.avg(p).alias("mean_p"),
+        F.avg(F.col(label).cast("double")).alias("observed_rate"))
+
+
+# Floor for an empty bin's share in the stability index, so its log stays finite.
+PSI_FLOOR = 1e-4
+
+
+def score_stability(scores: DataFrame, n_bins: int = 10, p: str = "p_churn") -> DataFrame:
+    """Population stability index of each model's scores between consecutive runs.
+
+    ``psi = sum over bins of (share_now - share_before) * ln(share_now / share_before)``
+    with empty-bin shares floored at 1e-4. Values above about 0.25 usually mean
+    the scored population or the model changed.
+    """
+    rows = scores.where(F.col(p).isNotNull())
+    counts = rows.groupBy("model", "run_date", _decimal_bin(F.col(p), n_bins).alias("bin")).agg(
+        F.count(F.lit(1)).alias("_c"))
+    totals = counts.groupBy("model", "run_date").agg(F.sum("_c").alias("_t"))
+    w = Window.partitionBy("model").orderBy("run_date")
+    runs = totals.withColumn("previous_run_date", F.lag("run_date").over(w)).where(
+        F.col("previous_run_date").isNotNull())
+    grid = runs.select("model", "run_date", "previous_run_date",
+                       F.explode(F.sequence(F.lit(0), F.lit(n_bins - 1))).alias("bin"))
+    share = counts.join(totals, ["model", "run_date"]).select(
+        "model", "run_date", "bin", (F.col("_c") / F.col("_t")).alias("_s"))
+    now = share.withColumnRenamed("_s", "_a")
+    before = share.select("model", F.col("run_date").alias("previous_run_date"), "bin",
+                          F.col("_s").alias("_e"))
+    joined = (grid.join(now, ["model", "run_date", "bin"], "left")
+              .join(before, ["model", "previous_run_date", "bin"], "left"))
+    a = F.greatest(F.coalesce(F.col("_a"), F.lit(0.0)), F.lit(PSI_FLOOR))
+    e = F.greatest(F.coalesce(F.col("_e"), F.lit(0.0)), F.lit(PSI_FLOOR))
+    return joined.groupBy("model", "run_date", "previous_run_date").agg(
+        F.sum((a - e) * F.log(a / e)).alias("psi"))
+
+
+CALIBRATION_CURVE_SQL = f"""
+WITH {SCORED_CTE_SQL}
+SELECT run_date, model,
+       CAST(least(greatest(floor(CAST(CAST(p_churn AS VARCHAR) AS DECIMAL(38, 18)) * 10), 0), 9)
+            AS INTEGER) AS bin,
+       count(*) AS n, avg(p_churn) AS mean_p, avg(CAST(is_churner AS DOUBLE)) AS observed_rate
+FROM scored GROUP BY ALL
+"""
+
+SCORE_STABILITY_SQL = """
+WITH rows AS (SELECT model, run_date,
+                     CAST(least(greatest(floor(CAST(CAST(p_churn AS VARCHAR) AS DECIMAL(38, 18))
+                                               * 10), 0), 9) AS INTEGER) AS bin
+              FROM churn_scores WHERE p_churn IS NOT NULL),
+counts AS (SELECT model, run_date, bin, count(*) AS c FROM rows GROUP BY ALL),
+totals AS (SELECT model, run_date, sum(c) AS t FROM counts GROUP BY ALL),
+shares AS (SELECT model, run_date, bin, c / t AS s FROM counts JOIN totals USING (model, run_date)),
+runs AS (SELECT model, run_date, lag(run_date) OVER (PARTITION BY model ORDER BY run_date) AS prev
+         FROM totals),
+grid AS (SELECT model, run_date, prev, unnest(range(10)) AS bin FROM runs WHERE prev IS NOT NULL)
+SELECT g.model, g.run_date, g.prev AS previous_run_date,
+       sum((greatest(coalesce(a.s, 0.0), 1e-4) - greatest(coalesce(e.s, 0.0), 1e-4))
+           * ln(greatest(coalesce(a.s, 0.0), 1e-4) / greatest(coalesce(e.s, 0.0), 1e-4))) AS psi
+FROM grid g
+LEFT JOIN shares a ON a.model = g.model AND a.run_date = g.run_date AND a.bin = g.bin
+LEFT JOIN shares e ON e.model = g.model AND e.run_date = g.prev AND e.bin = g.bin
+GROUP BY g.model, g.run_date, g.prev
+"""

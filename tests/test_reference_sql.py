@@ -64,6 +64,8 @@ CASES = {
     "confident_errors": (jobs.confident_errors, evaluation.CONFIDENT_ERRORS_SQL),
     "threshold_sweep": (jobs.threshold_sweep, evaluation.THRESHOLD_SWEEP_SQL),
     "write_predictions": (jobs.write_predictions, evaluation.WRITE_PREDICTIONS_SQL),
+    "calibration_curve": (jobs.calibration_curve, evaluation.CALIBRATION_CURVE_SQL),
+    "score_stability": (jobs.score_stability, evaluation.SCORE_STABILITY_SQL),
     "scored_frame": (jobs.scored_frame, analysis.SCORED_FRAME_SQL),
     "error_cohort_profile": (jobs.error_cohort_profile, analysis.ERROR_COHORT_PROFILE_SQL),
     "activity_by_correctness": (jobs.activity_by_correctness,
