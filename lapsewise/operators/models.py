@@ -23,13 +23,16 @@ from pyspark.sql import functions as F
 
 # MLlib's maximum tree depth, standing in for "no depth limit".
 MAX_TREE_DEPTH = 30
+# Memory for split statistics per pass; more lets a pass grow more tree nodes,
+# so deep forests need fewer passes over the data.
+TREE_MEMORY_MB = 1024
 
 # Tuned presets: logistic regression, gradient boosting, the command-line
 # extra-trees ('etf'), the analysis notebook's extra-trees ('etf_notebook') and
 # its shallow random forest ('rf'), plus the untuned forests used when
 # comparing model families ('rf_untuned', 'etf_untuned').
 PRESETS: dict[str, dict] = {
-    "lr": {"family": "logistic", "maxIter": 1000, "regParam": 0.0, "balanced": True},
+    "lr": {"family": "logistic", "maxIter": 1000, "regParam": 0.0, "tol": 1e-4, "balanced": True},
     "gb": {"family": "boosting", "maxIter": 78, "stepSize": 0.026324967240336495,
            "subsamplingRate": 0.7542915097577992, "featureSubsetStrategy": "0.5135820722988753",
            "minInstancesPerNode": 35, "maxDepth": MAX_TREE_DEPTH, "seed": 1},
@@ -72,9 +75,10 @@ def make_estimator(preset: str | dict, features: str = "features", label: str =
             est = est.setWeightCol(weight)
         return est
     if family == "boosting":
-        return GBTClassifier(**common, lossType="logistic", **cfg)
+        return GBTClassifier(**common, lossType="logistic", maxMemoryInMB=TREE_MEMORY_MB, **cfg)
     if family == "forest":
-        return RandomForestClassifier(**common, bootstrap=True, **cfg)
+        return RandomForestClassifier(**common, bootstrap=True, maxMemoryInMB=TREE_MEMORY_MB,
+                                      **cfg)
     raise ValueError(f"unknown model family {family!r}")
 
 

@@ -10,6 +10,7 @@ import threading
 import time
 import uuid
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -67,17 +68,26 @@ class TrainingData:
         self.table.unpersist()
 
 
+# Customers per partition of a cached training table. MLlib runs one Spark job
+# per optimiser iteration or tree level, so tiny partitions only add overhead,
+# while large tables still get one partition per this many rows.
+ROWS_PER_TRAINING_PARTITION = 200_000
+
+
 def training_data(history: DataFrame, as_of: str | dt.date = "2024-07-01",
                   churn_days: int = 90) -> TrainingData:
     """Fit preprocessing on history, attach the trailing label, persist the result.
 
     The table has one row per history customer, so it is small next to the
     activity log; it is kept in memory and on disk because every model fit
-    scans it many times.
+    scans it many times, in partitions sized by its row count.
     """
     fitted = fit_preprocessing(history, as_of)
     labels = trailing_churn_label(history, churn_days).select("customer_key", "is_churner")
-    table = fitted.scaled.join(labels, "customer_key").persist(StorageLevel.MEMORY_AND_DISK)
+    n = fitted.unscaled.count()
+    parts = max(1, math.ceil(n / ROWS_PER_TRAINING_PARTITION))
+    table = (fitted.scaled.join(labels, "customer_key").repartition(parts, "customer_key")
+             .persist(StorageLevel.MEMORY_AND_DISK))
     return TrainingData(fitted, table)
 
 
@@ -146,23 +156,36 @@ def mean_log_loss(scores: DataFrame) -> float:
     return scores.agg(F.avg(log_loss_term(F.col("is_churner"), F.col("p_churn")))).collect()[0][0]
 
 
+# Model fits run concurrently, as MLlib's tuning estimators do with their
+# ``parallelism`` parameter: each fit is a chain of small Spark jobs, and the
+# scheduler interleaves the jobs of independent fits.
+DEFAULT_PARALLELISM = 4
+
+
+def _fold_loss(folded: DataFrame, cols: Sequence[str], preset: str | dict, k: int) -> float:
+    model = fit_classifier(folded.where(F.col("_fold") != k), cols, preset)
+    return mean_log_loss(churn_probability(model, folded.where(F.col("_fold") == k),
+                                           keep=["is_churner"]))
+
+
 def cross_validate(data: TrainingData, presets: Sequence[str], n_folds: int = 5,
-                   seed: int = 42, feature_cols: Sequence[str] | None = None) -> list[tuple]:
+                   seed: int = 42, feature_cols: Sequence[str] | None = None,
+                   parallelism: int = DEFAULT_PARALLELISM) -> list[tuple]:
     """Mean negative log loss over ``n_folds`` hashed folds per preset.
 
     Folds come from a seeded hash of the customer, so each holds about the
-    same share of churners and non-churners without a global sort.
+    same share of churners and non-churners without a global sort. Fold fits
+    run ``parallelism`` at a time.
     """
     cols = list(feature_cols or data.feature_cols)
     folded = data.table.withColumn("_fold", fold_of(seed, n_folds))
+    tasks = [(preset, k) for preset in presets for k in range(n_folds)]
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        losses = list(pool.map(lambda t: _fold_loss(folded, cols, t[0], t[1]), tasks))
     out = []
-    for preset in presets:
-        losses = []
-        for k in range(n_folds):
-            model = fit_classifier(folded.where(F.col("_fold") != k), cols, preset)
-            losses.append(mean_log_loss(churn_probability(
-                model, folded.where(F.col("_fold") == k), keep=["is_churner"])))
-        out.append((preset, n_folds, -sum(losses) / len(losses)))
+    for i, preset in enumerate(presets):
+        mine = losses[i * n_folds:(i + 1) * n_folds]
+        out.append((preset, n_folds, -sum(mine) / len(mine)))
     return out
 
 
@@ -173,24 +196,28 @@ def recursive_feature_elimination(data: TrainingData, preset: str = "lr", n_fold
 
     Weakness is the absolute logistic coefficient (or impurity importance for
     tree presets) of a model fitted on all training customers with the
-    current subset. Returns ``(n_features, mean_neg_log_loss, features)`` per
-    subset size, largest first.
+    current subset; that fit runs alongside the fold fits. Returns
+    ``(n_features, mean_neg_log_loss, features)`` per subset size, largest
+    first.
     """
     names = dict(zip(data.feature_cols, data.feature_names))
     current = list(data.feature_cols)
     curve = []
+    pool = ThreadPoolExecutor(max_workers=2)
     while True:
+        ranking = pool.submit(fit_classifier, data.table, current, preset)
         score = cross_validate(data, [preset], n_folds, seed, current)[0][2]
         curve.append((len(current), score, [names[c] for c in current]))
         if len(current) <= min_features:
             break
-        model = fit_classifier(data.table, current, preset)
+        model = ranking.result()
         ranked = (coefficient_table(model, current) if PRESETS[preset]["family"] == "logistic"
                   else [(n, v, v, r) for n, v, r in importance_table(model, current, len(current))])
         weakest = [r[0] for r in sorted(ranked, key=lambda r: (r[2], r[0]))[:step]]
         current = [c for c in current if c not in weakest]
         if not current:
             break
+    pool.shutdown()
     return curve
 
 
