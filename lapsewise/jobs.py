@@ -20,7 +20,6 @@ from lapsewise.operators import evaluation as ev
 from lapsewise.operators import features as feat
 from lapsewise.operators import labels as lab
 from lapsewise.operators import quality
-from lapsewise.operators.common import attach_row
 from lapsewise.operators.history import customer_keys as _customer_keys
 from lapsewise.operators.history import drop_leaky_rows as _drop_leaky_rows
 from lapsewise.operators.history import report_kept_rows
@@ -60,6 +59,12 @@ def _typed(spark: SparkSession, data_dir: str) -> DataFrame:
     return act.typed_activity(_raw(spark, data_dir))
 
 
+def _typed_dated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed records with a parsed activity day, filtered before de-duplication."""
+    rows = act.type_rows(_raw(spark, data_dir)).where(F.col("transaction_date").isNotNull())
+    return act.one_per_record(rows)
+
+
 def _history(spark: SparkSession, data_dir: str) -> DataFrame:
     return act.history(_raw(spark, data_dir), CUTOFF)
 
@@ -132,11 +137,11 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.daily_activity_summary(_typed(spark, data_dir))
+    return quality.daily_activity_summary(_typed_dated(spark, data_dir))
 
 
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.approx_active_customers(_typed(spark, data_dir))
+    return quality.approx_active_customers(_typed_dated(spark, data_dir))
 
 
 def approx_stake_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,7 +163,7 @@ def churn_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def churn_label_forward(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lab.forward_churn_label(_typed(spark, data_dir), CUTOFF, CHURN_DAYS)
+    return lab.forward_churn_label(_typed_dated(spark, data_dir), CUTOFF, CHURN_DAYS)
 
 
 def label_mode_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -259,13 +264,13 @@ def check_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation row for the numeric block; raises when the check fails."""
     filled, _ = _numeric_features(spark, data_dir)
     hist_customers = _history(spark, data_dir).select("customer_key").distinct().agg(
-        F.count(F.lit(1)).alias("n_history_customers"))
+        F.count(F.lit(1))).scalar()
     nulls = sum((F.col(f).isNull().cast("bigint") for f in feat.IMPUTED_FEATURES), F.lit(0))
     block = filled.agg(F.count(F.lit(1)).alias("n_rows"),
                        F.count_distinct("customer_key").alias("n_customers"),
                        F.sum(nulls).cast("bigint").alias("n_null_imputed"))
-    check = attach_row(block, hist_customers).select(
-        "n_rows", "n_customers", "n_history_customers",
+    check = block.select(
+        "n_rows", "n_customers", hist_customers.alias("n_history_customers"),
         F.coalesce(F.col("n_null_imputed"), F.lit(0)).cast("bigint").alias("n_null_imputed"))
     check = check.withColumn(
         "passed", (F.col("n_rows") == F.col("n_customers"))

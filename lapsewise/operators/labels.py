@@ -14,7 +14,6 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsewise.operators.common import attach_row
 from lapsewise.sources.activity import TYPED_ACTIVITY_CTES_SQL
 
 DEFAULT_CHURN_DAYS = 90
@@ -28,12 +27,14 @@ def latest_activity_date(history: DataFrame) -> DataFrame:
 def days_since_last_activity(history: DataFrame) -> DataFrame:
     """Days between the history's latest day and each customer's latest day.
 
-    The global maximum is a one-row aggregate joined by broadcast, so the
-    per-customer table never moves.
+    The global maximum is the maximum of the per-customer maxima, taken as a
+    scalar subquery over the same aggregate (its exchange is reused), so no
+    join is needed and the per-customer table never moves.
     """
     per_customer = history.groupBy("customer_key").agg(F.max("transaction_date").alias("_last"))
-    return attach_row(per_customer, latest_activity_date(history)).select(
-        "customer_key", F.datediff("latest_date", "_last").alias("days_inactive"))
+    latest = per_customer.agg(F.max("_last")).scalar()
+    return per_customer.select(
+        "customer_key", F.datediff(latest, F.col("_last")).alias("days_inactive"))
 
 
 def trailing_churn_label(history: DataFrame, churn_days: int = DEFAULT_CHURN_DAYS) -> DataFrame:
@@ -70,8 +71,8 @@ def churn_summary(history: DataFrame, as_of: str | dt.date = "2024-07-01",
         F.datediff(as_of_day, F.min("registration_date")).alias("tenure_days"),
         F.max("transaction_date").alias("_last"),
     )
-    out = attach_row(per_customer, latest_activity_date(history)).withColumn(
-        "days_inactive", F.datediff("latest_date", "_last"))
+    latest = per_customer.agg(F.max("_last")).scalar()
+    out = per_customer.withColumn("days_inactive", F.datediff(latest, F.col("_last")))
     return out.select("customer_key", "transaction_nb", "tenure_days", "days_inactive",
                       (F.col("days_inactive") > churn_days).alias("is_churner"))
 
@@ -84,8 +85,8 @@ def label_agreement(trailing: DataFrame, forward: DataFrame) -> DataFrame:
     spark = trailing.sparkSession
     grid = spark.createDataFrame(
         [(t, f) for t in (False, True) for f in (False, True)], "trailing boolean, forward boolean")
-    total = counts.agg(F.sum("n").alias("_total"))
-    out = attach_row(grid.join(counts, ["trailing", "forward"], "left"), total)
+    total = counts.agg(F.sum("n")).scalar()
+    out = grid.join(counts, ["trailing", "forward"], "left").withColumn("_total", total)
     n = F.coalesce(F.col("n"), F.lit(0)).cast("bigint")
     return out.select(
         "trailing", "forward", n.alias("n_customers"),

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lapsewise.operators.common import attach_row
 from lapsewise.functions import (
     parse_day,
     parse_decimal_text,
@@ -118,10 +117,10 @@ def ingest_counts(parsed: DataFrame) -> DataFrame:
         F.count_if(ok).alias("n_accepted_lines"),
         F.count_if(~ok).alias("n_rejected"),
     )
-    distinct = accepted_lines(parsed).agg(F.count(F.lit(1)).alias("n_accepted"))
-    return attach_row(totals, distinct).select(
-        "n_accepted", "n_rejected",
-        (F.col("n_accepted_lines") - F.col("n_accepted")).alias("n_duplicates"))
+    distinct = accepted_lines(parsed).agg(F.count(F.lit(1))).scalar()
+    return totals.select(
+        distinct.alias("n_accepted"), "n_rejected",
+        (F.col("n_accepted_lines") - distinct).alias("n_duplicates"))
 
 
 # -- Reference SQL (DuckDB) over a view named ``activity_upload`` ------------
