@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lapsewise.session import materialize
 from lapsewise.sources.activity import TYPED_ACTIVITY_CTES_SQL
 
 DEFAULT_CHURN_DAYS = 90
@@ -27,11 +28,13 @@ def latest_activity_date(history: DataFrame) -> DataFrame:
 def days_since_last_activity(history: DataFrame) -> DataFrame:
     """Days between the history's latest day and each customer's latest day.
 
-    The global maximum is the maximum of the per-customer maxima, taken as a
-    scalar subquery over the same aggregate (its exchange is reused), so no
-    join is needed and the per-customer table never moves.
+    The per-customer latest days are written once (one row per customer); the
+    global maximum is a scalar subquery over that small table, so the history
+    is aggregated once and no join is needed.
     """
-    per_customer = history.groupBy("customer_key").agg(F.max("transaction_date").alias("_last"))
+    per_customer = materialize(
+        history.groupBy("customer_key").agg(F.max("transaction_date").alias("_last")),
+        "customer_last_day")
     latest = per_customer.agg(F.max("_last")).scalar()
     return per_customer.select(
         "customer_key", F.datediff(latest, F.col("_last")).alias("days_inactive"))
@@ -64,13 +67,17 @@ def forward_churn_label(typed: DataFrame, cutoff: str | dt.date = "2024-04-01",
 
 def churn_summary(history: DataFrame, as_of: str | dt.date = "2024-07-01",
                   churn_days: int = DEFAULT_CHURN_DAYS) -> DataFrame:
-    """Per customer: activity count, tenure, inactivity and trailing churn flag."""
+    """Per customer: activity count, tenure, inactivity and trailing churn flag.
+
+    One aggregation pass over the history, written once; the latest day of
+    the history is a scalar subquery over that customer-level table.
+    """
     as_of_day = F.lit(as_of).cast("date") if not isinstance(as_of, dt.date) else F.lit(as_of)
-    per_customer = history.groupBy("customer_key").agg(
+    per_customer = materialize(history.groupBy("customer_key").agg(
         F.count(F.lit(1)).alias("transaction_nb"),
         F.datediff(as_of_day, F.min("registration_date")).alias("tenure_days"),
         F.max("transaction_date").alias("_last"),
-    )
+    ), "churn_summary_customers")
     latest = per_customer.agg(F.max("_last")).scalar()
     out = per_customer.withColumn("days_inactive", F.datediff(latest, F.col("_last")))
     return out.select("customer_key", "transaction_nb", "tenure_days", "days_inactive",
