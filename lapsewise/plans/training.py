@@ -248,12 +248,16 @@ def _sample(rng: random.Random, spec: tuple):
 
 
 def search_models(data: TrainingData, n_trials: int = 12, trial_timeout_s: float = 30.0,
-                  seed: int = 42, validation_share: float = 0.2) -> list[tuple]:
+                  seed: int = 42, validation_share: float = 0.2,
+                  parallelism: int = 1) -> list[tuple]:
     """Seeded random search over model families for the lowest validation log loss.
 
-    Each trial samples a family and its parameters, fits on the training part
-    of a hashed split and scores the validation part. A trial running over its
-    time limit is cancelled through its Spark job group. Returns
+    Each trial samples a family and its parameters (all drawn up front from
+    the seed, so results do not depend on timing), fits on the training part
+    of a hashed split and scores the validation part. Trials run one at a
+    time by default (``parallelism``), so that a trial's time limit measures
+    the trial alone; each runs in its own Spark job group, and a trial over
+    its time limit is cancelled through that group. Returns
     ``(trial, family, params, status, val_log_loss, seconds)`` rows.
     """
     spark = data.table.sparkSession
@@ -261,12 +265,16 @@ def search_models(data: TrainingData, n_trials: int = 12, trial_timeout_s: float
     rng = random.Random(seed)
     split = data.table.join(split_customers(data.table, seed + 1, validation_share), "customer_key")
     train, valid = split.where(~F.col("is_test")), split.where(F.col("is_test"))
-    trials = []
+    plans = []
     for i in range(n_trials):
         family = rng.choice(sorted(SEARCH_SPACE))
         params = {k: _sample(rng, v) for k, v in SEARCH_SPACE[family].items()}
-        cfg = {"family": family, "seed": seed + i, **params} if family != "logistic" else {
-            "family": family, "maxIter": 200, **params}
+        cfg = ({"family": family, "seed": seed + i, **params} if family != "logistic"
+               else {"family": family, "maxIter": 200, **params})
+        plans.append((i, family, params, cfg))
+
+    def run(plan):
+        i, family, params, cfg = plan
         group = f"search-{uuid.uuid4().hex}"
         timer = threading.Timer(trial_timeout_s, sc.cancelJobGroup, args=(group,))
         started = time.time()
@@ -281,9 +289,11 @@ def search_models(data: TrainingData, n_trials: int = 12, trial_timeout_s: float
         finally:
             timer.cancel()
             sc.setLocalProperty("spark.jobGroup.id", None)
-        trials.append((i, family, str(sorted(params.items())), status, loss,
-                       round(time.time() - started, 3)))
-    return trials
+        return (i, family, str(sorted(params.items())), status, loss,
+                round(time.time() - started, 3))
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        return list(pool.map(run, plans))
 
 
 TRIALS_SCHEMA = T.StructType([
