@@ -559,7 +559,7 @@ def train_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_entropy_forest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _split_scores(spark, data_dir, "etf_notebook")
+    return _split_scores(spark, data_dir, "etf_small_leaf")
 
 
 def train_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -592,7 +592,7 @@ def evaluate_models(spark: SparkSession, data_dir: str) -> DataFrame:
     checkpoint_root(spark)
     data = training_data(_history_table(spark, data_dir), AS_OF, CHURN_DAYS)
     parts = []
-    for name, preset in (("lr", "lr"), ("gb", "gb"), ("etf", "etf_notebook"), ("rf", "rf")):
+    for name, preset in (("lr", "lr"), ("gb", "gb"), ("etf", "etf_small_leaf"), ("rf", "rf")):
         _, scores = fit_and_score(data, preset)
         parts.append(materialize(scores.select(F.lit(name).alias("model"), "customer_key",
                                                "is_churner", "p_churn"), f"holdout_{name}"))

@@ -149,7 +149,7 @@ def churn_rate_by_category(cats: DataFrame, labels: DataFrame,
     return agg.withColumn("churn_rate", F.col("n_churners") / F.col("n_customers"))
 
 
-# -- Reference SQL (DuckDB) over ``bet_activity`` -------------------------------
+# -- Equivalent SQL (DuckDB) over ``bet_activity`` -------------------------------
 
 CATEGORY_CTES_SQL = f"""{TYPED_ACTIVITY_CTES_SQL},
 cats AS (

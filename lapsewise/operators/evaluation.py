@@ -249,7 +249,7 @@ def threshold_sweep(scored: DataFrame, thresholds: Sequence[float] = SWEEP_THRES
         ((tp + tn) / (tp + fp + fn + tn)).alias("accuracy"))
 
 
-# -- Reference SQL (DuckDB) over ``churn_scores`` -------------------------------
+# -- Equivalent SQL (DuckDB) over ``churn_scores`` -------------------------------
 
 SCORED_CTE_SQL = """
 scored AS (SELECT * FROM churn_scores WHERE p_churn IS NOT NULL AND is_churner IS NOT NULL),

@@ -154,7 +154,7 @@ def raw_numeric_features(history: DataFrame, as_of: str | dt.date = "2024-07-01"
     return joined.select("customer_key", *NUMERIC_FEATURES)
 
 
-# -- Reference SQL (DuckDB) over ``bet_activity`` -------------------------------
+# -- Equivalent SQL (DuckDB) over ``bet_activity`` -------------------------------
 
 # Per-customer features before imputation, as one CTE chain.
 RAW_FEATURES_CTES_SQL = f"""{TYPED_ACTIVITY_CTES_SQL},

@@ -77,7 +77,7 @@ def sample_rows(typed: DataFrame, n: int = 10000, seed: int = 42, key: str = "ro
     return clear.unionByName(tie).drop("_h")
 
 
-# Reference SQL (DuckDB): the 10,000 typed records with the smallest seed-42 hash.
+# Equivalent SQL (DuckDB): the 10,000 typed records with the smallest seed-42 hash.
 SAMPLE_ROWS_SQL = f"""
 WITH {TYPED_ACTIVITY_CTES_SQL}
 SELECT row_id, customer_key, transaction_date, registration_date, birth_year, gender, channel,
@@ -87,7 +87,7 @@ ORDER BY CAST('0x' || substr(md5(concat('42:', CAST(row_id AS VARCHAR))), 1, 8)
 LIMIT 10000
 """
 
-# Reference SQL (DuckDB): seeded test split of history customers.
+# Equivalent SQL (DuckDB): seeded test split of history customers.
 TRAIN_TEST_SPLIT_SQL = f"""
 WITH {TYPED_ACTIVITY_CTES_SQL}
 SELECT customer_key,

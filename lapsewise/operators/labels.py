@@ -1,6 +1,6 @@
 """Churn labels.
 
-The trailing label follows the original application: after the cutoff has
+The trailing label is the default churn definition: after the cutoff has
 removed later rows, a customer churned when their last activity is more than
 ``churn_days`` before the latest activity day of the whole history. It covers
 the same period as the features. The forward label is the forecasting target:
@@ -100,7 +100,7 @@ def label_agreement(trailing: DataFrame, forward: DataFrame) -> DataFrame:
         F.when(F.col("_total") > 0, n / F.col("_total")).otherwise(F.lit(0.0)).alias("share"))
 
 
-# -- Reference SQL (DuckDB) over ``bet_activity`` -------------------------------
+# -- Equivalent SQL (DuckDB) over ``bet_activity`` -------------------------------
 
 LATEST_ACTIVITY_DATE_SQL = f"""
 WITH {TYPED_ACTIVITY_CTES_SQL}

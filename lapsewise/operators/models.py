@@ -1,7 +1,7 @@
 """Classifier presets on MLlib and what can be read from fitted models.
 
-Presets reproduce the original application's tuned settings. Trees of
-"unlimited" depth use MLlib's deepest setting (30); extra-trees become a
+Presets carry tuned settings for churn data. Trees of "unlimited" depth use
+MLlib's deepest setting (30); extremely randomised trees become a
 bootstrapped entropy random forest, because MLlib splits on binned
 thresholds rather than random ones.
 """
@@ -27,10 +27,10 @@ MAX_TREE_DEPTH = 30
 # so deep forests need fewer passes over the data.
 TREE_MEMORY_MB = 1024
 
-# Tuned presets: logistic regression, gradient boosting, the command-line
-# extra-trees ('etf'), the analysis notebook's extra-trees ('etf_notebook') and
-# its shallow random forest ('rf'), plus the untuned forests used when
-# comparing model families ('rf_untuned', 'etf_untuned').
+# Tuned presets: logistic regression, gradient boosting, the default entropy
+# forest of the training run ('etf'), an entropy forest with smaller leaves
+# ('etf_small_leaf') and a shallow Gini forest ('rf'), plus the untuned forests
+# used when comparing model families ('rf_untuned', 'etf_untuned').
 PRESETS: dict[str, dict] = {
     "lr": {"family": "logistic", "maxIter": 1000, "regParam": 0.0, "tol": 1e-4, "balanced": True},
     "gb": {"family": "boosting", "maxIter": 78, "stepSize": 0.026324967240336495,
@@ -39,7 +39,7 @@ PRESETS: dict[str, dict] = {
     "etf": {"family": "forest", "numTrees": 363, "impurity": "entropy",
             "featureSubsetStrategy": "0.88", "minInstancesPerNode": 9,
             "maxDepth": MAX_TREE_DEPTH, "seed": 0},
-    "etf_notebook": {"family": "forest", "numTrees": 363, "impurity": "entropy",
+    "etf_small_leaf": {"family": "forest", "numTrees": 363, "impurity": "entropy",
                      "featureSubsetStrategy": "0.9159744542919692", "minInstancesPerNode": 4,
                      "maxDepth": MAX_TREE_DEPTH, "seed": 0},
     "rf": {"family": "forest", "numTrees": 341, "impurity": "gini", "maxDepth": 4,

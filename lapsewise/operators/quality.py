@@ -130,7 +130,7 @@ def approx_column_medians(wide: DataFrame, features: list[str], accuracy: int =
                       for f in features])
 
 
-# -- Reference SQL (DuckDB) over ``bet_activity`` -------------------------------
+# -- Equivalent SQL (DuckDB) over ``bet_activity`` -------------------------------
 
 ACTIVITY_QUALITY_REPORT_SQL = f"""
 WITH {TYPED_ACTIVITY_CTES_SQL},

@@ -91,7 +91,7 @@ def quantile_bin(col: Column, edges: Sequence[float]) -> Column:
     return sum(((col >= F.lit(float(e))).cast("int") for e in edges), F.lit(0))
 
 
-# -- Reference SQL (DuckDB) over ``bet_activity`` -------------------------------
+# -- Equivalent SQL (DuckDB) over ``bet_activity`` -------------------------------
 
 # Training features with every gap filled by the column median over customers.
 IMPUTED_CTES_SQL = f"""{RAW_FEATURES_CTES_SQL},

@@ -47,7 +47,7 @@ def activity_by_correctness(frame: DataFrame) -> DataFrame:
         "correct", "n", F.col("min_transaction_nb").cast("bigint"), "mean_transaction_nb")
 
 
-# -- Reference SQL (DuckDB) over ``churn_scores`` and ``bet_activity`` ----------
+# -- Equivalent SQL (DuckDB) over ``churn_scores`` and ``bet_activity`` ----------
 
 SCORED_FRAME_CTES_SQL = f"""{RAW_FEATURES_CTES_SQL},
 frame AS (

@@ -144,7 +144,7 @@ def refresh_customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.table()
 
 
-# Reference SQL (DuckDB): the summary computed at once over log and upload lines.
+# Equivalent SQL (DuckDB): the summary computed at once over log and upload lines.
 def _refresh_sql() -> str:
     from lapsewise.sources.activity import TYPED_ACTIVITY_CTES_SQL
     from lapsewise.sources.upload import UPLOAD_PARSED_CTE_SQL

@@ -126,7 +126,7 @@ def write_typed_activity(typed: DataFrame, path: str, mode: str = "errorifexists
      .write.mode(mode).partitionBy("activity_month").parquet(path))
 
 
-# -- Reference SQL (DuckDB) ----------------------------------------------------
+# -- Equivalent SQL (DuckDB) ----------------------------------------------------
 # The same typing written as plain SQL over a view named ``bet_activity``; the
 # tests compare the Spark jobs with these statements.
 

@@ -123,7 +123,7 @@ def ingest_counts(parsed: DataFrame) -> DataFrame:
         (F.col("n_accepted_lines") - distinct).alias("n_duplicates"))
 
 
-# -- Reference SQL (DuckDB) over a view named ``activity_upload`` ------------
+# -- Equivalent SQL (DuckDB) over a view named ``activity_upload`` ------------
 
 def _int_sql(col: str, to: str = "BIGINT") -> str:
     t = f"trim({col})"

@@ -62,16 +62,16 @@ def _close(a, b, rel: float) -> bool:
     return a == b
 
 
-def mismatches(spark_pdf: pd.DataFrame, oracle_pdf: pd.DataFrame, rel: float = 1e-9,
+def mismatches(spark_pdf: pd.DataFrame, expected_pdf: pd.DataFrame, rel: float = 1e-9,
                limit: int = 5) -> list[str]:
     """Human-readable differences (empty when the results agree)."""
     cols = list(spark_pdf.columns)
-    if list(oracle_pdf.columns) != cols:
-        return [f"columns differ: {cols} vs {list(oracle_pdf.columns)}"]
-    if len(spark_pdf) != len(oracle_pdf):
-        return [f"row counts differ: {len(spark_pdf)} vs {len(oracle_pdf)}"]
+    if list(expected_pdf.columns) != cols:
+        return [f"columns differ: {cols} vs {list(expected_pdf.columns)}"]
+    if len(spark_pdf) != len(expected_pdf):
+        return [f"row counts differ: {len(spark_pdf)} vs {len(expected_pdf)}"]
     out = []
-    for a, b in zip(_rows(spark_pdf, cols), _rows(oracle_pdf, cols)):
+    for a, b in zip(_rows(spark_pdf, cols), _rows(expected_pdf, cols)):
         if not all(_close(x, y, rel) for x, y in zip(a, b)):
             out.append(f"{a} != {b}")
             if len(out) >= limit:

@@ -8,7 +8,8 @@ from pyspark.sql import SparkSession
 
 from lapsewise.sources.activity import RAW_ACTIVITY_SCHEMA
 
-# Boundary cases, cutoff 2019-06-27 and as-of date 2019-09-25. Customer 1 is
+# Made-up activity rows for the tests: boundary cases for cutoff 2019-06-27
+# and as-of date 2019-09-25. Customer 1 is
 # out of date order and has a row on the cutoff day; customer 2 has one row
 # exactly 90 days before the latest day; customer 3 has two same-day rows 91
 # days before it with conflicting categories and returns after the cutoff;

@@ -1,4 +1,4 @@
-"""Every SQL-checkable job against its reference SQL, run by DuckDB on the same tables."""
+"""Every SQL-checkable job against its equivalent SQL, run by DuckDB on the same tables."""
 
 import pytest
 
@@ -95,17 +95,17 @@ def _check(spark, name, data_dir):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, sf0001, name):
+def test_job_matches_equivalent_sql(spark, sf0001, name):
     _check(spark, name, sf0001)
 
 
 @pytest.mark.parametrize("name", ODD_CASES)
-def test_job_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
+def test_job_matches_equivalent_sql_on_odd_rows(spark, odd_dir, name):
     _check(spark, name, odd_dir)
 
 
 def test_quantile_bins_agree_except_at_float_ties(spark, sf0001):
-    """Bins match the reference except where a value equals an edge up to rounding.
+    """Bins match the equivalent SQL except where a value equals an edge up to rounding.
 
     Sample variances differ in their last bits between engines; a customer
     whose variance is itself an edge may then land one bin apart.

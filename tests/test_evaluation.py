@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from lapsewise.operators import evaluation as ev
 
+# Made-up outcomes and scores for ten customers, chosen to hit ties and the
+# 0.46 and 0.5 thresholds exactly.
 LABELS = [True, True, False, True, True, False, False, True, False, False]
 PROBS = [0.9, 0.8, 0.7, 0.5, 0.47, 0.46, 0.3, 0.1, 0.1, 0.05]
 

@@ -30,7 +30,7 @@ def planted(spark):
     return df.join(split_customers(df), "customer_key").cache()
 
 
-@pytest.mark.parametrize("preset", ["lr", "gb", "rf", "etf_notebook"])
+@pytest.mark.parametrize("preset", ["lr", "gb", "rf", "etf_small_leaf"])
 def test_presets_learn_a_threshold_rule(planted, preset):
     model = fit_classifier(planted.where(~F.col("is_test")), FEATURES, preset)
     scores = churn_probability(model, planted.where(F.col("is_test")), keep=["is_churner"])
