@@ -285,7 +285,8 @@ def impute_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scoring features over all typed activity, gaps filled with training medians."""
     train = _raw_features(spark, data_dir)
     medians = fit_medians(train, feat.NUMERIC_FEATURES)
-    scoring = feat.raw_numeric_features(_typed(spark, data_dir), AS_OF)
+    typed = materialize(_typed(spark, data_dir), "typed_activity")
+    scoring = feat.raw_numeric_features(typed, AS_OF)
     return impute(scoring, medians).select("customer_key", *feat.NUMERIC_FEATURES)
 
 
@@ -467,8 +468,13 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unscaled training features (indicators, then numerics with gaps kept) in long form."""
     checkpoint_root(spark)
-    filled, _ = _numeric_features(spark, data_dir)
-    cats = materialize(_categories(spark, data_dir), "customer_categories")
+    history = _history_table(spark, data_dir)
+    raw = materialize(feat.raw_numeric_features(history, AS_OF), "raw_numeric_features")
+    medians = fit_medians(raw, feat.IMPUTED_FEATURES)
+    filled = raw.withColumns({
+        f: F.coalesce(F.col(f), F.lit(float(m) if m is not None else 0.0))
+        for f, m in medians.items()})
+    cats = materialize(cat_ops.customer_categories(history), "customer_categories")
     freqs = cat_ops.category_frequencies(cats)
     mapped = cat_ops.apply_category_map(
         cats, cat_ops.fit_category_map(freqs, cat_ops.category_mode(freqs)))

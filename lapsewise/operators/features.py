@@ -157,7 +157,7 @@ def raw_numeric_features(history: DataFrame, as_of: str | dt.date = "2024-07-01"
 # -- Equivalent SQL (DuckDB) over ``bet_activity`` -------------------------------
 
 # Per-customer features before imputation, as one CTE chain.
-RAW_FEATURES_CTES_SQL = f"""{TYPED_ACTIVITY_CTES_SQL},
+FEATURE_CTES_SQL = """
 ordered AS (
   SELECT *, row_number() OVER (PARTITION BY customer_key
                                ORDER BY transaction_date DESC, row_id DESC) AS rn,
@@ -205,6 +205,7 @@ numeric_features AS (
          coalesce(net_revenue_var, (SELECT m_nrv FROM medians), 0) AS net_revenue_var
   FROM raw_features)
 """
+RAW_FEATURES_CTES_SQL = f"{TYPED_ACTIVITY_CTES_SQL},{FEATURE_CTES_SQL}"
 
 
 def _feature_sql(*columns: str) -> str:

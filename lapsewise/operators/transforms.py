@@ -12,7 +12,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapsewise.operators.features import NUMERIC_FEATURES, RAW_FEATURES_CTES_SQL
+from lapsewise.operators.categories import CATEGORY_CTES_SQL
+from lapsewise.operators.features import (
+    FEATURE_CTES_SQL,
+    NUMERIC_FEATURES,
+    RAW_FEATURES_CTES_SQL,
+)
 from lapsewise.operators.quantiles import exact_quantiles
 
 
@@ -161,3 +166,15 @@ SELECT customer_key,
                   for f in NUMERIC_FEATURES)}
 FROM s_raw
 """
+
+# Unscaled training features in long form: indicators beside the numeric block
+# (age, gap and variance gaps filled by medians, other gaps kept).
+ASSEMBLE_FEATURES_SQL = f"""
+WITH {CATEGORY_CTES_SQL}, {FEATURE_CTES_SQL}
+SELECT m.customer_key, v.column_name || '=' || v.value AS feature,
+       CASE WHEN m.value = v.value THEN 1.0 ELSE 0.0 END AS value
+FROM mapped_long m JOIN vocab v ON v.column_name = m.column_name
+UNION ALL
+{' UNION ALL '.join(f"SELECT customer_key, '{f}' AS feature, CAST({f} AS DOUBLE) AS value "
+                    "FROM numeric_features" for f in NUMERIC_FEATURES)}
+"""

@@ -52,6 +52,7 @@ CASES = {
                                categories.CHURN_RATE_BY_CATEGORY_SQL),
     "min_max_scale": (jobs.min_max_scale, transforms.MIN_MAX_SCALE_SQL),
     "impute_medians": (jobs.impute_medians, transforms.IMPUTE_MEDIANS_SQL),
+    "assemble_features": (jobs.assemble_features, transforms.ASSEMBLE_FEATURES_SQL),
     "flag_churners": (jobs.flag_churners, evaluation.FLAG_CHURNERS_SQL),
     "average_ensemble": (jobs.average_ensemble, evaluation.AVERAGE_ENSEMBLE_SQL),
     "accuracy": (jobs.accuracy, evaluation.ACCURACY_SQL),
