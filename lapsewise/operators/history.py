@@ -9,7 +9,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsewise.functions import hash_u32
+from lapsewise.functions import hash_u32, unit_hash
 from lapsewise.sources.activity import TYPED_ACTIVITY_CTES_SQL
 
 # Bits of the 32-bit record hash used by each level of the sampling histogram.
@@ -32,6 +32,17 @@ def report_kept_rows(history: DataFrame, cutoff: str | dt.date = "2024-04-01") -
     return kept
 
 
+def sample_customers(rows: DataFrame, share: float, seed: int = 42) -> DataFrame:
+    """Every record of a seeded share of customers.
+
+    Sampling records splits customer histories, which distorts per-customer
+    features such as gaps and counts; sampling customers keeps each history
+    whole. The choice depends only on the seed and the key, so it is the same
+    whatever the layout, and a larger share gives a superset.
+    """
+    return rows.where(unit_hash(seed, F.col("customer_key")) < F.lit(float(share)))
+
+
 def customer_keys(rows: DataFrame) -> DataFrame:
     """Distinct customer keys of an activity input (no date filter)."""
     return rows.select("customer_key").distinct()
