@@ -531,8 +531,10 @@ def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def persist_preprocessor(spark: SparkSession, data_dir: str) -> DataFrame:
     """State rows, after saving, reloading and checking the reload transforms identically."""
-    from lapsewise.plans.preprocess import PreprocessingState
+    from lapsewise.plans.preprocess import PreprocessingState, state_exists
     fitted, path, _ = _fit_and_save(spark, data_dir)
+    if not state_exists(spark, path):
+        raise AssertionError(f"no complete preprocessing state at {path}")
     reloaded = PreprocessingState.load(spark, path)
     rows = _upload_rows(spark, data_dir)
     a = materialize(fitted.state.transform(rows, AS_OF), "transform_fitted")

@@ -161,6 +161,15 @@ class PreprocessingState:
         return state
 
 
+def state_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a complete preprocessing state is saved at ``path``."""
+    try:
+        PreprocessingState.load(spark, path)
+        return True
+    except MissingStateError:
+        return False
+
+
 @dataclass
 class FittedPreprocessing:
     """Result of fitting: the state plus the training tables it was learned from."""

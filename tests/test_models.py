@@ -12,7 +12,12 @@ from lapsewise.operators.models import (
     fit_classifier,
     importance_table,
 )
-from lapsewise.plans.preprocess import MissingStateError, PreprocessingState, fit_preprocessing
+from lapsewise.plans.preprocess import (
+    MissingStateError,
+    PreprocessingState,
+    fit_preprocessing,
+    state_exists,
+)
 from lapsewise.plans.training import split_customers
 from lapsewise.session import fresh_dir, materialize
 from lapsewise.sources.activity import history, read_activity, typed_activity
@@ -70,3 +75,4 @@ def test_state_round_trip_and_missing_state(spark):
     assert all(0.0 <= v <= 1.0 for r in scaled for v in list(r)[1:])
     with pytest.raises(MissingStateError):
         PreprocessingState.load(spark, path + "-absent")
+    assert state_exists(spark, path) and not state_exists(spark, path + "-absent")
