@@ -42,3 +42,9 @@ def parse_day(col: Column | str) -> Column:
         F.try_to_date(text, "dd/MM/yyyy"),
     )
     return F.coalesce(iso, day_first)
+
+
+def utc_day(ts: Column | str) -> Column:
+    """Calendar day in UTC of a timestamp, whatever the session time zone."""
+    c = F.col(ts) if isinstance(ts, str) else ts
+    return F.date_from_unix_date(F.floor(F.unix_seconds(c) / 86400).cast("int"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsewise.functions import canonical_channel, parse_day
+from lapsewise.functions import canonical_channel, parse_day, utc_day
 from lapsewise.sources.activity import TYPED_ACTIVITY_CTES_SQL
 
 # Raw columns profiled by the quality report, and which of them are typed
@@ -55,7 +55,7 @@ def late_arrival_report(raw: DataFrame) -> DataFrame:
     """Per activity month: records, late records (over 1 day), max and share late."""
     rows = raw.select(
         "row_id", parse_day("transaction_date").alias("transaction_date"),
-        F.to_date("ingested_at").alias("_ingest_day"))
+        utc_day("ingested_at").alias("_ingest_day"))
     records = rows.dropDuplicates(["row_id"]).where(F.col("transaction_date").isNotNull())
     delay = F.datediff("_ingest_day", "transaction_date")
     agg = records.groupBy(F.trunc("transaction_date", "month").alias("activity_month")).agg(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewise.functions import canonical_channel, parse_day
+from lapsewise.functions import canonical_channel, parse_day, utc_day
 from lapsewise.sources.activity import RAW_ACTIVITY_SCHEMA
 from lapsewise.sources.upload import RAW_UPLOAD_SCHEMA
 
@@ -56,4 +56,4 @@ def deduplicated(typed: DataFrame, arrival_slack: str = "1 day") -> DataFrame:
 
 
 def ingest_day():
-    return F.to_date("ingested_at")
+    return utc_day("ingested_at")
