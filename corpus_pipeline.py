@@ -6,9 +6,11 @@ as Parquet and read again as the input of the next.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from lapsewise.llm import mixing, pii, quality, simhash
+from lapsewise.llm import mixing, pii, quality, sentencepiece, simhash
 from lapsewise.session import materialize
 
 
@@ -32,11 +34,18 @@ def mixing_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
     return mixing.mix_sources(docs).select(docs.columns)
 
 
+def encoding_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Every document as piece ids, for the model file in the folder ``TOKENIZER_DIR``."""
+    return sentencepiece.encode(docs, os.path.join(os.environ["TOKENIZER_DIR"],
+                                                   "piece_bpe_32k.model"))
+
+
 STAGES = [
     ("quality rules", quality_stage),
     ("near duplicates", near_duplicate_stage),
     ("personal data", personal_data_stage),
     ("source mix", mixing_stage),
+    ("pieces", encoding_stage),
 ]
 
 

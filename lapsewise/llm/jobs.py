@@ -10,7 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewise.llm import licenses, mixing, pii, quality, sharding, simhash, tokens, vectors
+from lapsewise.llm import (language_model, licenses, mixing, pii, quality, sentencepiece, sharding,
+                           simhash, tokens, vectors)
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,9 +70,12 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability of every document under word counts and under the attention model."""
-    raise NotImplementedError
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    return language_model.score_documents(_documents(spark, data_dir), path)
 
 
 def sentencepiece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Piece ids of every document."""
-    raise NotImplementedError
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    encoded = sentencepiece.encode(_documents(spark, data_dir), path)
+    return encoded.withColumn("n_pieces", F.size("ids"))
