@@ -6,8 +6,8 @@ linked when their fingerprints differ in at most ``max_bits`` bits, and linked
 documents form groups.
 
 Search. Copies share a fingerprint, so only distinct fingerprints are compared.
-Each is cut into 16 segments of four bits and mapped to its count of set bits
-per segment, a point in a 16-dimensional grid. The Manhattan distance of two
+Each is cut into 21 segments of three bits (the first has four) and mapped to its
+count of set bits per segment, a point in a 21-dimensional grid. The Manhattan distance of two
 points never exceeds the bit distance, so linked fingerprints lie in grid cells
 that are at most ``max_bits`` steps apart, and some cell is half way between
 both. Every fingerprint is entered in the cells within half the distance;
@@ -35,7 +35,9 @@ from lapsewise.session import materialize
 SHINGLE_WORDS = 3
 MAX_BITS = 2
 SEED = 42
-SEGMENT_BITS = 4
+# Short segments make it rare that fingerprints without a link meet in a cell.
+SEGMENT_BITS = 3
+SEGMENTS = 21
 # Shingle hashes voted on at once, which bounds memory for very long texts.
 VOTE_BLOCK = 1 << 16
 
@@ -73,16 +75,16 @@ def _moves(steps: int) -> list[int]:
     """Differences between a grid point and the cells within ``steps`` of it."""
     moves = {0}
     for _ in range(steps):
-        moves |= {m + s for m in moves for k in range(0, 64, SEGMENT_BITS)
-                  for s in (-(1 << k), 1 << k)}
+        moves |= {m + s for m in moves for k in range(SEGMENTS)
+                  for s in (-(1 << SEGMENT_BITS * k), 1 << SEGMENT_BITS * k)}
     return sorted(moves)
 
 
 def _segment_counts(fp: Column) -> Column:
-    """Set bits of each four-bit segment, in the place of that segment."""
-    each = F.lit(0x1111111111111111)
-    return sum((F.shiftrightunsigned(fp, k).bitwiseAND(each) for k in range(1, SEGMENT_BITS)),
-               fp.bitwiseAND(each))
+    """Set bits of each segment, in the place of that segment; the last bit counts for the first."""
+    lowest = F.lit(sum(1 << SEGMENT_BITS * k for k in range(SEGMENTS)))
+    return sum((F.shiftrightunsigned(fp, k).bitwiseAND(lowest) for k in range(SEGMENT_BITS)),
+               F.shiftrightunsigned(fp, 63))
 
 
 def similar_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
