@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from lapsewise.llm.text import MAX_FREQUENT_WORDS
+from lapsewise.llm.text import frequent_from
 from lapsewise.session import materialize
 
 SPACE = "▁"  # stands for a space in pieces
@@ -23,6 +23,8 @@ SPACE = "▁"  # stands for a space in pieces
 MAX_UNIT = 24
 UNIT = (rf" ?\p{{L}}{{1,{MAX_UNIT}}}| ?\p{{N}}{{1,{MAX_UNIT}}}"
         rf"| ?[^\x20\x09-\x0D\p{{L}}\p{{N}}]{{1,{MAX_UNIT}}}|[\x20\x09-\x0D]")
+# Units whose lattices are gathered in one task: some 30 edges each.
+UNITS_PER_TASK = 20_000
 # Log probability of a byte where a character has no piece: worse than any piece.
 BYTE_SCORE = -20.0
 
@@ -48,7 +50,12 @@ def read_pieces(spark: SparkSession, model_path: str) -> tuple[DataFrame, int]:
 
 
 def encode_units(units: DataFrame, pieces: DataFrame, byte_zero: int) -> DataFrame:
-    """(unit, ids) for a table of distinct units."""
+    """(unit, ids) for a table of distinct units.
+
+    Units are dealt out before their lattices are made, so that no edge is
+    shuffled.
+    """
+    units = units.repartition(units.count() // UNITS_PER_TASK + 1, "unit")
     longest = pieces.agg(F.max(F.length("piece"))).first()[0]
     # Swapped, so that the sign for a space is not taken for one where a text contains it.
     marked = F.translate("unit", SPACE + " ", " " + SPACE)
@@ -85,23 +92,24 @@ def encode_units(units: DataFrame, pieces: DataFrame, byte_zero: int) -> DataFra
 def encode(docs: DataFrame, model_path: str) -> DataFrame:
     """``doc_id`` and the piece ``ids`` of every document, in order.
 
-    Null and empty texts have no pieces. Units that make up a good part of the
-    corpus (at most ``MAX_FREQUENT_WORDS`` of them) are looked up by broadcast,
-    the others by a join on the unit. ``doc_id`` must tell documents apart; of
-    rows that repeat one, a single row stays.
+    Null and empty texts have no pieces. The most frequent units are looked up
+    by broadcast, the others by a join on the unit. A row that is repeated is
+    encoded once and returned as often as it came; rows with the same
+    ``doc_id`` must have the same text. Rows without an id are left out, since
+    their pieces could not be told apart.
     """
     pieces, byte_zero = read_pieces(docs.sparkSession, model_path)
     # Together by id from here on, so that gathering a document moves only its rare units.
-    placed = docs.select("doc_id", "text").repartition("doc_id").dropDuplicates(["doc_id"])
-    units = placed.select("doc_id", F.posexplode(F.regexp_extract_all(
-        F.coalesce("text", F.lit("")), F.lit(UNIT), F.lit(0))).alias("at", "unit"))
-    counts = materialize(
-        docs.select(F.explode(F.regexp_extract_all("text", F.lit(UNIT), F.lit(0))).alias("unit"))
-        .groupBy("unit").agg(F.count(F.lit(1)).alias("n")), "piece_units")
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    common = F.col("n") * MAX_FREQUENT_WORDS > F.lit(total)
+    placed = (docs.where("doc_id IS NOT NULL").select("doc_id", "text").repartition("doc_id")
+              .groupBy("doc_id").agg(F.first("text").alias("text")))
+    copies = docs.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.count(F.lit(1)).alias("copies"))
+    found_in = lambda text: F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(UNIT), F.lit(0))
+    units = placed.select("doc_id", F.posexplode(found_in("text")).alias("at", "unit"))
+    counts = materialize(docs.select(F.explode(found_in("text")).alias("unit"))
+                         .groupBy("unit").agg(F.count(F.lit(1)).alias("n")), "piece_units")
     encoded = materialize(encode_units(counts.select("unit"), pieces, byte_zero)
                           .join(counts, "unit"), "piece_encodings")
+    common = F.col("n") >= frequent_from(counts)
     frequent = F.broadcast(encoded.where(common).select("unit", "ids"))
     rare = encoded.where(~common).select("unit", "ids")
 
@@ -112,8 +120,10 @@ def encode(docs: DataFrame, model_path: str) -> DataFrame:
     far = gathered(units.join(frequent.select("unit"), "unit", "left_anti").join(rare, "unit"), "far")
     none = F.array().cast("array<struct<at:int,ids:array<int>>>")
     parts = F.sort_array(F.concat(F.coalesce("near", none), F.coalesce("far", none)))
-    return (placed.select("doc_id").join(near, "doc_id", "left").join(far, "doc_id", "left")
-            .select("doc_id", F.flatten(F.transform(parts, lambda p: p["ids"])).alias("ids")))
+    return (copies.join(near, "doc_id", "left").join(far, "doc_id", "left")
+            .select("doc_id", "copies", F.flatten(F.transform(parts, lambda p: p["ids"])).alias("ids"))
+            .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+            .select("doc_id", "ids"))
 
 
 def decode(encoded: DataFrame, model_path: str) -> DataFrame:
