@@ -15,8 +15,8 @@ LOWER_ASCII = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 # word can equal it.
 DOCUMENT_MARK = "\n"
 
-# Words making up more than one part in this many of all tokens are looked up in
-# a broadcast table, which therefore never holds more than this many rows.
+# Of the distinct words at most this many, the most frequent, are looked up in a
+# broadcast table.
 MAX_FREQUENT_WORDS = 200_000
 
 
@@ -38,18 +38,34 @@ def document_words(docs: DataFrame, *keep: str) -> DataFrame:
         F.array_append(words("text"), F.lit(DOCUMENT_MARK))).alias("word"))
 
 
-def sum_over_words(tokens: DataFrame, table: DataFrame, n_tokens: int,
-                   values: list[str], keys: list[str]) -> DataFrame:
+def frequent_from(counts: DataFrame, limit: int = MAX_FREQUENT_WORDS) -> int:
+    """The smallest ``n`` that at most ``limit`` rows of ``counts`` reach.
+
+    Read off a histogram with sixteen steps per doubling, so that it is small
+    for any corpus.
+    """
+    steps = counts.groupBy(F.floor(F.log2("n") * 16).alias("step")).agg(
+        F.count(F.lit(1)).alias("words"), F.min("n").alias("least"), F.max("n").alias("most"))
+    reached, least = 0, None
+    for row in sorted(steps.collect(), key=lambda r: -r["step"]):
+        reached += row["words"]
+        if reached > limit:
+            return row["most"] + 1
+        least = row["least"]
+    return least or 1
+
+
+def sum_over_words(tokens: DataFrame, table: DataFrame, values: list[str],
+                   keys: list[str]) -> DataFrame:
     """Sum per-word ``values`` over the words of each document.
 
     ``table`` has one row per distinct word with its number of occurrences
-    ``n`` in all documents, ``n_tokens`` in total. Text follows a power law: a
-    few words make up most of it. Those above one occurrence in
-    ``MAX_FREQUENT_WORDS`` are joined by broadcast (their number is bounded by
-    that share) and summed before anything is shuffled; only the rare rest,
-    whose keys cannot be hot, is joined by a shuffle on the word.
+    ``n`` in all documents. Text follows a power law: a few words make up most
+    of it. The ``MAX_FREQUENT_WORDS`` most frequent are joined by broadcast and
+    summed before anything is shuffled; only the rare rest, whose keys cannot be
+    hot, is joined by a shuffle on the word.
     """
-    common = F.col("n") * MAX_FREQUENT_WORDS > F.lit(n_tokens)
+    common = F.col("n") >= frequent_from(table)
     columns = table.select("word", *values)
     frequent = F.broadcast(columns.where(common))
     rare = columns.where(~common)

@@ -49,6 +49,5 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, max_tokens: int = MAX_TOK
     tokens = document_words(sized, "n_bytes")
     counts = materialize(tokens.groupBy("word").agg(F.count(F.lit(1)).alias("n")), "word_counts")
     table = materialize(counts.withColumn("n_tokens", pieces("word")), "word_pieces")
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    return (sum_over_words(tokens, table, total, ["n_tokens"], ["doc_id", "n_bytes"])
+    return (sum_over_words(tokens, table, ["n_tokens"], ["doc_id", "n_bytes"])
             .withColumn("over_limit", F.col("n_tokens") > max_tokens))
