@@ -20,6 +20,7 @@ from lapsewise.operators import evaluation as ev
 from lapsewise.operators import features as feat
 from lapsewise.operators import labels as lab
 from lapsewise.operators import quality
+from lapsewise.operators.folds import stratified_folds as _stratified_folds
 from lapsewise.operators.history import customer_keys as _customer_keys
 from lapsewise.operators.history import drop_leaky_rows as _drop_leaky_rows
 from lapsewise.operators.history import report_kept_rows
@@ -95,6 +96,13 @@ def normalize_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out).select(*act.TYPED_COLUMNS)
 
 
+def scan_activity_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log exported as ';'-separated text, read back and typed."""
+    path = fresh_dir(spark, "activity_export")
+    act.write_activity_csv(_raw(spark, data_dir), path)
+    return act.typed_activity(act.read_activity_csv(spark, path))
+
+
 def drop_leaky_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """History before the cutoff, written once; the kept-row count is logged."""
     out = fresh_dir(spark, "history")
@@ -419,10 +427,14 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flags of model gb in the latest run, written as a ';'-separated file."""
-    scores = _scores(spark, data_dir).where(F.col("model") == SCORED_MODEL)
+    """Flags of model gb in the latest run, written as a ';'-separated file.
+
+    The latest run of all models counts: where gb has no scores in it, there are none to write.
+    """
+    scores = _scores(spark, data_dir)
     latest = scores.agg(F.max("run_date").alias("run_date"))
-    run = scores.join(F.broadcast(latest), "run_date").where(F.col("p_churn").isNotNull())
+    run = (scores.where(F.col("model") == SCORED_MODEL).join(F.broadcast(latest), "run_date")
+           .where(F.col("p_churn").isNotNull()))
     flags = run.select("customer_key", ev.flag("p_churn", ev.DEFAULT_THRESHOLD).alias("is_churner"))
     out = fresh_dir(spark, "predictions")
     write_prediction_file(flags, out)
@@ -620,6 +632,11 @@ def evaluate_models(spark: SparkSession, data_dir: str) -> DataFrame:
         "model", "threshold", F.col("n_scored").alias("n_test"), "accuracy", "log_loss")
 
 
+def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five folds of the history's customers with equal shares of churners."""
+    return _stratified_folds(churn_label(spark, data_dir), 5)
+
+
 def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     from lapsewise.plans.training import cross_validate as _cv, training_data
     checkpoint_root(spark)

@@ -44,8 +44,7 @@ PRESETS: dict[str, dict] = {
                      "maxDepth": MAX_TREE_DEPTH, "seed": 0},
     "rf": {"family": "forest", "numTrees": 341, "impurity": "gini", "maxDepth": 4,
            "featureSubsetStrategy": "0.4674665741764695", "minInstancesPerNode": 3, "seed": 4},
-    "rf_untuned": {"family": "forest", "numTrees": 100, "impurity": "gini",
-                   "maxDepth": MAX_TREE_DEPTH, "seed": 0},
+    "rf_untuned": {"family": "forest", "numTrees": 100, "seed": 0},
     "etf_untuned": {"family": "forest", "numTrees": 100, "impurity": "entropy",
                     "maxDepth": MAX_TREE_DEPTH, "seed": 0},
 }

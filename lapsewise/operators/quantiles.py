@@ -1,45 +1,34 @@
-"""Exact per-group quantiles that stay bounded when one group is huge.
+"""Exact quantiles per group, whatever the size of a group.
 
 Spark's exact ``percentile`` buffers every distinct value of a group in one
 task, which breaks when one customer (or the whole table, for a global median)
-holds a large share of the rows. This operator returns the same exact,
-linearly interpolated quantiles with bounded work per task:
-
-* Values are first pre-aggregated into ``(group, value, count)`` pairs;
-  partial aggregation spreads even a huge group over many reducers.
-* Ordinary groups (at most ``hot_rows`` values) are ordered whole with a
-  window over their distinct values; no task ever orders more than
-  ``hot_rows`` of them.
-* Hot groups (more than ``hot_rows`` values; at most ``rows / hot_rows`` of
-  them, so their keys are broadcast safely) get a mergeable sketch
-  (``percentile_approx``) that brackets each target rank. Its rank error is at
-  most ``n / accuracy`` and the bracket is four times wider, so only the pairs
-  inside a bracket, a small fraction of the group, are ordered. Values below a
-  bracket are only counted. A bracket that misses its rank fails the job
-  rather than return a wrong value.
+holds a large share of the rows. Here the values are counted and the counts
+laid out in order of group and value over all partitions. The totals of each
+group per partition tell in which partition a wanted rank lies, and only there
+are values ordered and counted up. No task ever orders more than one partition,
+and the input is read once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_ACCURACY = 10000
-DEFAULT_HOT_ROWS = 5_000_000
+from lapsewise.session import materialize
 
 
-def _interpolate(p: Column, n: Column, r_lo: Column, v_lo: Column, v_hi: Column) -> Column:
-    frac = p * (n - 1) - r_lo
-    q = v_lo + frac * (v_hi - v_lo)
-    return (F.when(v_hi == v_lo, v_lo)
-            .when(frac == 0.5, (v_lo + v_hi) / 2).otherwise(q))
+def _rank(p: Fraction) -> tuple[Column, Column, Column]:
+    """Whole ranks below and above position ``p * (n - 1)``, and the part between them.
 
-
-def _ranks(p: float) -> tuple[Column, Column]:
-    pos = F.lit(p) * (F.col("_n") - 1)
-    return F.floor(pos), F.ceil(pos)
+    Computed in whole numbers, so that a position that falls on a rank is exactly there.
+    """
+    scaled = F.col("_n").cast("decimal(20,0)") * F.lit(p.numerator) - p.numerator
+    low = F.floor(scaled / p.denominator).cast("long")
+    rest = (scaled - low * F.lit(p.denominator)).cast("double") / p.denominator
+    return low, low + (rest > 0).cast("int"), rest
 
 
 def exact_quantiles(
@@ -48,8 +37,6 @@ def exact_quantiles(
     value: str,
     probs: Sequence[float],
     names: Sequence[str] | None = None,
-    accuracy: int = DEFAULT_ACCURACY,
-    hot_rows: int = DEFAULT_HOT_ROWS,
 ) -> DataFrame:
     """Exact quantiles of ``value`` per group of ``keys``, nulls ignored.
 
@@ -60,94 +47,46 @@ def exact_quantiles(
     Groups without any non-null value are absent.
     """
     keys = list(keys)
-    probs = [float(p) for p in probs]
     names = list(names) if names is not None else [f"q{j}" for j in range(len(probs))]
+    ranks = [_rank(Fraction(p).limit_denominator(1_000_000)) for p in probs]
     grouped = keys if keys else ["_all"]
 
     x = df.select(*[F.col(k) for k in keys], F.col(value).cast("double").alias("_v"))
     if not keys:
         x = x.withColumn("_all", F.lit(0))
-    x = x.where(F.col("_v").isNotNull() & ~F.isnan("_v"))
-
-    counts = x.groupBy(*grouped, "_v").agg(F.count(F.lit(1)).alias("_c"))
-    sizes = x.groupBy(*grouped).agg(F.count(F.lit(1)).alias("_n"))
-    hot_keys = sizes.where(F.col("_n") > hot_rows).select(*grouped)
-
-    ordinary = _ordinary_groups(counts.join(F.broadcast(hot_keys), grouped, "left_anti"),
-                                grouped, probs, names)
-    hot = _hot_groups(x, counts, sizes, hot_keys, grouped, probs, names, accuracy, hot_rows)
-    out = ordinary.unionByName(hot)
-    return out.drop("_all") if not keys else out
-
-
-def _ordinary_groups(counts: DataFrame, grouped: list[str], probs: list[float],
-                     names: list[str]) -> DataFrame:
-    """Order each group's distinct values whole (a group has at most ``hot_rows``)."""
-    running = (Window.partitionBy(*grouped).orderBy("_v")
-               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    whole = Window.partitionBy(*grouped)
-    ranked = counts.select(*grouped, "_v", F.sum("_c").over(running).alias("_cum"),
-                           F.sum("_c").over(whole).alias("_n"))
+    counts = materialize(x.where(F.col("_v").isNotNull() & ~F.isnan("_v"))
+                         .groupBy(*grouped, "_v").agg(F.count(F.lit(1)).alias("_c")), "value_counts")
+    placed = materialize(counts.repartitionByRange(*grouped, "_v")
+                         .withColumn("_part", F.spark_partition_id()), "ordered_counts")
+
+    group = Window.partitionBy(*grouped)
+    chunks = placed.groupBy(*grouped, "_part").agg(F.sum("_c").alias("_size")).select(
+        *grouped, "_part", "_size", F.sum("_size").over(group).alias("_n"),
+        (F.sum("_size").over(group.orderBy("_part")) - F.col("_size")).alias("_start"))
+    wanted = F.lit(False)
+    for low, high, _ in ranks:
+        for r in (low, high):
+            wanted |= (r >= F.col("_start")) & (r < F.col("_start") + F.col("_size"))
+    within = Window.partitionBy(*grouped, "_part").orderBy("_v").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    counted = placed.join(chunks.where(wanted), [*grouped, "_part"]).withColumn(
+        "_end", F.col("_start") + F.sum("_c").over(within))
+
     aggs = [F.first("_n").alias("_n")]
-    for j, p in enumerate(probs):
-        r_lo, r_hi = _ranks(p)
-        aggs += [F.min(F.when(F.col("_cum") > r_lo, F.col("_v"))).alias(f"_lo{j}"),
-                 F.min(F.when(F.col("_cum") > r_hi, F.col("_v"))).alias(f"_hi{j}")]
-    picked = ranked.groupBy(*grouped).agg(*aggs)
-    return picked.select(
-        *grouped, F.col("_n").alias("n"),
-        *[_interpolate(F.lit(p), F.col("_n"), _ranks(p)[0], F.col(f"_lo{j}"), F.col(f"_hi{j}"))
-          .alias(name) for j, (p, name) in enumerate(zip(probs, names))])
-
-
-def _hot_groups(x: DataFrame, counts: DataFrame, sizes: DataFrame, hot_keys: DataFrame,
-                grouped: list[str], probs: list[float], names: list[str], accuracy: int,
-                hot_rows: int) -> DataFrame:
-    """Sketch-bracketed selection for groups larger than ``hot_rows``."""
-    delta = 4.0 / accuracy
-    probes = sorted({min(1.0, max(0.0, p + s * delta)) for p in probs for s in (-1.0, 1.0)})
-    index = {p: i for i, p in enumerate(probes)}
-    stats = (x.join(F.broadcast(hot_keys), grouped)
-             .groupBy(*grouped).agg(F.percentile_approx("_v", probes, accuracy).alias("_probe"))
-             .join(F.broadcast(sizes.where(F.col("_n") > hot_rows)), grouped))
-    items = [F.struct(F.lit(j).alias("_j"), F.lit(p).alias("_p"),
-                      F.col("_probe")[index[min(1.0, max(0.0, p - delta))]].alias("_lo"),
-                      F.col("_probe")[index[min(1.0, max(0.0, p + delta))]].alias("_hi"))
-             for j, p in enumerate(probs)]
-    brackets = stats.select(*grouped, "_n", F.inline(F.array(*items)))
-    brackets = brackets.withColumns({
-        "_r_lo": F.floor(F.col("_p") * (F.col("_n") - 1)),
-        "_r_hi": F.ceil(F.col("_p") * (F.col("_n") - 1))})
-    joined = counts.join(F.broadcast(brackets), grouped)
-    per_rank = grouped + ["_j"]
-    inside_cond = (F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))
-    below = joined.groupBy(*per_rank).agg(
-        F.coalesce(F.sum(F.when(F.col("_v") < F.col("_lo"), F.col("_c"))), F.lit(0)).alias("_below"),
-        F.coalesce(F.sum(F.when(inside_cond, F.col("_c"))), F.lit(0)).alias("_inside"))
-    w = (Window.partitionBy(*per_rank).orderBy("_v")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    inside = joined.where(inside_cond).select(
-        *per_rank, "_v", "_n", "_p", "_r_lo", "_r_hi", F.sum("_c").over(w).alias("_cum"))
-    located = inside.join(below, per_rank).withColumn("_end", F.col("_below") + F.col("_cum"))
-    picked = located.groupBy(*per_rank).agg(
-        F.min(F.when(F.col("_end") > F.col("_r_lo"), F.col("_v"))).alias("_v_lo"),
-        F.min(F.when(F.col("_end") > F.col("_r_hi"), F.col("_v"))).alias("_v_hi"),
-        *[F.first(c).alias(c) for c in ("_n", "_p", "_r_lo", "_r_hi", "_below", "_inside")])
-    ok = ((F.col("_below") <= F.col("_r_lo"))
-          & (F.col("_below") + F.col("_inside") > F.col("_r_hi")))
-    q = _interpolate(F.col("_p"), F.col("_n"), F.col("_r_lo"), F.col("_v_lo"), F.col("_v_hi"))
-    picked = picked.select(
-        *grouped, "_j", "_n",
-        F.when(ok, q).otherwise(
-            F.raise_error(F.lit("quantile sketch bracket missed its rank")).cast("double"))
-        .alias("_q"))
-    return picked.groupBy(*grouped).agg(
-        F.first("_n").alias("n"),
-        *[F.max(F.when(F.col("_j") == j, F.col("_q"))).alias(name)
-          for j, name in enumerate(names)])
-
-
-def exact_median(df: DataFrame, keys: Sequence[str], value: str, name: str = "median",
-                 **kwargs) -> DataFrame:
+    for j, (low, high, _) in enumerate(ranks):
+        aggs += [F.min(F.when(F.col("_end") > low, F.col("_v"))).alias(f"_lo{j}"),
+                 F.min(F.when(F.col("_end") > high, F.col("_v"))).alias(f"_hi{j}")]
+    picked = counted.groupBy(*grouped).agg(*aggs)
+    return picked.select(*keys, F.col("_n").alias("n"), *[
+        _between(F.col(f"_lo{j}"), F.col(f"_hi{j}"), rest).alias(name)
+        for j, ((_, _, rest), name) in enumerate(zip(ranks, names))])
+
+
+def _between(low: Column, high: Column, part: Column) -> Column:
+    return (F.when(low == high, low).when(part == 0.5, (low + high) / 2)
+            .otherwise(low + part * (high - low)))
+
+
+def exact_median(df: DataFrame, keys: Sequence[str], value: str, name: str = "median") -> DataFrame:
     """Exact median per group (mean of the two middle values for an even count)."""
-    return exact_quantiles(df, keys, value, [0.5], [name], **kwargs)
+    return exact_quantiles(df, keys, value, [0.5], [name])

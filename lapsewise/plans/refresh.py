@@ -22,7 +22,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewise.session import fresh_dir
+from lapsewise.session import fresh_dir, table_exists
+from lapsewise.sources.upload import without_known_lines
 
 DEFAULT_BUCKETS = 64
 SUMMARY_COLUMNS = [
@@ -81,18 +82,18 @@ class CustomerSummaryStore:
         self._write_buckets(self.spark.read.parquet(self.base).drop("bucket"), self.current)
 
     def _ledger_lines(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.ledger)
-        except Exception:  # no ledger written yet
-            return None
+        exists = table_exists(self.spark, self.ledger)
+        return self.spark.read.parquet(self.ledger) if exists else None
 
     def merge(self, lines: DataFrame, batch_id: int) -> None:
-        """Merge accepted upload lines (with ``line_id``) as batch ``batch_id``."""
+        """Merge accepted upload lines (with ``line_id``) as batch ``batch_id``.
+
+        Lines whose content an earlier batch brought are resent ones and do not count again.
+        """
         ledger = self._ledger_lines()
         new = lines
         if ledger is not None:
-            new = lines.join(ledger.where(F.col("batch_id") != batch_id).select("line_id"),
-                             "line_id", "left_anti")
+            new = without_known_lines(lines, ledger.where(F.col("batch_id") != batch_id))
         (new.withColumn("batch_id", F.lit(batch_id))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(self.ledger))
@@ -119,10 +120,9 @@ class CustomerSummaryStore:
         if ledger is None:
             return
         batches = {r[0] for r in ledger.select("batch_id").distinct().collect()}
-        try:
+        done = set()
+        if table_exists(self.spark, self.markers):
             done = {r[0] for r in self.spark.read.parquet(self.markers).collect()}
-        except Exception:  # no marker written yet
-            done = set()
         for b in sorted(batches - done):
             self._apply(b)
 

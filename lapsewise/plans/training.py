@@ -30,6 +30,7 @@ from lapsewise.operators.models import (
     fit_classifier,
     importance_table,
 )
+from lapsewise.operators.folds import stratified_folds
 from lapsewise.plans.preprocess import (
     FittedPreprocessing,
     MissingStateError,
@@ -44,11 +45,6 @@ def split_customers(customers: DataFrame, seed: int = 42, test_share: float = 0.
         "customer_key", (unit_hash(seed, F.col("customer_key")) < F.lit(test_share)).alias("is_test"))
 
 
-def fold_of(seed: int, n_folds: int):
-    """Fold number in [0, n_folds) from a seeded hash of the customer key."""
-    return F.floor(unit_hash(seed, F.col("customer_key")) * n_folds).cast("int")
-
-
 @dataclass
 class TrainingData:
     """A wide, labelled, persisted training table and its feature layout."""
@@ -169,19 +165,19 @@ def _fold_loss(folded: DataFrame, cols: Sequence[str], preset: str | dict, k: in
 
 
 def cross_validate(data: TrainingData, presets: Sequence[str], n_folds: int = 5,
-                   seed: int = 42, feature_cols: Sequence[str] | None = None,
+                   feature_cols: Sequence[str] | None = None,
                    parallelism: int = DEFAULT_PARALLELISM) -> list[tuple]:
-    """Mean negative log loss over ``n_folds`` hashed folds per preset.
+    """Mean negative log loss over ``n_folds`` stratified folds per preset.
 
-    Folds come from a seeded hash of the customer, so each holds about the
-    same share of churners and non-churners without a global sort. Fold fits
-    run ``parallelism`` at a time.
+    Fold fits run ``parallelism`` at a time.
     """
     cols = list(feature_cols or data.feature_cols)
-    folded = data.table.withColumn("_fold", fold_of(seed, n_folds))
+    folds = stratified_folds(data.table, n_folds).select("customer_key", F.col("fold").alias("_fold"))
+    folded = data.table.join(folds, "customer_key").persist()
     tasks = [(preset, k) for preset in presets for k in range(n_folds)]
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         losses = list(pool.map(lambda t: _fold_loss(folded, cols, t[0], t[1]), tasks))
+    folded.unpersist()
     out = []
     for i, preset in enumerate(presets):
         mine = losses[i * n_folds:(i + 1) * n_folds]
@@ -206,7 +202,7 @@ def recursive_feature_elimination(data: TrainingData, preset: str = "lr", n_fold
     pool = ThreadPoolExecutor(max_workers=2)
     while True:
         ranking = pool.submit(fit_classifier, data.table, current, preset)
-        score = cross_validate(data, [preset], n_folds, seed, current)[0][2]
+        score = cross_validate(data, [preset], n_folds, current)[0][2]
         curve.append((len(current), score, [names[c] for c in current]))
         if len(current) <= min_features:
             break

@@ -42,10 +42,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Lineage cuts, written intermediate tables and saved state go below it. When
-    the setting is absent (a local run or a test), a fresh local folder is
-    created and registered as the context's checkpoint folder, so that local
-    runs work out of the box; clusters are expected to set it to shared
-    storage.
+    the setting is absent in a local run, a fresh local folder is created and
+    registered as the context's checkpoint folder. On a cluster every executor
+    would write to a disk of its own there, so the setting is required.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -57,6 +56,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
+    master = spark.sparkContext.master
+    if not master.startswith("local") or master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     root = tempfile.mkdtemp(prefix="lapsewise-checkpoints-")
     spark.sparkContext.setCheckpointDir(root)
     return spark.sparkContext.getCheckpointDir() or root
@@ -79,3 +81,10 @@ def materialize(df, name: str):
     path = fresh_dir(spark, name)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything was written at ``path``; errors other than absence are raised."""
+    context = spark.sparkContext
+    where = context._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(context._jsc.hadoopConfiguration()).exists(where)

@@ -55,9 +55,10 @@ def read_activity_csv(spark: SparkSession, path: str, sep: str = ";") -> DataFra
     """Read an activity export written as delimited text with a header line.
 
     Every field is read as text and cast by name, so the column order of the
-    file does not matter; unknown extra columns are ignored.
+    file does not matter; unknown extra columns are ignored. Quoted fields may
+    hold separators, line breaks and doubled quotes.
     """
-    raw = spark.read.option("header", True).option("sep", sep).csv(path)
+    raw = spark.read.csv(path, header=True, sep=sep, multiLine=True, escape='"')
     cols = []
     for field in RAW_ACTIVITY_SCHEMA.fields:
         if field.name in raw.columns:
@@ -69,6 +70,15 @@ def read_activity_csv(spark: SparkSession, path: str, sep: str = ";") -> DataFra
     return raw.select(*cols)
 
 
+def write_activity_csv(raw: DataFrame, path: str, sep: str = ";") -> None:
+    """Write the log as delimited text that ``read_activity_csv`` reads back unchanged.
+
+    Missing values and empty text both become empty fields.
+    """
+    raw.write.csv(path, header=True, sep=sep, escape='"', quoteAll=False, emptyValue="",
+                  ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+
+
 def type_rows(raw: DataFrame) -> DataFrame:
     """Type every raw row (no de-duplication): dates parsed, channel canonical.
 

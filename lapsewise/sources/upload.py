@@ -123,6 +123,16 @@ def ingest_counts(parsed: DataFrame) -> DataFrame:
         (F.col("n_accepted_lines") - distinct).alias("n_duplicates"))
 
 
+def without_known_lines(lines: DataFrame, known: DataFrame) -> DataFrame:
+    """The ``lines`` whose content is not in ``known``; missing fields equal missing fields."""
+    content = F.xxhash64(*CONTENT_COLUMNS)
+    seen = known.select(content.alias("_h"), *[F.col(c).alias(f"_{c}") for c in CONTENT_COLUMNS])
+    same = F.col("_own") == F.col("_h")
+    for c in CONTENT_COLUMNS:
+        same &= F.col(c).eqNullSafe(F.col(f"_{c}"))
+    return lines.withColumn("_own", content).join(seen, same, "left_anti").drop("_own")
+
+
 # -- Equivalent SQL (DuckDB) over a view named ``activity_upload`` ------------
 
 def _int_sql(col: str, to: str = "BIGINT") -> str:

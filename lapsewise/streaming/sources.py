@@ -10,26 +10,26 @@ from lapsewise.sources.activity import RAW_ACTIVITY_SCHEMA
 from lapsewise.sources.upload import RAW_UPLOAD_SCHEMA
 
 
-def table_stream(spark: SparkSession, folder: str, file_glob: str, schema,
-                 files_per_trigger: int = 1) -> DataFrame:
-    """Stream the Parquet files of ``folder`` matching ``file_glob``, oldest first."""
+def table_stream(spark: SparkSession, folder: str, name: str, schema,
+                 files_per_trigger: int = 256) -> DataFrame:
+    """Stream the Parquet tables of ``folder`` whose name starts with ``name``, oldest file first.
+
+    A table may be a single file or a folder of part files.
+    """
     return (spark.readStream.schema(schema)
-            .option("pathGlobFilter", file_glob)
             .option("maxFilesPerTrigger", files_per_trigger)
             .option("latestFirst", False)
-            .parquet(folder))
+            .parquet(f"{folder}/{name}*.parquet"))
 
 
-def activity_stream(spark: SparkSession, folder: str, file_glob: str = "bet_activity*.parquet"
-                    ) -> DataFrame:
+def activity_stream(spark: SparkSession, folder: str, files_per_trigger: int = 256) -> DataFrame:
     """Raw activity rows as a stream."""
-    return table_stream(spark, folder, file_glob, RAW_ACTIVITY_SCHEMA)
+    return table_stream(spark, folder, "bet_activity", RAW_ACTIVITY_SCHEMA, files_per_trigger)
 
 
-def upload_stream(spark: SparkSession, folder: str, file_glob: str = "activity_upload*.parquet"
-                  ) -> DataFrame:
+def upload_stream(spark: SparkSession, folder: str, files_per_trigger: int = 256) -> DataFrame:
     """Raw upload lines as a stream."""
-    return table_stream(spark, folder, file_glob, RAW_UPLOAD_SCHEMA)
+    return table_stream(spark, folder, "activity_upload", RAW_UPLOAD_SCHEMA, files_per_trigger)
 
 
 def typed_stream(raw: DataFrame) -> DataFrame:
@@ -42,18 +42,5 @@ def typed_stream(raw: DataFrame) -> DataFrame:
         "bet_nb", "bet_amount", "deposit_nb", "net_revenue", "ingested_at")
 
 
-def deduplicated(typed: DataFrame, arrival_slack: str = "1 day") -> DataFrame:
-    """One row per record id, kept with bounded state.
-
-    Copies of a record are identical, ingestion time included, so they carry
-    the same event time: de-duplicating within a watermark on ``ingested_at``
-    drops every copy while the state only holds ids of the last
-    ``arrival_slack``. Input is read in arrival order, so no first copy is
-    ever behind the watermark.
-    """
-    return (typed.withWatermark("ingested_at", arrival_slack)
-            .dropDuplicatesWithinWatermark(["row_id"]))
-
-
 def ingest_day():
     return utc_day("ingested_at")

@@ -7,27 +7,24 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewise.session import fresh_dir
+from lapsewise.session import fresh_dir, table_exists
 from lapsewise.sources.upload import (
-    CONTENT_COLUMNS,
     UPLOAD_COLUMNS,
     accepted_lines,
     parse_upload_lines,
     rejected_lines,
+    without_known_lines,
 )
 from lapsewise.streaming.sources import upload_stream
 
 
-def _content_hash():
-    return F.xxhash64(*[F.col(c) for c in CONTENT_COLUMNS])
-
-
-def run_upload_ingest(spark: SparkSession, source_dir: str, out_dir: str) -> DataFrame:
+def run_upload_ingest(spark: SparkSession, source_dir: str, out_dir: str,
+                      files_per_trigger: int = 256) -> DataFrame:
     """Type and validate upload lines batch by batch; keep each content once.
 
     Each micro-batch quarantines its rejected lines and appends its accepted
-    lines that no earlier batch accepted (compared by content, keyed by a
-    content hash that partitions the accepted table). Outputs are written per
+    lines that no earlier batch accepted (compared by content, nulls
+    included). Outputs are written per
     batch id with overwrite of that batch only, so a replayed batch replaces
     itself; the file source's log guarantees no file is read twice.
     """
@@ -39,20 +36,17 @@ def run_upload_ingest(spark: SparkSession, source_dir: str, out_dir: str) -> Dat
         (rejected_lines(parsed).withColumn("batch_id", F.lit(batch_id))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(quarantine_path))
-        fresh = accepted_lines(parsed).withColumn("_h", _content_hash())
-        try:
-            earlier = (spark.read.parquet(accepted_path).where(F.col("batch_id") < batch_id)
-                       .select(*CONTENT_COLUMNS, "_h"))
-            fresh = fresh.join(earlier, ["_h"] + CONTENT_COLUMNS, "left_anti")
-        except Exception:  # first batch: nothing accepted yet
-            pass
+        fresh = accepted_lines(parsed)
+        if batch_id and table_exists(spark, accepted_path):
+            earlier = spark.read.parquet(accepted_path).where(F.col("batch_id") < batch_id)
+            fresh = without_known_lines(fresh, earlier)
         staged = fresh_dir(spark, "upload_staging")
         fresh.withColumn("batch_id", F.lit(batch_id)).write.parquet(staged)
         (spark.read.parquet(staged).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
          .parquet(accepted_path))
 
-    query = (upload_stream(spark, source_dir).writeStream.foreachBatch(process)
+    query = (upload_stream(spark, source_dir, files_per_trigger).writeStream.foreachBatch(process)
              .option("checkpointLocation", os.path.join(out_dir, "_checkpoint"))
              .trigger(availableNow=True).start())
     query.awaitTermination()

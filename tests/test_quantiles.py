@@ -17,9 +17,9 @@ def _brute(values, p):
     return v[lo] + (pos - lo) * (v[hi] - v[lo])
 
 
-@pytest.mark.parametrize("accuracy,hot_rows", [(10000, 5_000_000), (50, 500)],
-                         ids=["default", "sketch-brackets-and-hot-path"])
-def test_matches_brute_force(spark, accuracy, hot_rows):
+@pytest.mark.parametrize("coalesce", ["true", "false"], ids=["one-partition", "over-partitions"])
+def test_matches_brute_force(spark, coalesce):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", coalesce)
     rng = random.Random(3)
     rows = []
     # One hot group (with heavy ties and a long tail), several small ones, a
@@ -31,8 +31,8 @@ def test_matches_brute_force(spark, accuracy, hot_rows):
     rows += [("one", 4.5), ("nulls", None), ("nulls", None)]
     df = spark.createDataFrame(rows, "k string, v double")
     names = [f"p{i}" for i in range(len(PROBS))]
-    got = {r["k"]: r for r in exact_quantiles(df, ["k"], "v", PROBS, names,
-                                              accuracy=accuracy, hot_rows=hot_rows).collect()}
+    got = {r["k"]: r for r in exact_quantiles(df, ["k"], "v", PROBS, names).collect()}
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     groups = {}
     for k, v in rows:
         if v is not None:
@@ -48,3 +48,9 @@ def test_global_median_without_keys(spark):
     df = spark.createDataFrame([(float(x),) for x in [5, 1, 4, 2]], "v double")
     row = exact_quantiles(df, [], "v", [0.5], ["m"]).collect()[0]
     assert row["m"] == 3.0 and row["n"] == 4
+
+
+def test_feature_medians_plan_reads_its_input_once(spark, sf0001):
+    from lapsewise.jobs import feature_medians
+    plan = feature_medians(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Scan parquet") <= 12

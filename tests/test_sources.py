@@ -3,7 +3,10 @@
 import os
 import tempfile
 
-from lapsewise.sources.activity import read_activity_csv, type_rows
+from pyspark.sql import functions as F
+
+from lapsewise.jobs import write_predictions
+from lapsewise.sources.activity import read_activity_csv, type_rows, write_activity_csv
 from lapsewise.sources.sinks import read_prediction_file, write_prediction_file
 from tests.fixtures import boundary_raw
 
@@ -31,3 +34,24 @@ def test_prediction_file_round_trip(spark):
                    if f.endswith(".csv"))
     assert "customer_key;is_churner" in text and "1;True" in text and "2;False" in text
     assert sorted(read_prediction_file(spark, path).collect()) == sorted(flags.collect())
+
+
+def test_export_keeps_awkward_text(spark):
+    # Made-up values with everything that delimited text can trip over.
+    texts = ['a;b', 'say "x"', "back\\slash", "two\nlines", "  padded  ", "ñandú", '"', None]
+    raw = boundary_raw(spark).limit(1)
+    rows = raw.crossJoin(spark.createDataFrame(list(enumerate(texts)), "k long, t string")).withColumn(
+        "row_id", F.col("k")).withColumn("segment", F.col("t")).select(raw.columns)
+    path = os.path.join(tempfile.mkdtemp(prefix="csv-"), "export")
+    write_activity_csv(rows, path)
+    back = {r["row_id"]: r["segment"] for r in read_activity_csv(spark, path).collect()}
+    assert back == dict(enumerate(texts))
+
+
+def test_no_predictions_when_the_model_missed_the_last_run(spark):
+    data = tempfile.mkdtemp(prefix="scores-")
+    rows = [(1, "2024-06-01", "gb", 7, 0.9, True), (2, "2024-07-01", "lr", 7, 0.9, None)]
+    spark.createDataFrame(rows, "score_id long, run_date string, model string, customer_key long, "
+                          "p_churn double, is_churner boolean").withColumn(
+        "run_date", F.to_date("run_date")).write.parquet(os.path.join(data, "churn_scores.parquet"))
+    assert write_predictions(spark, data).count() == 0
