@@ -104,9 +104,12 @@ def judge(docs: DataFrame, host: str = "source") -> DataFrame:
     """
     measured = measure(docs.drop(*MEASURES, "base_failed", "soft_failed", "host_rate", "kept"))
     rates = host_rates(measured, host).select(F.col(host).alias("_host"), "host_rate")
+    on_bad_host = F.col("soft_failed") & (F.coalesce("host_rate", F.lit(0.0)) > MAX_HOST_RATE)
+    # One sum instead of two conditions: a filter on the first alone would be moved below
+    # the measures and compute them anew for each use.
+    faults = F.col("base_failed").cast("int") + on_bad_host.cast("int")
     return (measured.join(rates, F.col(host) == F.col("_host"), "left").drop("_host")
-            .withColumn("kept", ~F.col("base_failed") & ~(
-                F.col("soft_failed") & (F.coalesce("host_rate", F.lit(0.0)) > MAX_HOST_RATE))))
+            .withColumn("kept", faults == 0))
 
 
 def keep_good(docs: DataFrame, host: str = "source") -> DataFrame:
