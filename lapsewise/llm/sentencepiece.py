@@ -4,25 +4,33 @@ Texts are cut into short units: runs of letters, of digits or of other signs,
 each with the space before it. Every distinct unit is encoded once. Its lattice
 is a table: all substrings up to the longest piece, joined to the piece table.
 The edges of a unit are gathered, and a fold over its characters keeps the best
-segmentation up to each of them (Viterbi). Documents then look their units up.
+segmentation up to each of them (Viterbi). Documents then look their units up:
+frequent ones in a broadcast table of bounded size, which leaves gaps for the
+rare ones, and those are joined in.
 """
 
 from __future__ import annotations
 
+import re
+from collections import Counter
 from math import log
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pandas as pd
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from lapsewise.llm.text import frequent_from
+from lapsewise.llm.text import MAX_FREQUENT_WORDS, frequent_from
 from lapsewise.session import materialize
 
 SPACE = "▁"  # stands for a space in pieces
 # Longer runs are cut, which bounds the lattice of a unit.
 MAX_UNIT = 24
-UNIT = (rf" ?\p{{L}}{{1,{MAX_UNIT}}}| ?\p{{N}}{{1,{MAX_UNIT}}}"
-        rf"| ?[^\x20\x09-\x0D\p{{L}}\p{{N}}]{{1,{MAX_UNIT}}}|[\x20\x09-\x0D]")
+UNIT = re.compile(
+    rf" ?[^\W\d_]{{1,{MAX_UNIT}}}| ?\d{{1,{MAX_UNIT}}}"
+    rf"| ?(?:_|[^\w\x20\x09-\x0D]){{1,{MAX_UNIT}}}|[\x20\x09-\x0D]")
 # Units whose lattices are gathered in one task: some 30 edges each.
 UNITS_PER_TASK = 20_000
 # Log probability of a byte where a character has no piece: worse than any piece.
@@ -50,20 +58,21 @@ def read_pieces(spark: SparkSession, model_path: str) -> tuple[DataFrame, int]:
 
 
 def encode_units(units: DataFrame, pieces: DataFrame, byte_zero: int) -> DataFrame:
-    """(unit, ids) for a table of distinct units.
+    """``units``, a table of distinct units ``unit``, with their piece ``ids``.
 
     Units are dealt out before their lattices are made, so that no edge is
     shuffled.
     """
+    kept = units.columns
     units = units.repartition(units.count() // UNITS_PER_TASK + 1, "unit")
     longest = pieces.agg(F.max(F.length("piece"))).first()[0]
     # Swapped, so that the sign for a space is not taken for one where a text contains it.
     marked = F.translate("unit", SPACE + " ", " " + SPACE)
-    starts = units.select("unit", marked.alias("m"), F.explode(
+    starts = units.select(*kept, marked.alias("m"), F.explode(
         F.sequence(F.lit(1), F.length("unit"))).alias("start"))
     parts = starts.withColumn("size", F.explode(F.sequence(F.lit(1), F.least(
         F.lit(longest), F.length("m") - F.col("start") + 1))))
-    parts = parts.select("unit", "start", "size", F.expr("substring(m, start, size)").alias("piece"))
+    parts = parts.select(*kept, "start", "size", F.expr("substring(m, start, size)").alias("piece"))
     # The piece table is part of the model and has a fixed size.
     edges = parts.join(F.broadcast(pieces), "piece", "left").where("id IS NOT NULL OR size = 1")
     sign = F.hex(F.when(F.col("piece") == " ", SPACE).otherwise(F.col("piece")))
@@ -73,7 +82,7 @@ def encode_units(units: DataFrame, pieces: DataFrame, byte_zero: int) -> DataFra
         (F.col("start") - 1).alias("begin"), (F.col("start") + F.col("size") - 1).alias("end"),
         F.coalesce("score", F.octet_length("piece") * F.lit(BYTE_SCORE)).alias("score"),
         F.when(F.col("id").isNotNull(), F.array("id")).otherwise(in_bytes).alias("ids"))
-    lattice = edges.groupBy("unit").agg(F.collect_list(edge).alias("edges"))
+    lattice = edges.groupBy(*kept).agg(F.collect_list(edge).alias("edges"))
 
     def extend(best, end):
         """``best`` holds (score, ids) up to each character; add that up to ``end``."""
@@ -84,46 +93,72 @@ def encode_units(units: DataFrame, pieces: DataFrame, byte_zero: int) -> DataFra
         return F.array_append(best, F.array_max(options))
 
     origin = F.array(F.struct(F.lit(0.0).alias("score"), F.array().cast("array<int>").alias("ids")))
-    return lattice.select("unit", F.aggregate(
+    return lattice.select(*kept, F.aggregate(
         F.sequence(F.lit(1), F.length("unit")), origin, extend,
         lambda best: F.element_at(best, -1)["ids"]).alias("ids"))
 
 
-def encode(docs: DataFrame, model_path: str) -> DataFrame:
-    """``doc_id`` and the piece ``ids`` of every document, in order.
+def count_units(docs: DataFrame) -> DataFrame:
+    """Distinct units of all texts and how often each occurs: (unit, n)."""
+    def count(batches):
+        for batch in batches:
+            found = Counter()
+            for text in batch["text"]:
+                found.update(UNIT.findall(text))
+            yield pd.DataFrame({"unit": list(found), "n": list(found.values())})
 
-    Null and empty texts have no pieces. The most frequent units are looked up
-    by broadcast, the others by a join on the unit. A row that is repeated is
-    encoded once and returned as often as it came; rows with the same
-    ``doc_id`` must have the same text. Rows without an id are left out, since
-    their pieces could not be told apart.
+    return (docs.where("text IS NOT NULL").select("text").mapInPandas(count, "unit string, n long")
+            .groupBy("unit").agg(F.sum("n").alias("n")))
+
+
+def look_up(text: Column | str, frequent: Broadcast) -> Column:
+    """The piece ``ids`` of a text and its ``rare`` units, those not in ``frequent``.
+
+    The k-th rare unit, counted from 1, stands as -k among the ids.
+    """
+    @F.pandas_udf("ids array<int>, rare array<string>")
+    def of(texts: pd.Series) -> pd.DataFrame:
+        known, rows = frequent.value, []
+        for text in texts:
+            ids, rare = [], []
+            for unit in UNIT.findall(text or ""):
+                if unit in known:
+                    ids += known[unit]
+                else:
+                    rare.append(unit)
+                    ids.append(-len(rare))
+            rows.append((np.array(ids, np.int32), rare))
+        return pd.DataFrame(rows, columns=["ids", "rare"])
+
+    return of(text)
+
+
+def encode(docs: DataFrame, model_path: str,
+           max_frequent: int = MAX_FREQUENT_WORDS) -> DataFrame:
+    """``doc_id`` and the piece ``ids``, in order, for every row of ``docs``.
+
+    Null and empty texts have no pieces. Repeated rows and rows without an id
+    are encoded like any other. At most ``max_frequent`` units are broadcast.
     """
-    pieces, byte_zero = read_pieces(docs.sparkSession, model_path)
-    # Together by id from here on, so that gathering a document moves only its rare units.
-    placed = (docs.where("doc_id IS NOT NULL").select("doc_id", "text").repartition("doc_id")
-              .groupBy("doc_id").agg(F.first("text").alias("text")))
-    copies = docs.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.count(F.lit(1)).alias("copies"))
-    found_in = lambda text: F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(UNIT), F.lit(0))
-    units = placed.select("doc_id", F.posexplode(found_in("text")).alias("at", "unit"))
-    counts = materialize(docs.select(F.explode(found_in("text")).alias("unit"))
-                         .groupBy("unit").agg(F.count(F.lit(1)).alias("n")), "piece_units")
-    encoded = materialize(encode_units(counts.select("unit"), pieces, byte_zero)
-                          .join(counts, "unit"), "piece_encodings")
-    common = F.col("n") >= frequent_from(counts)
-    frequent = F.broadcast(encoded.where(common).select("unit", "ids"))
-    rare = encoded.where(~common).select("unit", "ids")
-
-    def gathered(found: DataFrame, name: str) -> DataFrame:
-        return found.groupBy("doc_id").agg(F.collect_list(F.struct("at", "ids")).alias(name))
-
-    near = gathered(units.join(frequent, "unit"), "near")
-    far = gathered(units.join(frequent.select("unit"), "unit", "left_anti").join(rare, "unit"), "far")
-    none = F.array().cast("array<struct<at:int,ids:array<int>>>")
-    parts = F.sort_array(F.concat(F.coalesce("near", none), F.coalesce("far", none)))
-    return (copies.join(near, "doc_id", "left").join(far, "doc_id", "left")
-            .select("doc_id", "copies", F.flatten(F.transform(parts, lambda p: p["ids"])).alias("ids"))
-            .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-            .select("doc_id", "ids"))
+    spark = docs.sparkSession
+    pieces, byte_zero = read_pieces(spark, model_path)
+    counts = materialize(count_units(docs), "piece_units")
+    encoded = materialize(encode_units(counts, pieces, byte_zero), "piece_encodings")
+    common = F.col("n") >= frequent_from(counts, max_frequent)
+    frequent = spark.sparkContext.broadcast(
+        {r["unit"]: tuple(r["ids"]) for r in encoded.where(common).select("unit", "ids").collect()})
+    looked_up = materialize(docs.select(
+        "doc_id", F.monotonically_increasing_id().alias("row"), look_up("text", frequent).alias("found")),
+        "piece_ids").select("doc_id", "row", "found.*")
+    rare = (looked_up.select("row", F.posexplode("rare").alias("at", "unit"))
+            .join(encoded.where(~common).select("unit", "ids"), "unit")
+            .groupBy("row").agg(F.sort_array(F.collect_list(F.struct("at", "ids"))).alias("gaps")))
+    filled = F.flatten(F.transform("ids", lambda i: F.when(
+        i < 0, F.get("gaps", -i - 1)["ids"]).otherwise(F.array(i))))
+    whole = F.size("rare") == 0
+    return looked_up.where(whole).select("doc_id", "ids").unionByName(
+        looked_up.where(~whole).select("doc_id", "row", "ids").join(rare, "row")
+        .select("doc_id", filled.alias("ids")))
 
 
 def decode(encoded: DataFrame, model_path: str) -> DataFrame:
