@@ -12,14 +12,17 @@ rare ones, and those are joined in.
 from __future__ import annotations
 
 import re
+from array import array
 from collections import Counter
+from collections.abc import Iterator
 from math import log
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor
 
 from lapsewise.llm.text import MAX_FREQUENT_WORDS, frequent_from
@@ -31,6 +34,8 @@ MAX_UNIT = 24
 UNIT = re.compile(
     rf" ?[^\W\d_]{{1,{MAX_UNIT}}}| ?\d{{1,{MAX_UNIT}}}"
     rf"| ?(?:_|[^\w\x20\x09-\x0D]){{1,{MAX_UNIT}}}|[\x20\x09-\x0D]")
+# Documents whose units are held in a Python process at once.
+ROWS_AT_ONCE = 256
 # Units whose lattices are gathered in one task: some 30 edges each.
 UNITS_PER_TASK = 20_000
 # Log probability of a byte where a character has no piece: worse than any piece.
@@ -101,36 +106,52 @@ def encode_units(units: DataFrame, pieces: DataFrame, byte_zero: int) -> DataFra
 def count_units(docs: DataFrame) -> DataFrame:
     """Distinct units of all texts and how often each occurs: (unit, n)."""
     def count(batches):
-        for batch in batches:
+        for part in _small_parts(batches):
             found = Counter()
-            for text in batch["text"]:
+            for text in part["text"].to_pylist():
                 found.update(UNIT.findall(text))
-            yield pd.DataFrame({"unit": list(found), "n": list(found.values())})
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.int64())], ["unit", "n"])
 
-    return (docs.where("text IS NOT NULL").select("text").mapInPandas(count, "unit string, n long")
+    return (docs.where("text IS NOT NULL").select("text").mapInArrow(count, "unit string, n long")
             .groupBy("unit").agg(F.sum("n").alias("n")))
 
 
-def look_up(text: Column | str, frequent: Broadcast) -> Column:
-    """The piece ``ids`` of a text and its ``rare`` units, those not in ``frequent``.
+def _small_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Few rows at a time, so that few texts are held in pieces at once."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, ROWS_AT_ONCE):
+            yield batch.slice(at, ROWS_AT_ONCE)
+
+
+def look_up(docs: DataFrame, frequent: Broadcast) -> DataFrame:
+    """``docs`` with piece ``ids`` and ``rare`` units, those not in ``frequent``, for the text.
 
     The k-th rare unit, counted from 1, stands as -k among the ids.
     """
-    @F.pandas_udf("ids array<int>, rare array<string>")
-    def of(texts: pd.Series) -> pd.DataFrame:
-        known, rows = frequent.value, []
-        for text in texts:
-            ids, rare = [], []
-            for unit in UNIT.findall(text or ""):
-                if unit in known:
-                    ids += known[unit]
-                else:
-                    rare.append(unit)
-                    ids.append(-len(rare))
-            rows.append((np.array(ids, np.int32), rare))
-        return pd.DataFrame(rows, columns=["ids", "rare"])
-
-    return of(text)
+    def find(batches):
+        known = frequent.value
+        for part in _small_parts(batches):
+            ids, ends, rare = array("i"), [0], []
+            for text in part["text"].to_pylist():
+                missing = []
+                for unit in UNIT.findall(text or ""):
+                    if unit in known:
+                        ids.extend(known[unit])
+                    else:
+                        missing.append(unit)
+                        ids.append(-len(missing))
+                ends.append(len(ids))
+                rare.append(missing)
+            found = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.asarray(ids)))
+            kept = part.drop_columns("text")
+            yield pa.RecordBatch.from_arrays(
+                [*kept.columns, found, pa.array(rare, pa.list_(pa.string()))],
+                [*kept.schema.names, "ids", "rare"])
+
+    schema = docs.drop("text").schema.add("ids", T.ArrayType(T.IntegerType())).add(
+        "rare", T.ArrayType(T.StringType()))
+    return docs.mapInArrow(find, schema)
 
 
 def encode(docs: DataFrame, model_path: str,
@@ -146,10 +167,9 @@ def encode(docs: DataFrame, model_path: str,
     encoded = materialize(encode_units(counts, pieces, byte_zero), "piece_encodings")
     common = F.col("n") >= frequent_from(counts, max_frequent)
     frequent = spark.sparkContext.broadcast(
-        {r["unit"]: tuple(r["ids"]) for r in encoded.where(common).select("unit", "ids").collect()})
-    looked_up = materialize(docs.select(
-        "doc_id", F.monotonically_increasing_id().alias("row"), look_up("text", frequent).alias("found")),
-        "piece_ids").select("doc_id", "row", "found.*")
+        {r["unit"]: array("i", r["ids"]) for r in encoded.where(common).select("unit", "ids").collect()})
+    numbered = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), "text")
+    looked_up = materialize(look_up(numbered, frequent), "piece_ids")
     rare = (looked_up.select("row", F.posexplode("rare").alias("at", "unit"))
             .join(encoded.where(~common).select("unit", "ids"), "unit")
             .groupBy("row").agg(F.sort_array(F.collect_list(F.struct("at", "ids"))).alias("gaps")))
