@@ -22,8 +22,7 @@ from lapsewise.operators import labels as lab
 from lapsewise.operators import quality
 from lapsewise.operators.folds import stratified_folds as _stratified_folds
 from lapsewise.operators.history import customer_keys as _customer_keys
-from lapsewise.operators.history import drop_leaky_rows as _drop_leaky_rows
-from lapsewise.operators.history import report_kept_rows
+from lapsewise.operators.history import kept_rows_report
 from lapsewise.operators.history import sample_rows as _sample_rows
 from lapsewise.operators.transforms import (
     fit_bin_edges,
@@ -70,6 +69,11 @@ def _history(spark: SparkSession, data_dir: str) -> DataFrame:
     return act.history(_raw(spark, data_dir), CUTOFF)
 
 
+def _history_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """History with repeated records, for results that these cannot change."""
+    return act.history_rows(_raw(spark, data_dir), CUTOFF)
+
+
 def _history_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """History written once for jobs that read it several times.
 
@@ -104,11 +108,11 @@ def scan_activity_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_leaky_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """History before the cutoff, written once; the kept-row count is logged."""
+    """History before the cutoff, written once with a report of the kept rows beside it."""
     out = fresh_dir(spark, "history")
-    _drop_leaky_rows(_typed(spark, data_dir), CUTOFF).write.parquet(out)
-    history = spark.read.parquet(out)
-    report_kept_rows(history, CUTOFF)
+    _history(spark, data_dir).write.parquet(os.path.join(out, "rows"))
+    history = spark.read.parquet(os.path.join(out, "rows"))
+    kept_rows_report(history, CUTOFF).write.parquet(os.path.join(out, "report"))
     return history
 
 
@@ -118,7 +122,7 @@ def sample_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_activity_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lab.latest_activity_date(_history(spark, data_dir))
+    return lab.latest_activity_date(_history_rows(spark, data_dir))
 
 
 def customer_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,20 +167,20 @@ def churn_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def days_since_last_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lab.days_since_last_activity(_history(spark, data_dir))
+    return lab.days_since_last_activity(_history_rows(spark, data_dir))
 
 
 def churn_label(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lab.trailing_churn_label(_history(spark, data_dir), CHURN_DAYS)
+    return lab.trailing_churn_label(_history_rows(spark, data_dir), CHURN_DAYS)
 
 
 def churn_label_forward(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lab.forward_churn_label(_typed_dated(spark, data_dir), CUTOFF, CHURN_DAYS)
+    return lab.forward_churn_label(act.type_rows(_raw(spark, data_dir)), CUTOFF, CHURN_DAYS)
 
 
 def label_mode_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    trailing = lab.trailing_churn_label(_history(spark, data_dir), CHURN_DAYS)
-    forward = lab.forward_churn_label(_typed(spark, data_dir), CUTOFF, CHURN_DAYS)
+    trailing = lab.trailing_churn_label(_history_rows(spark, data_dir), CHURN_DAYS)
+    forward = lab.forward_churn_label(act.type_rows(_raw(spark, data_dir)), CUTOFF, CHURN_DAYS)
     return lab.label_agreement(trailing, forward)
 
 
@@ -195,7 +199,8 @@ def transaction_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _aggregates(spark, data_dir).select("customer_key", "tenure_days")
+    return feat.activity_aggregates(_history_rows(spark, data_dir), AS_OF).select(
+        "customer_key", "tenure_days")
 
 
 def last_bet_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -261,17 +266,15 @@ def _numeric_features(spark: SparkSession, data_dir: str) -> tuple[DataFrame, di
 def numeric_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Numeric feature block; the fitted medians are saved as state rows."""
     filled, medians = _numeric_features(spark, data_dir)
-    rows = [("median", f, None, None, None if m is None else float(m)) for f, m in medians.items()]
-    from lapsewise.plans.preprocess import STATE_SCHEMA
-    spark.createDataFrame(rows, STATE_SCHEMA).coalesce(1).write.parquet(
-        fresh_dir(spark, "feature_medians"))
+    from lapsewise.plans.preprocess import PreprocessingState
+    PreprocessingState(medians=medians).save_part(spark, "numeric_features")
     return filled
 
 
 def check_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation row for the numeric block; raises when the check fails."""
     filled, _ = _numeric_features(spark, data_dir)
-    hist_customers = _history(spark, data_dir).select("customer_key").distinct().agg(
+    hist_customers = _history_rows(spark, data_dir).select("customer_key").distinct().agg(
         F.count(F.lit(1))).scalar()
     nulls = sum((F.col(f).isNull().cast("bigint") for f in feat.IMPUTED_FEATURES), F.lit(0))
     block = filled.agg(F.count(F.lit(1)).alias("n_rows"),
@@ -308,12 +311,8 @@ def min_max_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scaled numeric features (long form); the fitted ranges are saved as state rows."""
     imputed = _imputed_training(spark, data_dir)
     ranges = fit_ranges(imputed, feat.NUMERIC_FEATURES)
-    from lapsewise.plans.preprocess import STATE_SCHEMA
-    rows = []
-    for f, (lo, hi) in ranges.items():
-        rows += [("min", f, None, None, lo), ("max", f, None, None, hi)]
-    spark.createDataFrame(rows, STATE_SCHEMA).coalesce(1).write.parquet(
-        fresh_dir(spark, "feature_ranges"))
+    from lapsewise.plans.preprocess import PreprocessingState
+    PreprocessingState(ranges=ranges).save_part(spark, "min_max_scale")
     from lapsewise.operators.transforms import min_max_scale as _scale
     return long_form(_scale(imputed, ranges), feat.NUMERIC_FEATURES)
 
@@ -329,7 +328,7 @@ def quantile_bins(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- categories ---------------------------------------------------------------
 
 def _categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cat_ops.customer_categories(_history(spark, data_dir))
+    return cat_ops.customer_categories(_history_rows(spark, data_dir))
 
 
 def customer_categories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -351,15 +350,15 @@ def _category_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_category_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rare-value map, saved as state rows and returned from the saved table."""
-    out = fresh_dir(spark, "category_map")
-    _category_map(spark, data_dir).write.parquet(out)
-    return spark.read.parquet(out)
+    from lapsewise.plans.preprocess import PreprocessingState
+    PreprocessingState(_category_map(spark, data_dir)).save_part(spark, "fit_category_map")
+    return PreprocessingState.load_part(spark, "fit_category_map").category_map
 
 
 def apply_category_map(spark: SparkSession, data_dir: str) -> DataFrame:
     checkpoint_root(spark)
     cmap = materialize(_category_map(spark, data_dir), "category_map")
-    scoring = cat_ops.customer_categories(_typed(spark, data_dir))
+    scoring = cat_ops.customer_categories(act.type_rows(_raw(spark, data_dir)))
     return cat_ops.apply_category_map(scoring, cmap)
 
 
@@ -371,15 +370,13 @@ def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     cmap = cat_ops.fit_category_map(freqs, cat_ops.category_mode(freqs))
     mapped = cat_ops.apply_category_map(cats, cmap)
     vocab = cat_ops.vocabulary(mapped)
-    from lapsewise.plans.preprocess import STATE_SCHEMA
-    spark.createDataFrame(
-        [("vocabulary", cat_ops.indicator_name(c, v), v, None, None) for c, v in vocab],
-        STATE_SCHEMA).coalesce(1).write.parquet(fresh_dir(spark, "vocabulary"))
+    from lapsewise.plans.preprocess import PreprocessingState
+    PreprocessingState(vocabulary=vocab).save_part(spark, "one_hot_encode")
     return cat_ops.one_hot_long(mapped, vocab)
 
 
 def churn_rate_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    hist = _history_table(spark, data_dir)
+    hist = _history_rows(spark, data_dir)
     return cat_ops.churn_rate_by_category(cat_ops.customer_categories(hist),
                                           lab.trailing_churn_label(hist, CHURN_DAYS))
 
@@ -467,14 +464,14 @@ def activity_by_correctness(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- preprocessing state and models -------------------------------------------
 
 def _upload_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accepted upload lines as activity rows (line_id stands in for row_id)."""
-    accepted = upl.accepted_lines(_upload_parsed(spark, data_dir))
+    """Accepted upload lines as activity rows (line_id stands in for row_id), written once."""
+    accepted = materialize(upl.accepted_lines(_upload_parsed(spark, data_dir)), "accepted_lines")
     return accepted.withColumnRenamed("line_id", "row_id")
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     from lapsewise.plans.training import split_customers
-    return split_customers(_customer_keys(_history(spark, data_dir)))
+    return split_customers(_customer_keys(_history_rows(spark, data_dir)))
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -504,13 +501,16 @@ def _fit_and_save(spark: SparkSession, data_dir: str):
     checkpoint_root(spark)
     history = _history_table(spark, data_dir)
     fitted = fit_preprocessing(history, AS_OF)
-    out = fresh_dir(spark, "preprocessing_state")
+    base = fresh_dir(spark, "preprocessing")
+    out = os.path.join(base, "state")
     fitted.state.save(out)
+    kept_rows_report(history, CUTOFF).write.parquet(os.path.join(base, "report"))
     return fitted, out, history
 
 
 def prepare_fit_transform(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scaled training matrix (long form); the fitted state is saved and validated."""
+    """Scaled training matrix (long form), validated; the fitted state and a report of the
+    kept rows are saved."""
     fitted, _, _ = _fit_and_save(spark, data_dir)
     check = fitted.unscaled.agg(
         F.count(F.lit(1)).alias("n"), F.count_distinct("customer_key").alias("k"),

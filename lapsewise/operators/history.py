@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-import logging
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,20 +14,16 @@ from lapsewise.sources.activity import TYPED_ACTIVITY_CTES_SQL
 _LEVEL_BITS = 16
 
 
-LOG = logging.getLogger("lapsewise")
-
-
 def drop_leaky_rows(typed: DataFrame, cutoff: str | dt.date = "2024-04-01") -> DataFrame:
     """Records strictly before ``cutoff``; null or unparseable dates drop out."""
     cut = F.lit(cutoff).cast("date") if not isinstance(cutoff, dt.date) else F.lit(cutoff)
     return typed.where(F.col("transaction_date") < cut)
 
 
-def report_kept_rows(history: DataFrame, cutoff: str | dt.date = "2024-04-01") -> int:
-    """Count the records kept by the cutoff and log the figure for the run report."""
-    kept = history.agg(F.count(F.lit(1))).collect()[0][0]
-    LOG.info("cutoff %s kept %d activity records", cutoff, kept)
-    return kept
+def kept_rows_report(history: DataFrame, cutoff: str | dt.date = "2024-04-01") -> DataFrame:
+    """One row for the run report: the ``cutoff`` and the number of ``kept_rows`` before it."""
+    return history.agg(F.lit(cutoff).cast("date").alias("cutoff"),
+                       F.count(F.lit(1)).alias("kept_rows"))
 
 
 def sample_customers(rows: DataFrame, share: float, seed: int = 42) -> DataFrame:

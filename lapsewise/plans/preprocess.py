@@ -15,7 +15,6 @@ applies it with column expressions only; the category map is joined.
 from __future__ import annotations
 
 import datetime as dt
-import logging
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,7 +36,7 @@ from lapsewise.operators.categories import (
 )
 from lapsewise.operators.features import NUMERIC_FEATURES, raw_numeric_features
 from lapsewise.operators.transforms import fit_medians, fit_ranges, impute, scaled
-from lapsewise.session import materialize
+from lapsewise.session import fresh_dir, latest_dir, materialize, table_exists
 
 STATE_SCHEMA = T.StructType([
     T.StructField("kind", T.StringType()),
@@ -47,7 +46,6 @@ STATE_SCHEMA = T.StructType([
     T.StructField("number", T.DoubleType()),
 ])
 STATE_KINDS = ("map", "vocabulary", "median", "min", "max")
-LOG = logging.getLogger("lapsewise")
 
 
 class MissingStateError(RuntimeError):
@@ -63,9 +61,9 @@ def feature_column(i: int) -> str:
 class PreprocessingState:
     """Fitted preprocessing state; see the module docstring."""
 
-    category_map: DataFrame
-    vocabulary: list[tuple[str, str]]
-    medians: dict[str, float | None]
+    category_map: DataFrame | None = None
+    vocabulary: list[tuple[str, str]] = field(default_factory=list)
+    medians: dict[str, float | None] = field(default_factory=dict)
     ranges: dict[str, tuple[float | None, float | None]] = field(default_factory=dict)
 
     @property
@@ -123,6 +121,8 @@ class PreprocessingState:
             small += [("min", n, None, None, None if lo is None else float(lo)),
                       ("max", n, None, None, None if hi is None else float(hi))]
         fixed = spark.createDataFrame(small, STATE_SCHEMA)
+        if self.category_map is None:
+            return fixed
         cmap = self.category_map.select(
             F.lit("map").alias("kind"), F.col("column_name").alias("feature"),
             F.col("value").alias("category"), "replacement",
@@ -132,16 +132,32 @@ class PreprocessingState:
     def save(self, path: str) -> None:
         """Write the state table (Parquet) under ``path``; fails if it exists."""
         self.require_complete()
-        self.to_rows(self.category_map.sparkSession).coalesce(1).write.parquet(path)
+        self.to_rows(self.category_map.sparkSession).write.parquet(path)
+
+    def save_part(self, spark: SparkSession, name: str) -> None:
+        """Write the fitted pieces at hand below the checkpoint folder, as state ``name``."""
+        self.to_rows(spark).write.parquet(fresh_dir(spark, f"state_{name}"))
+
+    @classmethod
+    def load_part(cls, spark: SparkSession, name: str) -> PreprocessingState:
+        """The pieces last saved as ``name``; what was not saved with them is empty."""
+        path = latest_dir(spark, f"state_{name}")
+        if path is None:
+            raise MissingStateError(f"no state saved as {name}")
+        return cls._from_rows(spark.read.schema(STATE_SCHEMA).parquet(path))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> PreprocessingState:
         """Reload saved state; raises ``MissingStateError`` when it is absent or partial."""
-        try:
-            rows = spark.read.schema(STATE_SCHEMA).parquet(path)
-            small = rows.where(F.col("kind") != "map").collect()
-        except Exception as exc:  # an absent path surfaces as an analysis error
-            raise MissingStateError(f"no preprocessing state at {path}") from exc
+        if not table_exists(spark, path):
+            raise MissingStateError(f"no preprocessing state at {path}")
+        state = cls._from_rows(spark.read.schema(STATE_SCHEMA).parquet(path))
+        state.require_complete()
+        return state
+
+    @classmethod
+    def _from_rows(cls, rows: DataFrame) -> PreprocessingState:
+        small = rows.where(F.col("kind") != "map").collect()
         vocab, medians, lo, hi = [], {}, {}, {}
         for r in small:
             if r["kind"] == "vocabulary":
@@ -156,9 +172,7 @@ class PreprocessingState:
         vocab.sort(key=lambda cv: (order.get(cv[0], len(order)), cv[1]))
         cmap = rows.where(F.col("kind") == "map").select(
             F.col("feature").alias("column_name"), F.col("category").alias("value"), "replacement")
-        state = cls(cmap, vocab, medians, {n: (lo.get(n), hi.get(n)) for n in lo})
-        state.require_complete()
-        return state
+        return cls(cmap, vocab, medians, {n: (lo.get(n), hi.get(n)) for n in lo})
 
 
 def state_exists(spark: SparkSession, path: str) -> bool:
@@ -179,7 +193,6 @@ class FittedPreprocessing:
     scaled: DataFrame
     raw_numeric: DataFrame
     categories: DataFrame
-    kept_rows: int = 0
 
 
 def fit_preprocessing(history: DataFrame, as_of: str | dt.date = "2024-07-01",
@@ -200,8 +213,6 @@ def fit_preprocessing(history: DataFrame, as_of: str | dt.date = "2024-07-01",
     mapped = apply_category_map(cats, cmap)
     vocab = vocabulary(mapped)
     raw = materialize(raw_numeric_features(history, as_of), "raw_numeric_features")
-    kept = raw.agg(F.sum("transaction_nb")).collect()[0][0] or 0
-    LOG.info("fitting on %d history records", kept)
     medians = fit_medians(raw, NUMERIC_FEATURES)
     state = PreprocessingState(cmap, vocab, medians)
     wide = mapped.join(impute(raw, medians), "customer_key")
@@ -211,4 +222,4 @@ def fit_preprocessing(history: DataFrame, as_of: str | dt.date = "2024-07-01",
         "unscaled_features")
     bounds = fit_ranges(unscaled, state.feature_columns)
     state.ranges = {n: bounds[c] for c, n in zip(state.feature_columns, state.feature_names)}
-    return FittedPreprocessing(state, unscaled, state.scale(unscaled), raw, cats, int(kept))
+    return FittedPreprocessing(state, unscaled, state.scale(unscaled), raw, cats)

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,10 +39,14 @@ from lapsewise.plans.preprocess import (
 )
 
 
+def in_test(seed: int = 42, test_share: float = 0.2) -> Column:
+    """Whether a customer is held out, from a seeded hash of the key, whatever the layout."""
+    return unit_hash(seed, F.col("customer_key")) < F.lit(test_share)
+
+
 def split_customers(customers: DataFrame, seed: int = 42, test_share: float = 0.2) -> DataFrame:
-    """``is_test`` per customer from a seeded hash of the key, whatever the layout."""
-    return customers.select(
-        "customer_key", (unit_hash(seed, F.col("customer_key")) < F.lit(test_share)).alias("is_test"))
+    """``is_test`` per customer; see ``in_test``."""
+    return customers.select("customer_key", in_test(seed, test_share).alias("is_test"))
 
 
 @dataclass
@@ -76,21 +80,23 @@ def training_data(history: DataFrame, as_of: str | dt.date = "2024-07-01",
 
     The table has one row per history customer, so it is small next to the
     activity log; it is kept in memory and on disk because every model fit
-    scans it many times, in partitions sized by its row count.
+    scans it many times, in partitions sized by its row count. Rows are ordered
+    within partitions, since tree models draw their samples by place: the same
+    input and seed then give the same model.
     """
     fitted = fit_preprocessing(history, as_of)
     labels = trailing_churn_label(history, churn_days).select("customer_key", "is_churner")
     n = fitted.unscaled.count()
     parts = max(1, math.ceil(n / ROWS_PER_TRAINING_PARTITION))
     table = (fitted.scaled.join(labels, "customer_key").repartition(parts, "customer_key")
-             .persist(StorageLevel.MEMORY_AND_DISK))
+             .sortWithinPartitions("customer_key").persist(StorageLevel.MEMORY_AND_DISK))
     return TrainingData(fitted, table)
 
 
 def fit_and_score(data: TrainingData, preset: str | dict, seed: int = 42,
                   test_share: float = 0.2) -> tuple[PipelineModel, DataFrame]:
     """Fit ``preset`` on the training split; score the held-out customers."""
-    split = data.table.join(split_customers(data.table, seed, test_share), "customer_key")
+    split = data.table.withColumn("is_test", in_test(seed, test_share))
     model = fit_classifier(split.where(~F.col("is_test")), data.feature_cols, preset)
     scores = churn_probability(model, split.where(F.col("is_test")), keep=["is_churner"])
     return model, scores
@@ -185,38 +191,51 @@ def cross_validate(data: TrainingData, presets: Sequence[str], n_folds: int = 5,
     return out
 
 
-def recursive_feature_elimination(data: TrainingData, preset: str = "lr", n_folds: int = 2,
-                                  step: int = 1, seed: int = 42, min_features: int = 1
-                                  ) -> list[tuple]:
-    """Drop the weakest feature(s) repeatedly; score each subset size by CV log loss.
+def _eliminate(train: DataFrame, cols: Sequence[str], preset: str, step: int, min_features: int,
+               held_out: DataFrame | None = None) -> list[tuple]:
+    """(features, log loss on ``held_out``) per subset size, dropping the weakest each time.
 
-    Weakness is the absolute logistic coefficient (or impurity importance for
-    tree presets) of a model fitted on all training customers with the
-    current subset; that fit runs alongside the fold fits. Returns
-    ``(n_features, mean_neg_log_loss, features)`` per subset size, largest
-    first.
+    Weakness is the absolute logistic coefficient, or the impurity importance
+    for tree presets, of the model fitted on ``train`` with the current subset.
     """
-    names = dict(zip(data.feature_cols, data.feature_names))
-    current = list(data.feature_cols)
-    curve = []
-    pool = ThreadPoolExecutor(max_workers=2)
-    while True:
-        ranking = pool.submit(fit_classifier, data.table, current, preset)
-        score = cross_validate(data, [preset], n_folds, current)[0][2]
-        curve.append((len(current), score, [names[c] for c in current]))
+    current, curve = list(cols), []
+    while current:
+        model = fit_classifier(train, current, preset)
+        loss = None if held_out is None else mean_log_loss(
+            churn_probability(model, held_out, keep=["is_churner"]))
+        curve.append((current, loss))
         if len(current) <= min_features:
             break
-        model = ranking.result()
         ranked = (coefficient_table(model, current) if PRESETS[preset]["family"] == "logistic"
                   else [(n, v, v, r) for n, v, r in importance_table(model, current, len(current))])
         weakest = [r[0] for r in sorted(ranked, key=lambda r: (r[2], r[0]))[:step]]
         current = [c for c in current if c not in weakest]
-        if not current:
-            break
-    pool.shutdown()
     return curve
 
 
+def recursive_feature_elimination(data: TrainingData, preset: str = "lr", n_folds: int = 2,
+                                  step: int = 1, min_features: int = 1) -> list[tuple]:
+    """Drop the weakest feature(s) repeatedly; score each subset size by CV log loss.
+
+    Each fold eliminates features by its own training part, so the customers
+    that score a subset had no say in its choice. The features reported per
+    size are those that elimination on all customers keeps. Returns
+    ``(n_features, mean_neg_log_loss, features)`` per subset size, largest
+    first.
+    """
+    names = dict(zip(data.feature_cols, data.feature_names))
+    folds = stratified_folds(data.table, n_folds).select("customer_key", F.col("fold").alias("_fold"))
+    folded = data.table.join(folds, "customer_key").persist()
+    parts = [(folded.where(F.col("_fold") != k), folded.where(F.col("_fold") == k))
+             for k in range(n_folds)] + [(data.table, None)]
+    with ThreadPoolExecutor(max_workers=DEFAULT_PARALLELISM) as pool:
+        *scored, whole = pool.map(
+            lambda p: _eliminate(p[0], data.feature_cols, preset, step, min_features, p[1]), parts)
+    folded.unpersist()
+    return [(len(kept), -sum(fold[i][1] for fold in scored) / n_folds, [names[c] for c in kept])
+            for i, (kept, _) in enumerate(whole)]
+
+
 # Parameter ranges sampled by the search, per model family.
 SEARCH_SPACE = {
     "logistic": {"regParam": ("log", 1e-6, 1.0), "elasticNetParam": ("uniform", 0.0, 1.0)},
@@ -259,7 +278,7 @@ def search_models(data: TrainingData, n_trials: int = 12, trial_timeout_s: float
     spark = data.table.sparkSession
     sc = spark.sparkContext
     rng = random.Random(seed)
-    split = data.table.join(split_customers(data.table, seed + 1, validation_share), "customer_key")
+    split = data.table.withColumn("is_test", in_test(seed + 1, validation_share))
     train, valid = split.where(~F.col("is_test")), split.where(F.col("is_test"))
     plans = []
     for i in range(n_trials):
@@ -272,18 +291,25 @@ def search_models(data: TrainingData, n_trials: int = 12, trial_timeout_s: float
     def run(plan):
         i, family, params, cfg = plan
         group = f"search-{uuid.uuid4().hex}"
-        timer = threading.Timer(trial_timeout_s, sc.cancelJobGroup, args=(group,))
+        ended = threading.Event()
+
+        def stop_when_late():
+            wait = trial_timeout_s
+            while not ended.wait(wait):  # again and again: between two jobs there is none to stop
+                sc.cancelJobGroup(group)
+                wait = 0.5
+
         started = time.time()
         status, loss = "ok", None
         sc.setJobGroup(group, f"model search trial {i}", interruptOnCancel=True)
-        timer.start()
+        threading.Thread(target=stop_when_late, daemon=True).start()
         try:
             model = fit_classifier(train, data.feature_cols, cfg)
             loss = mean_log_loss(churn_probability(model, valid, keep=["is_churner"]))
         except Exception as exc:  # a cancelled trial surfaces as a job failure
             status = "timeout" if time.time() - started >= trial_timeout_s else f"error: {exc}"[:200]
         finally:
-            timer.cancel()
+            ended.set()
             sc.setLocalProperty("spark.jobGroup.id", None)
         return (i, family, str(sorted(params.items())), status, loss,
                 round(time.time() - started, 3))

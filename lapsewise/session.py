@@ -70,6 +70,16 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(root, "lapsewise", name, uuid.uuid4().hex)
 
 
+def latest_dir(spark: SparkSession, name: str) -> str | None:
+    """The folder that the last finished write of ``name`` made with ``fresh_dir``."""
+    context = spark.sparkContext
+    done = context._jvm.org.apache.hadoop.fs.Path(
+        os.path.join(checkpoint_root(spark), "lapsewise", name, "*", "_SUCCESS"))
+    found = done.getFileSystem(context._jsc.hadoopConfiguration()).globStatus(done) or []
+    last = max(found, key=lambda f: f.getModificationTime(), default=None)
+    return last and last.getPath().getParent().toString()
+
+
 def materialize(df, name: str):
     """Write ``df`` as Parquet in a fresh folder under the checkpoint root and read it back.
 

@@ -116,15 +116,23 @@ def typed_activity(raw: DataFrame) -> DataFrame:
     return one_per_record(type_rows(raw)).select(*TYPED_COLUMNS)
 
 
+def history_rows(raw: DataFrame, cutoff: str | dt.date = "2024-04-01") -> DataFrame:
+    """Typed rows strictly before ``cutoff``, records delivered twice included.
+
+    Minimum, maximum and distinct are the same with repeated records, so jobs
+    that need no more than these read the rows without a shuffle by record.
+    """
+    cut = F.lit(cutoff).cast("date") if not isinstance(cutoff, dt.date) else F.lit(cutoff)
+    return type_rows(raw).where(F.col("transaction_date") < cut)
+
+
 def history(raw: DataFrame, cutoff: str | dt.date = "2024-04-01") -> DataFrame:
     """Typed records strictly before ``cutoff``; null or bad dates drop out.
 
     The cutoff filter runs before de-duplication (copies share their date), so
     post-cutoff rows never reach the shuffle.
     """
-    cut = F.lit(cutoff).cast("date") if not isinstance(cutoff, dt.date) else F.lit(cutoff)
-    rows = type_rows(raw).where(F.col("transaction_date") < cut)
-    return one_per_record(rows).select(*TYPED_COLUMNS)
+    return one_per_record(history_rows(raw, cutoff)).select(*TYPED_COLUMNS)
 
 
 def write_typed_activity(typed: DataFrame, path: str, mode: str = "errorifexists") -> None:
