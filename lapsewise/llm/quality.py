@@ -2,15 +2,16 @@
 
 Every document is measured by columns alone. Two hard rules (too few words, too
 much repeated wording) reject a document outright. Softer rules only count as
-failures; they are added up per host, each host's failure rate is shrunk
-towards the corpus with a beta prior fitted to all hosts, and on hosts whose
-shrunk rate is too high a single soft failure is enough to reject a document.
-Documents that break no rule are always kept.
+failures; they are added up per host, and each host's failure rate is shrunk
+towards the corpus with a beta prior fitted to all hosts. The shrunk rate sets
+how far a document may go beyond the soft rules: on a host without failures up to
+the loose limits, less the more of its documents fail, and not at all on a host
+that fails often. Documents that break no rule are always kept.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewise.llm.text import SPACE, words
@@ -22,14 +23,17 @@ WINDOW = 5
 # Soft rules: share of symbols per word, and of lines that repeat earlier ones.
 MAX_SYMBOL_SHARE = 0.5
 MAX_DUPLICATE_LINES = 0.3
-# Shrunk share of failing documents above which a host is not trusted.
-MAX_HOST_RATE = 0.5
+# What a host without failures may have of both.
+LOOSE_SYMBOL_SHARE = 2.0
+LOOSE_DUPLICATE_LINES = 0.9
+# Shrunk share of failing documents from which on a host gets no allowance.
+STRICT_HOST_RATE = 0.2
 
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
 def measure(docs: DataFrame) -> DataFrame:
-    """Add the measures and both rule outcomes, ``base_failed`` and ``soft_failed``.
+    """Add the measures, ``_n_lines`` and both rule outcomes, ``base_failed`` and ``soft_failed``.
 
     Works on whole texts inside one row, so no document is shuffled. Words in
     repeated windows: the window hashes of a text are compared as a set first;
@@ -68,9 +72,13 @@ def measure(docs: DataFrame) -> DataFrame:
         .drop("_words", "_lines", "_windows", "_placed", "_repeated")
         .withColumn("base_failed", (F.col("n_words") < MIN_WORDS)
                     | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")))
-        .withColumn("soft_failed", (F.col("n_symbols") > MAX_SYMBOL_SHARE * F.col("n_words"))
-                    | (F.col("n_dup_lines") > MAX_DUPLICATE_LINES * F.col("_n_lines")))
-        .drop("_n_lines"))
+        .withColumn("soft_failed", _exceeds(F.lit(MAX_SYMBOL_SHARE), F.lit(MAX_DUPLICATE_LINES))))
+
+
+def _exceeds(symbol_share: Column, duplicate_lines: Column) -> Column:
+    """Whether a measured document has more symbols or repeated lines than these shares."""
+    return ((F.col("n_symbols") > symbol_share * F.col("n_words"))
+            | (F.col("n_dup_lines") > duplicate_lines * F.col("_n_lines")))
 
 
 def host_rates(measured: DataFrame, host: str = "source") -> DataFrame:
@@ -104,12 +112,16 @@ def judge(docs: DataFrame, host: str = "source") -> DataFrame:
     """
     measured = measure(docs.drop(*MEASURES, "base_failed", "soft_failed", "host_rate", "kept"))
     rates = host_rates(measured, host).select(F.col(host).alias("_host"), "host_rate")
-    on_bad_host = F.col("soft_failed") & (F.coalesce("host_rate", F.lit(0.0)) > MAX_HOST_RATE)
+    trust = F.greatest(F.lit(0.0), 1 - F.col("host_rate") / STRICT_HOST_RATE)
+    beyond = F.coalesce(_exceeds(
+        MAX_SYMBOL_SHARE + (LOOSE_SYMBOL_SHARE - MAX_SYMBOL_SHARE) * trust,
+        MAX_DUPLICATE_LINES + (LOOSE_DUPLICATE_LINES - MAX_DUPLICATE_LINES) * trust)
+        & F.col("host_rate").isNotNull(), F.lit(False))
     # One sum instead of two conditions: a filter on the first alone would be moved below
     # the measures and compute them anew for each use.
-    faults = F.col("base_failed").cast("int") + on_bad_host.cast("int")
-    return (measured.join(rates, F.col(host) == F.col("_host"), "left").drop("_host")
-            .withColumn("kept", faults == 0))
+    faults = F.col("base_failed").cast("int") + beyond.cast("int")
+    return (measured.join(rates, F.col(host) == F.col("_host"), "left")
+            .withColumn("kept", faults == 0).drop("_host", "_n_lines"))
 
 
 def keep_good(docs: DataFrame, host: str = "source") -> DataFrame:

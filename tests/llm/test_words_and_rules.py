@@ -52,6 +52,26 @@ def test_bad_hosts_lose_only_documents_that_break_a_rule(spark):
     assert quality.keep_good(docs).columns == docs.columns
 
 
+def test_ordinary_hosts_lose_what_goes_far_beyond_the_soft_rules(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    labels = spark.read.parquet(f"{sf001}/labels.parquet").select("doc_id", "quality")
+    rows = quality.judge(docs).join(labels, "doc_id", "left").collect()
+    assert max(r["host_rate"] for r in rows) < 0.5
+    soft = [r for r in rows if r["soft_failed"] and not r["base_failed"]]
+    assert sum(not r["kept"] for r in soft) > 0.8 * len(soft) > 0
+    assert all(r["kept"] for r in rows if r["quality"] == 1 and not r["base_failed"])
+
+
+def test_the_limits_tighten_with_the_failures_of_a_host(spark):
+    text = {n: " ".join(f"word{i}" + n * "#" for i in range(30)) for n in (0, 1, 3)}
+    rows = [(f"{host} with {n}", text[n], host) for host in ("good", "fair") for n in text]
+    rows += [(None, text[3 if i < failing else 0], host)
+             for host, failing in (("good", 0), ("fair", 30)) for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id string, text string, source string")
+    kept = {r["doc_id"] for r in quality.keep_good(docs).where("doc_id IS NOT NULL").collect()}
+    assert kept == {"good with 0", "good with 1", "fair with 0"}
+
+
 def test_empty_tables_give_empty_results(spark):
     none = _table(spark).limit(0)
     assert quality.judge(none).count() == 0
