@@ -83,7 +83,7 @@ def _sorted(spans: list[Span]) -> list[Span]:
 
 # -- Segment model ---------------------------------------------------------------
 
-MAX_SEGMENT = 6
+MAX_SEGMENT = 9  # an account number of 34 characters in groups of four
 CONTEXT = 4  # words before a segment that may announce it
 
 # Words that announce a kind of entity.
@@ -204,7 +204,11 @@ def made_up_examples(n: int, seed: int) -> list[tuple[str, list[Span]]]:
                              f"{r.randint(1, 28)}.{r.randint(1, 12)}.{r.randint(1940, 2010)}",
                              f"{r.randint(1, 28)} {month()} {r.randint(1940, 2010)}"])
     hexes = lambda: hashlib.sha256(digits(9).encode()).hexdigest()[:r.choice((32, 40, 64))]
-    iban = lambda: "DE" + " ".join([digits(2), digits(4), digits(4), digits(4), digits(4)])
+
+    def iban() -> str:
+        number = r.choice(("DE", "FR", "IT", "PL", "MT")) + digits(r.randint(16, 32))
+        return " ".join(number[k:k + 4] for k in range(0, len(number), 4))
+
     filler = lambda: " ".join(letters(r.randint(1, 9)) for _ in range(r.randint(1, 4)))
     entities = [
         (("token =", "api key:", "secret =", "key", "credential"), hexes, "secret"),
