@@ -75,7 +75,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sentencepiece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Piece ids of every document."""
+    """Piece ids of every document, and the text decoded from them."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     encoded = sentencepiece.encode(_documents(spark, data_dir), path)
-    return encoded.withColumn("n_pieces", F.size("ids"))
+    return sentencepiece.decode(encoded.withColumn("n_pieces", F.size("ids")), path)

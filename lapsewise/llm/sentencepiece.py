@@ -6,7 +6,8 @@ is a table: all substrings up to the longest piece, joined to the piece table.
 The edges of a unit are gathered, and a fold over its characters keeps the best
 segmentation up to each of them (Viterbi). Documents then look their units up:
 frequent ones in a broadcast table of bounded size, which leaves gaps for the
-rare ones, and those are joined in.
+rare ones, and those are joined in. Decoding looks the pieces up in a broadcast
+table, row by row.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from math import log
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -182,13 +184,26 @@ def encode(docs: DataFrame, model_path: str,
 
 
 def decode(encoded: DataFrame, model_path: str) -> DataFrame:
-    """``doc_id`` and the ``text`` that piece ``ids`` stand for; the inverse of ``encode``."""
-    pieces, byte_zero = read_pieces(encoded.sparkSession, model_path)
-    in_hex = F.hex(F.translate("piece", SPACE, " "))
-    known = pieces.select("id", in_hex.alias("hex"))
-    placed = encoded.select("doc_id", F.posexplode_outer("ids").alias("at", "id"))
-    one_byte = F.lpad(F.hex(F.col("id") - byte_zero), 2, "0")
-    parts = placed.join(F.broadcast(known), "id", "left").select(
-        "doc_id", F.struct("at", F.coalesce("hex", one_byte, F.lit("")).alias("hex")).alias("part"))
-    whole = F.array_join(F.transform(F.sort_array(F.collect_list("part")), lambda p: p["hex"]), "")
-    return parts.groupBy("doc_id").agg(F.decode(F.unhex(whole), "UTF-8").alias("text"))
+    """``encoded`` with the ``text`` that its piece ``ids`` stand for; the inverse of ``encode``.
+
+    Every row is decoded by itself, also where rows repeat an id or have none.
+    Rows without pieces give empty texts.
+    """
+    spark = encoded.sparkSession
+    pieces, byte_zero = read_pieces(spark, model_path)
+    signs = {byte_zero + b: bytes([b]) for b in range(256)}
+    signs |= {r["id"]: r["piece"].replace(SPACE, " ").encode() for r in pieces.collect()}
+    table = spark.sparkContext.broadcast([signs.get(i, b"") for i in range(max(signs) + 1)])
+
+    @F.arrow_udf("binary")
+    def join_pieces(ids: pa.Array) -> pa.Array:
+        known = pa.array(table.value, pa.binary())
+        texts = []
+        for at in range(0, len(ids), ROWS_AT_ONCE):
+            part = pc.fill_null(ids.slice(at, ROWS_AT_ONCE), pa.scalar([], ids.type))
+            ends = np.concatenate([[0], np.cumsum(pc.list_value_length(part).to_numpy())])
+            parts = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), known.take(part.flatten()))
+            texts.append(pc.binary_join(parts, b""))
+        return pa.concat_arrays(texts) if texts else pa.array([], pa.binary())
+
+    return encoded.withColumn("text", F.decode(join_pieces("ids"), "UTF-8"))
