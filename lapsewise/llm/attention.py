@@ -2,7 +2,7 @@
 
 The model predicts the class of the next subword from a window of earlier ones;
 within a class, subwords have the shares that they have in the whole corpus after
-a subword of the class before. This makes a probability for every subword of a
+a subword of the class before, be it in the same word or the one before. This makes a probability for every subword of a
 large vocabulary out of a small softmax.
 """
 
@@ -127,13 +127,9 @@ def train(sequences: list[np.ndarray], vocabulary: int, end: int, steps: int = 1
     return Model(classes, w | {"embed": embed})
 
 
-def contexts(model: Model, ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """What the shares of each of ``ids[1:]`` depend on.
-
-    Within a word, the class of the subword before; ``CLASSES`` where a word
-    starts (``starts`` tells for each id of the vocabulary).
-    """
-    return np.where(starts[ids[1:]], CLASSES, model.classes[ids[:-1]])
+def contexts(model: Model, ids: np.ndarray) -> np.ndarray:
+    """What the shares of each of ``ids[1:]`` depend on: the class of the subword before."""
+    return model.classes[ids[:-1]]
 
 
 def set_shares(model: Model, counts: np.ndarray) -> None:
@@ -150,8 +146,7 @@ def set_shares(model: Model, counts: np.ndarray) -> None:
                             ).astype(np.float32)
 
 
-def score(model: Model, sequences: list[np.ndarray], end: int, starts: np.ndarray
-          ) -> np.ndarray:
+def score(model: Model, sequences: list[np.ndarray], end: int) -> np.ndarray:
     """log10 probability of each sequence, its end included.
 
     Long sequences are cut into windows that overlap, so that every subword but
@@ -165,7 +160,7 @@ def score(model: Model, sequences: list[np.ndarray], end: int, starts: np.ndarra
     owner = np.repeat(np.arange(len(sizes)), windows)
     turn = np.arange(len(owner)) - np.repeat(np.cumsum(windows) - windows, windows)
     start, stop = begins[owner] + turn * STRIDE, (begins + sizes)[owner]
-    shares = model.within[contexts(model, flat, starts), flat[1:]]
+    shares = model.within[contexts(model, flat), flat[1:]]
     total = np.add.reduceat(shares.astype(float), begins)
     for a in range(0, len(owner), BATCH_WINDOWS):
         part = slice(a, a + BATCH_WINDOWS)
