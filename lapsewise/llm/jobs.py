@@ -10,8 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewise.llm import (language_model, licenses, mixing, pii, quality, sentencepiece, sharding,
-                           simhash, tokens, vectors)
+from lapsewise.llm import (infill, language_model, languages, licenses, mixing, negatives, pii, quality,
+                           sentencepiece, sharding, simhash, tokens, vectors)
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,3 +79,31 @@ def sentencepiece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     encoded = sentencepiece.encode(_documents(spark, data_dir), path)
     return sentencepiece.decode(encoded.withColumn("n_pieces", F.size("ids")), path)
+
+
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Form, cuts and digests of every document's fill-in-the-middle example."""
+    made = infill.fill_in_middle(_documents(spark, data_dir))
+    restored = infill.restore("output", "form")
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
+                       F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(restored, 256).alias("restored_sha256"))
+
+
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives of every hundredth vector.
+
+    Every seventh label is set to another one first, so that some rows of a
+    label lie among those of others, as in data labelled by hand.
+    """
+    table = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return negatives.mine_hard_negatives(table, F.col("vec_id") % 100 == 0, label)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document; one in four is kept from learning."""
+    docs = _documents(spark, data_dir)
+    model = languages.learn_languages(docs.where(~languages.held_out()))
+    return languages.predict_languages(docs, model).select(
+        "doc_id", languages.held_out().alias("held_out"), "lang_pred", "score")
