@@ -33,48 +33,63 @@ QUERY_BLOCK = 256
 LEVELS = (4, 16)
 
 
-class Summaries:
-    """Means and deviations of the segments of some vectors, for each of ``LEVELS``."""
-
-    def __init__(self, x: np.ndarray):
-        self.levels = []
-        for count in LEVELS:
-            parts = np.array_split(x.astype(float), min(count, x.shape[1]), axis=1)
-            means = np.stack([p.mean(1) * np.sqrt(p.shape[1]) for p in parts], 1)
-            spread = np.stack([np.linalg.norm(p - p.mean(1, keepdims=True), axis=1) for p in parts], 1)
-            self.levels.append((means, spread))
-        # More than the rounding error of a bound.
-        self.slack = 1e-6 * (1 + np.linalg.norm(x.astype(float), axis=1))
-
-    def bounds(self, level: int, k: int, others: Summaries, rows: np.ndarray | slice
+def summarise(x: np.ndarray) -> np.ndarray:
+    """A row per vector: its norm, then for each of ``LEVELS`` the segments' means and deviations.
+
+    Means are scaled by the root of the width, so that products need no factor.
+    """
+    x = x.astype(float)
+    columns = [np.linalg.norm(x, axis=1)]
+    for count in LEVELS:
+        parts = np.array_split(x, min(count, x.shape[1]), axis=1)
+        columns += [p.mean(1) * np.sqrt(p.shape[1]) for p in parts]
+        columns += [np.linalg.norm(p - p.mean(1, keepdims=True), axis=1) for p in parts]
+    return np.stack(columns, 1)
+
+
+class VectorBlock:
+    """Vectors with their ids, labels and stored summaries."""
+
+    def __init__(self, ids, labels, values, summaries, dims: int):
+        self.ids, self.labels = np.asarray(ids), np.asarray(labels)
+        self.x = np.asarray(values).reshape(-1, dims)
+        stored = np.asarray(summaries).reshape(len(self.ids), -1)
+        sizes = np.repeat([min(count, dims) for count in LEVELS], 2)
+        norms, *parts = np.split(stored, np.cumsum([1, *sizes[:-1]]), axis=1)
+        self.slack = 1e-6 * (1 + norms[:, 0])  # more than the rounding error of a bound
+        self.levels = list(zip(parts[::2], parts[1::2]))
+        # Floating point gives whole products exactly, and faster, as long as they are this small.
+        if norms.max() ** 2 < 2 ** 52:
+            self.x = self.x.astype(float)
+
+    def bounds(self, level: int, k: int | slice, others: VectorBlock, rows: np.ndarray | slice
                ) -> tuple[np.ndarray, np.ndarray]:
         """Least and greatest score that vector ``k`` can have with ``rows`` of ``others``."""
         (means, spread), (x_means, x_spread) = self.levels[level], others.levels[level]
-        middle, reach = x_means[rows] @ means[k], x_spread[rows] @ spread[k]
-        reach += self.slack[k] * others.slack[rows]
+        middle = means[k] @ x_means[rows].T
+        reach = spread[k] @ x_spread[rows].T + np.multiply.outer(self.slack[k], others.slack[rows])
         return middle - reach, middle + reach
 
 
-def best_scores(q: np.ndarray, k: int, of_q: Summaries, x: np.ndarray, ids: np.ndarray,
-                of_x: Summaries, rows: np.ndarray, count: int, least: float = -np.inf,
-                most: float = np.inf) -> tuple[np.ndarray, np.ndarray]:
-    """(ids, scores) of the ``count`` best of ``rows`` with a score from ``least`` to ``most``.
+def best_in_ranges(q: VectorBlock, k: int, coarse: tuple[np.ndarray, np.ndarray], x: VectorBlock,
+                   rows: np.ndarray, count: int, ranges: list[tuple[float, float]]
+                   ) -> tuple[np.ndarray, np.ndarray]:
+    """(ids, scores) of ``rows`` that hold the ``count`` best of each range, best first.
 
-    Ties go to the smaller id. Rows whose bounds leave the range are ruled out,
-    and so are those that cannot beat ``count`` others that are surely in it.
+    ``coarse`` has the bounds of the first level. Ties go to the smaller id. Rows
+    whose bounds leave all ranges are ruled out, and so are those that cannot
+    beat ``count`` others that are surely in a range.
     """
     for level in range(len(LEVELS)):
-        low, high = of_q.bounds(level, k, of_x, rows)
-        possible = (high >= least) & (low <= most)
-        sure = low[(low >= least) & (high <= most)]
-        if len(sure) >= count:
-            possible &= high >= np.partition(sure, -count)[-count]
-        rows = rows[possible]
-    scores = x[rows] @ q[k]
-    fits = (scores >= least) & (scores <= most)
-    rows, scores = rows[fits], scores[fits]
-    order = np.lexsort((ids[rows], -scores))[:count]
-    return ids[rows][order], scores[order]
+        low, high = ((b[k, rows] for b in coarse) if level == 0 else q.bounds(level, k, x, rows))
+        floors = []
+        for least, most in ranges:
+            sure = low[(low >= least) & (high <= most)]
+            floors.append(np.partition(sure, -count)[-count] if len(sure) >= count else least)
+        rows = rows[(high >= min(floors)) & (low <= max(most for _, most in ranges))]
+    scores = (x.x[rows] @ q.x[k]).astype(np.int64)
+    order = np.lexsort((x.ids[rows], -scores))
+    return x.ids[rows][order], scores[order]
 
 
 def usable_vectors(vectors: DataFrame, label: Column, scale: int) -> DataFrame:
@@ -86,41 +101,56 @@ def usable_vectors(vectors: DataFrame, label: Column, scale: int) -> DataFrame:
                                   F.transform(x, lambda c: F.floor(c.cast("double") * scale)).alias("v"))
 
 
+def _summarised_blocks(vectors: DataFrame, rows: int, prefix: str, *more: str) -> DataFrame:
+    """Blocks of vectors with the summaries of their segments in ``<prefix>_summaries``."""
+    @F.pandas_udf("array<double>")
+    def summaries(values: pd.Series, dims: pd.Series) -> pd.Series:
+        return pd.Series([summarise(np.asarray(v).reshape(-1, d)).ravel() for v, d in zip(values, dims)])
+
+    blocks = vector_blocks(vectors.where(F.size("v") > 0), rows, prefix, "label", *more)
+    return materialize(blocks.withColumn(f"{prefix}_summaries", summaries(f"{prefix}_values", f"{prefix}_dims")),
+                       f"{prefix}_blocks")
+
+
 def _search(pairs: DataFrame, schema: str, find) -> DataFrame:
-    """Rows that ``find(pair, q, of_q, x, ids, of_x)`` yields for each pair of blocks."""
+    """Rows that ``find(pair, q, coarse bounds, x)`` yields for each pair of blocks."""
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for pair in batch.itertuples():
-                x = np.asarray(pair.x_values).reshape(-1, pair.x_dims)
-                q = np.asarray(pair.q_values).reshape(-1, pair.q_dims)
-                rows = list(find(pair, q, Summaries(q), x, np.asarray(pair.x_ids), Summaries(x)))
-                if rows:
-                    yield pd.concat(rows)
-
+            for p in batch.itertuples():
+                q = VectorBlock(p.q_ids, p.q_label, p.q_values, p.q_summaries, p.q_dims)
+                x = VectorBlock(p.x_ids, p.x_label, p.x_values, p.x_summaries, p.x_dims)
+                found = list(find(p, q, q.bounds(0, slice(None), x, slice(None)), x))
+                if found:
+                    columns = [np.concatenate(c) for c in zip(*found)]
+                    yield pd.DataFrame(dict(zip(names, columns)))
+
+    names = [field.split()[0] for field in schema.split(", ")]
     return pairs.mapInPandas(search, schema)
 
 
-def _nearest_alike(pair, q, of_q, x, ids, of_x):
-    labels = np.asarray(pair.x_label)
-    for k, (own, label) in enumerate(zip(pair.q_ids, pair.q_label)):
-        rows = np.flatnonzero((labels == label) & (ids != own))
-        found, scores = best_scores(q, k, of_q, x, ids, of_x, rows, POSITIVES)
-        yield pd.DataFrame({"anchor_id": own, "positive_id": found, "positive_score": scores})
+def _nearest_alike(pair, q: VectorBlock, coarse, x: VectorBlock):
+    for k, own in enumerate(q.ids):
+        rows = np.flatnonzero((x.labels == q.labels[k]) & (x.ids != own))
+        ids, scores = best_in_ranges(q, k, coarse, x, rows, POSITIVES, [(-np.inf, np.inf)])
+        ids, scores = ids[:POSITIVES], scores[:POSITIVES]
+        yield np.full(len(ids), own), ids, scores
 
 
-def _hard_for_each(pair, q, of_q, x, ids, of_x):
-    labels = np.asarray(pair.x_label)
-    for k, (own, label, positives) in enumerate(zip(pair.q_ids, pair.q_label, pair.q_positives)):
-        rows = np.flatnonzero(labels != label)
-        for p in positives:
-            # Whole numbers n with LEAST * p <= 100 * n <= MOST * p.
-            least, most = -(-LEAST_PERCENT * p["positive_score"] // 100), MOST_PERCENT * p["positive_score"] // 100
-            if least > most:
-                continue
-            found, scores = best_scores(q, k, of_q, x, ids, of_x, rows, NEGATIVES, least, most)
-            yield pd.DataFrame({"anchor_id": own, "positive_id": p["positive_id"],
-                                "positive_score": p["positive_score"], "negative_id": found,
-                                "negative_score": scores})
+def _hard_for_each(pair, q: VectorBlock, coarse, x: VectorBlock):
+    for k, (own, positives) in enumerate(zip(q.ids, pair.q_positives)):
+        # Whole numbers n with LEAST * p <= 100 * n <= MOST * p.
+        wanted = [(p["positive_id"], p["positive_score"], -(-LEAST_PERCENT * p["positive_score"] // 100),
+                   MOST_PERCENT * p["positive_score"] // 100) for p in positives]
+        wanted = [w for w in wanted if w[2] <= w[3]]
+        if not wanted:
+            continue
+        ids, scores = best_in_ranges(q, k, coarse, x, np.flatnonzero(x.labels != q.labels[k]), NEGATIVES,
+                                     [w[2:] for w in wanted])
+        for positive, score, least, most in wanted:
+            begin, end = np.searchsorted(-scores, [-most, 1 - least])
+            part = slice(begin, min(end, begin + NEGATIVES))
+            n = len(ids[part])
+            yield np.full(n, own), np.full(n, positive), np.full(n, score), ids[part], scores[part]
 
 
 def _first(found: DataFrame, keys: list[str], score: str, other: str, count: int) -> DataFrame:
@@ -145,17 +175,16 @@ def mine_hard_negatives(vectors: DataFrame, is_anchor: Column, label: Column | s
     whole = materialize(usable_vectors(marked, label, scale), "labelled_vectors")
     anchor_ids = marked.where("_anchor AND vec_id IS NOT NULL").select("vec_id").distinct()
     anchors = materialize(whole.dropDuplicates(["vec_id"]).join(anchor_ids, "vec_id", "left_semi"), "anchors")
-    x = materialize(vector_blocks(whole, CANDIDATE_BLOCK, "x", "label"), "candidate_blocks")
+    x = _summarised_blocks(whole, CANDIDATE_BLOCK, "x")
 
-    q = materialize(vector_blocks(anchors, QUERY_BLOCK, "q", "label"), "anchor_blocks")
+    q = _summarised_blocks(anchors, QUERY_BLOCK, "q")
     alike = _search(block_pairs(x, q), "anchor_id long, positive_id long, positive_score long", _nearest_alike)
     positives = materialize(
         _first(alike, ["anchor_id"], "positive_score", "positive_id", POSITIVES)
         .groupBy(F.col("anchor_id").alias("vec_id"))
         .agg(F.collect_list(F.struct("positive_id", "positive_score")).alias("positives")), "positives")
 
-    q = materialize(vector_blocks(anchors.join(positives, "vec_id"), QUERY_BLOCK, "q", "label", "positives"),
-                    "positive_blocks")
+    q = _summarised_blocks(anchors.join(positives, "vec_id"), QUERY_BLOCK, "q", "positives")
     hard = _search(block_pairs(x, q), "anchor_id long, positive_id long, positive_score long, "
                                       "negative_id long, negative_score long", _hard_for_each)
     return _first(hard, ["anchor_id", "positive_id"], "negative_score", "negative_id", NEGATIVES).select(

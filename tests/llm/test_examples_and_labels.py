@@ -67,7 +67,8 @@ def test_segment_bounds_hold():
     r = np.random.default_rng(2)
     q, x = r.integers(-90, 90, (6, 37)), r.integers(-90, 90, (300, 37)) + r.integers(-50, 50, (300, 1))
     x[5] = q[0]
-    of_q, of_x = negatives.Summaries(q), negatives.Summaries(x)
+    of_q, of_x = (negatives.VectorBlock(range(len(v)), [0] * len(v), v.ravel(), negatives.summarise(v), 37)
+                  for v in (q, x))
     widths = []
     for level in range(len(negatives.LEVELS)):
         for k in range(len(q)):
