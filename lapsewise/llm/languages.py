@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from lapsewise.llm import recurrent
 
 # Labelled documents per language that give the network a passage each.
-PASSAGES_PER_LANGUAGE = 1500
+PASSAGES_PER_LANGUAGE = 1000
 PASSAGE_CHARS = 200
 UNKNOWN = "und"
 # Bytes of text labelled together.
@@ -44,14 +44,18 @@ def learn_languages(docs: DataFrame, per_language: int = PASSAGES_PER_LANGUAGE)
     """Fit a model to the labelled rows of ``docs`` (``doc_id``, ``text``, ``lang``).
 
     At most ``per_language`` documents of each language, chosen by a hash of the
-    row, give one passage each, from a place that the hash chooses. Rows without
+    id, give one passage each, from a place that the hash chooses. Rows without
     a label or a letter teach nothing. All languages count alike, however many
     documents they have.
     """
-    place = F.xxhash64("doc_id", "text")
+    labelled = docs.where("lang IS NOT NULL")
+    counts = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
+    place = F.xxhash64("doc_id")
+    # Twice as many as wanted, so that the exact choice sorts few rows of any language.
+    near = F.pmod(place, F.lit(1 << 40)) <= F.lit(2.0 * per_language * (1 << 40)) / F.col("n")
     begin = F.pmod(place, F.greatest(F.lit(1), F.length("text") - PASSAGE_CHARS)).cast("int") + 1
     order = Window.partitionBy("lang").orderBy("place", "passage")
-    rows = (docs.where(F.col("lang").isNotNull() & has_letter("text"))
+    rows = (labelled.join(counts, "lang").where(near).where(has_letter("text"))
             .select("lang", place.alias("place"),
                     F.substr("text", begin, F.lit(PASSAGE_CHARS)).alias("passage"))
             .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= per_language)

@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lapsewise.llm.blocks import block_pairs
 from lapsewise.session import materialize
 
 SCALE = 1024
@@ -94,8 +95,9 @@ def top_matches(vectors: DataFrame, is_query: Column, top: int = TOP,
     of different length never match. A query with fewer than ``top`` candidates
     gets all of them. Rows that repeat an id are candidates of their own.
     """
+    asked = vectors.where(is_query).where("vec_id IS NOT NULL").select("vec_id").distinct()
     whole = materialize(whole_vectors(vectors, scale), "whole_vectors")
-    queries = whole.where(is_query).dropDuplicates(["vec_id"])
+    queries = whole.join(asked, "vec_id", "left_semi").dropDuplicates(["vec_id"])
     x = materialize(_blocks(whole, CANDIDATE_BLOCK, whole.count(), "x"), "vector_blocks")
     q = materialize(_blocks(queries, QUERY_BLOCK, queries.count(), "q"), "query_blocks")
 
@@ -109,8 +111,6 @@ def top_matches(vectors: DataFrame, is_query: Column, top: int = TOP,
                 for own, ids, scores in found:
                     yield pd.DataFrame({"query_id": own, "vec_id": ids, "score": scores})
 
-    # All pairs of blocks, not of rows: the stated queries against the whole table.
-    pairs = x.crossJoin(q).where("x_dims = q_dims AND x_dims > 0")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (pairs.mapInPandas(search, RESULT).withColumn("rank", F.row_number().over(best))
+    return (block_pairs(x, q).mapInPandas(search, RESULT).withColumn("rank", F.row_number().over(best))
             .where(F.col("rank") <= top).select("query_id", "rank", "vec_id", "score"))
