@@ -97,7 +97,7 @@ def normalize_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed activity, written once as a month-partitioned table and read back."""
     out = fresh_dir(spark, "typed_activity")
     act.write_typed_activity(_typed(spark, data_dir), out)
-    return spark.read.parquet(out).select(*act.TYPED_COLUMNS)
+    return act.read_typed_activity(spark, out)
 
 
 def scan_activity_csv(spark: SparkSession, data_dir: str) -> DataFrame:

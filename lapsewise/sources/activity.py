@@ -8,7 +8,10 @@ a record delivered twice is one ``row_id`` seen twice.
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,23 +54,70 @@ def read_activity(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+# Records per exported file. Quoted fields may hold line breaks, so that a file can
+# only be read from its start, by one task.
+RECORDS_PER_EXPORT_FILE = 2_000_000
+
+
 def read_activity_csv(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
-    """Read an activity export written as delimited text with a header line.
+    """Read an activity export written as delimited text, each file with its own header line.
+
+    Columns are found by name in every file, so files may order them differently,
+    hold further ones (ignored) or lack some (null). Every field is read as text
+    and cast. Quoted fields may hold separators, line breaks and doubled quotes,
+    for which reason a file is one task's work: keep files of other origin to a
+    few hundred megabytes. No files, or only empty ones, give no rows.
+    """
+    parts = [_read_csv_alike(spark, files, header, sep)
+             for header, files in sorted(files_by_header(spark, path, sep).items())]
+    if not parts:
+        return spark.createDataFrame([], RAW_ACTIVITY_SCHEMA)
+    return reduce(DataFrame.unionByName, parts)
 
-    Every field is read as text and cast by name, so the column order of the
-    file does not matter; unknown extra columns are ignored. Quoted fields may
-    hold separators, line breaks and doubled quotes.
+
+def files_by_header(spark: SparkSession, path: str, sep: str = ";") -> dict[tuple[str, ...], list[str]]:
+    """The files below ``path``, grouped by the column names in their first line.
+
+    Only names and headers reach the driver, in as many reads at a time as a
+    thread pool allows. Compressed files are known by their ending.
     """
-    raw = spark.read.csv(path, header=True, sep=sep, multiLine=True, escape='"')
-    cols = []
-    for field in RAW_ACTIVITY_SCHEMA.fields:
-        if field.name in raw.columns:
-            cols.append(F.col(field.name).try_cast(field.dataType).alias(field.name)
-                        if field.dataType != T.StringType()
-                        else F.col(field.name))
-        else:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-    return raw.select(*cols)
+    # Listing alone: the contents are not selected and so not read.
+    files = [r["path"] for r in spark.read.format("binaryFile").load(path)
+             .where("length > 0").select("path").collect()]
+    context = spark.sparkContext
+    jvm, conf = context._jvm, context._jsc.hadoopConfiguration()
+    codecs = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf)
+
+    def header(file: str) -> tuple[str, ...]:
+        where = jvm.org.apache.hadoop.fs.Path(file)
+        stream = where.getFileSystem(conf).open(where)
+        codec = codecs.getCodec(where)
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(
+            codec.createInputStream(stream) if codec else stream, "UTF-8"))
+        try:
+            line = (reader.readLine() or "").removeprefix("\ufeff")
+        finally:
+            reader.close()
+        return tuple(next(csv.reader([line], delimiter=sep), ()))
+
+    with ThreadPoolExecutor(max_workers=16) as pool:
+        headers = list(pool.map(header, files))
+    grouped: dict[tuple[str, ...], list[str]] = {}
+    for file, names in zip(files, headers):
+        grouped.setdefault(names, []).append(file)
+    return grouped
+
+
+def _read_csv_alike(spark: SparkSession, files: list[str], header: tuple[str, ...], sep: str) -> DataFrame:
+    """Raw activity from files that share a header. Of columns that repeat a name the first counts."""
+    known = {}
+    for place, name in enumerate(header):
+        known.setdefault(name, f"c{place}")
+    schema = T.StructType([T.StructField(f"c{k}", T.StringType()) for k in range(len(header))])
+    raw = spark.read.schema(schema).csv(files, header=True, sep=sep, multiLine=True, escape='"')
+    return raw.select(*[
+        (F.col(known[f.name]) if f.name in known else F.lit(None).cast("string"))
+        .try_cast(f.dataType).alias(f.name) for f in RAW_ACTIVITY_SCHEMA.fields])
 
 
 def write_activity_csv(raw: DataFrame, path: str, sep: str = ";") -> None:
@@ -75,8 +125,9 @@ def write_activity_csv(raw: DataFrame, path: str, sep: str = ";") -> None:
 
     Missing values and empty text both become empty fields.
     """
-    raw.write.csv(path, header=True, sep=sep, escape='"', quoteAll=False, emptyValue="",
-                  ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    raw.write.option("maxRecordsPerFile", RECORDS_PER_EXPORT_FILE).csv(
+        path, header=True, sep=sep, escape='"', quoteAll=False, emptyValue="",
+        ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
 
 def type_rows(raw: DataFrame) -> DataFrame:
@@ -138,12 +189,22 @@ def history(raw: DataFrame, cutoff: str | dt.date = "2024-04-01") -> DataFrame:
 def write_typed_activity(typed: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write typed activity as Parquet, partitioned by activity month.
 
-    Month partitions let later cutoff filters prune whole folders.
+    Month partitions let later cutoff filters prune whole folders. The rows are
+    balanced by size before they are written: small months share a task and
+    large ones are split, so that the number of files follows the data and not
+    the number of tasks.
     """
     (typed.withColumn("activity_month", F.trunc("transaction_date", "month"))
+     .hint("rebalance", F.col("activity_month"))
      .write.mode(mode).partitionBy("activity_month").parquet(path))
 
 
+def read_typed_activity(spark: SparkSession, path: str) -> DataFrame:
+    """Typed activity as ``write_typed_activity`` left it, also where it had no rows to write."""
+    schema = typed_activity(spark.createDataFrame([], RAW_ACTIVITY_SCHEMA)).schema
+    return spark.read.schema(schema.add("activity_month", T.DateType())).parquet(path).select(*TYPED_COLUMNS)
+
+
 # -- Equivalent SQL (DuckDB) ----------------------------------------------------
 # The same typing written as plain SQL over a view named ``bet_activity``; the
 # tests compare the Spark jobs with these statements.

@@ -5,8 +5,17 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from lapsewise.jobs import write_predictions
-from lapsewise.sources.activity import read_activity_csv, type_rows, write_activity_csv
+from lapsewise.jobs import normalize_types, scan_activity_csv, write_predictions
+from lapsewise.sources.activity import (
+    RAW_ACTIVITY_SCHEMA,
+    files_by_header,
+    read_activity_csv,
+    read_typed_activity,
+    type_rows,
+    typed_activity,
+    write_activity_csv,
+    write_typed_activity,
+)
 from lapsewise.sources.sinks import read_prediction_file, write_prediction_file
 from tests.fixtures import boundary_raw
 
@@ -55,3 +64,49 @@ def test_no_predictions_when_the_model_missed_the_last_run(spark):
                           "p_churn double, is_churner boolean").withColumn(
         "run_date", F.to_date("run_date")).write.parquet(os.path.join(data, "churn_scores.parquet"))
     assert write_predictions(spark, data).count() == 0
+
+
+def test_every_file_is_read_by_its_own_header(spark):
+    raw = boundary_raw(spark)
+    n = raw.count()
+    path = tempfile.mkdtemp(prefix="csv-")
+    parts = [raw.where("row_id % 3 = 0"), raw.where("row_id % 3 = 1"), raw.where("row_id % 3 = 2")]
+    turned = parts[1].select(*reversed(raw.columns)).withColumn("a ; \"note\"", F.lit("x;y"))
+    for k, part in enumerate([parts[0], turned, parts[2].drop("gender", "net_revenue")]):
+        write_activity_csv(part.coalesce(1), os.path.join(path, f"delivery={k}"))
+    open(os.path.join(path, "empty.csv"), "w").close()
+    assert len(files_by_header(spark, path)) == 3
+    back = {r["row_id"]: r for r in type_rows(read_activity_csv(spark, path)).collect()}
+    expected = {r["row_id"]: r.asDict() for r in type_rows(raw).collect()}
+    assert len(back) == len(expected) and read_activity_csv(spark, path).count() == n
+    for k, row in expected.items():
+        lacking = {"gender": None, "net_revenue": None} if k % 3 == 2 else {}
+        assert back[k].asDict() == row | lacking
+
+
+def test_compressed_exports_and_a_header_alone(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="csv-"), "export")
+    raw = boundary_raw(spark)
+    raw.write.csv(path, header=True, sep=";", compression="gzip")
+    assert sorted(type_rows(read_activity_csv(spark, path)).collect()) == sorted(type_rows(raw).collect())
+    only = os.path.join(tempfile.mkdtemp(prefix="csv-"), "header.csv")
+    with open(only, "w") as file:
+        file.write("\ufeffrow_id;customer_key\n")
+    assert read_activity_csv(spark, only).count() == 0
+
+
+def test_an_empty_log_is_typed_exported_and_read_back(spark):
+    data = tempfile.mkdtemp(prefix="empty-")
+    spark.createDataFrame([], RAW_ACTIVITY_SCHEMA).write.parquet(os.path.join(data, "bet_activity.parquet"))
+    assert normalize_types(spark, data).count() == 0
+    assert scan_activity_csv(spark, data).count() == 0
+
+
+def test_files_of_typed_activity_follow_the_data_not_the_tasks(spark, sf0001):
+    raw = spark.read.parquet(f"{sf0001}/bet_activity.parquet").repartition(40)
+    path = os.path.join(tempfile.mkdtemp(prefix="typed-"), "table")
+    write_typed_activity(typed_activity(raw), path)
+    months = [d for d in os.listdir(path) if d.startswith("activity_month=")]
+    files = [f for m in months for f in os.listdir(os.path.join(path, m)) if f.endswith(".parquet")]
+    assert len(months) > 20 and len(files) <= 2 * len(months)
+    assert read_typed_activity(spark, path).count() == typed_activity(raw).count()
