@@ -245,13 +245,13 @@ def _raw_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_medians(spark: SparkSession, data_dir: str) -> DataFrame:
-    return column_medians(feat.raw_numeric_features(_history(spark, data_dir), AS_OF),
-                          feat.IMPUTED_FEATURES)
+    raw = feat.raw_numeric_features(_history_table(spark, data_dir), AS_OF, feat.IMPUTED_FEATURES)
+    return column_medians(raw, feat.IMPUTED_FEATURES)
 
 
 def approx_feature_medians(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.approx_column_medians(
-        feat.raw_numeric_features(_history(spark, data_dir), AS_OF), feat.IMPUTED_FEATURES)
+    raw = feat.raw_numeric_features(_history_table(spark, data_dir), AS_OF, feat.IMPUTED_FEATURES)
+    return quality.approx_column_medians(raw, feat.IMPUTED_FEATURES)
 
 
 def _numeric_features(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dict]:

@@ -13,6 +13,7 @@ exact quantile operator.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -126,6 +127,12 @@ def customer_medians(history: DataFrame, as_of: str | dt.date = "2024-07-01",
     The three measures are stacked into one long table so they share a single
     exact-quantile job. A customer without any value of a measure gets null.
     """
+    keys = history.select("customer_key").distinct()
+    return keys.join(_known_medians(history, as_of, measures), "customer_key", "left")
+
+
+def _known_medians(history: DataFrame, as_of: str | dt.date, measures: Sequence[str]) -> DataFrame:
+    """``customer_medians`` without the customers that have no value of any measure."""
     sources = {
         "age": age_in_years("birth_year", as_of),
         "median_bet_amount": F.col("bet_amount").cast("double"),
@@ -141,17 +148,17 @@ def customer_medians(history: DataFrame, as_of: str | dt.date = "2024-07-01",
         *[F.max(F.when(F.col("measure") == m, F.col("m"))).alias(m) for m in measures])
     if "age" in measures:
         wide = wide.withColumn("age", F.bround("age", 0))
-    keys = history.select("customer_key").distinct()
-    return keys.join(wide, "customer_key", "left")
+    return wide
 
 
-def raw_numeric_features(history: DataFrame, as_of: str | dt.date = "2024-07-01") -> DataFrame:
-    """The fourteen numeric features per customer before any imputation."""
-    agg = activity_aggregates(history, as_of)
-    latest = latest_records(history)
-    med = customer_medians(history, as_of)
-    joined = agg.join(latest, "customer_key", "left").join(med, "customer_key", "left")
-    return joined.select("customer_key", *NUMERIC_FEATURES)
+def raw_numeric_features(history: DataFrame, as_of: str | dt.date = "2024-07-01",
+                         features: Sequence[str] = NUMERIC_FEATURES) -> DataFrame:
+    """Numeric features per customer before any imputation; only the medians asked for are made."""
+    joined = activity_aggregates(history, as_of).join(latest_records(history), "customer_key", "left")
+    measures = [m for m in ("age", "median_bet_amount", "median_deposit_nb") if m in features]
+    if measures:
+        joined = joined.join(_known_medians(history, as_of, measures), "customer_key", "left")
+    return joined.select("customer_key", *features)
 
 
 # -- Equivalent SQL (DuckDB) over ``bet_activity`` -------------------------------

@@ -50,7 +50,32 @@ def test_global_median_without_keys(spark):
     assert row["m"] == 3.0 and row["n"] == 4
 
 
-def test_feature_medians_plan_reads_its_input_once(spark, sf0001):
-    from lapsewise.jobs import feature_medians
-    plan = feature_medians(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("Scan parquet") <= 12
+def test_extreme_and_close_values(spark):
+    step = 2.0 ** -52
+    values = [0.0, -0.0, 5e-324, -5e-324, 1.7e308, -1.7e308, float("inf"), float("-inf")]
+    close = [1.0 + k * step for k in range(3000)] + [1.0 + 1e-9 * k for k in range(2001)]
+    df = spark.createDataFrame([("far", v) for v in values] + [("near", v) for v in close]
+                               + [("near", float("nan"))], "k string, v double")
+    probs = [k / 7 for k in range(8)]
+    got = {r["k"]: list(r)[2:] for r in exact_quantiles(df, ["k"], "v", probs).collect()}
+    assert got["far"] == sorted(values)
+    assert got["near"] == pytest.approx([_brute(close, p) for p in probs], rel=1e-15)
+
+
+def test_values_are_written_once_and_never_sorted(spark, monkeypatch):
+    from lapsewise.operators import quantiles
+    written = []
+
+    def note(df, name):
+        written.append((name, df._jdf.queryExecution().optimizedPlan().toString()))
+        return materialize(df, name)
+
+    materialize = quantiles.materialize
+    monkeypatch.setattr(quantiles, "materialize", note)
+    # One customer holds nine rows in ten, with values that share their first digit.
+    df = spark.range(20_000).selectExpr("if(id % 10 < 9, 0, id) AS k", "100 + rand(3) / 10 AS v")
+    found = {r["k"]: r["m"] for r in quantiles.exact_quantiles(df, ["k"], "v", [0.5], ["m"]).collect()}
+    rows = df.collect()
+    assert found[0] == pytest.approx(np.median([r["v"] for r in rows if r["k"] == 0]), abs=1e-15)
+    assert len(found) == 2001 and [n for n, _ in written].count("values") == 1
+    assert not any("Sort [_v" in plan or "collect_" in plan for _, plan in written)
