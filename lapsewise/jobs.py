@@ -351,8 +351,8 @@ def _category_map(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_category_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rare-value map, saved as state rows and returned from the saved table."""
     from lapsewise.plans.preprocess import PreprocessingState
-    PreprocessingState(_category_map(spark, data_dir)).save_part(spark, "fit_category_map")
-    return PreprocessingState.load_part(spark, "fit_category_map").category_map
+    saved = PreprocessingState(_category_map(spark, data_dir)).save_part(spark, "fit_category_map")
+    return PreprocessingState.load_saved(spark, saved).category_map
 
 
 def apply_category_map(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -369,7 +369,7 @@ def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     freqs = cat_ops.category_frequencies(cats)
     cmap = cat_ops.fit_category_map(freqs, cat_ops.category_mode(freqs))
     mapped = cat_ops.apply_category_map(cats, cmap)
-    vocab = cat_ops.vocabulary(mapped)
+    vocab = materialize(cat_ops.vocabulary(mapped), "vocabulary")
     from lapsewise.plans.preprocess import PreprocessingState
     PreprocessingState(vocabulary=vocab).save_part(spark, "one_hot_encode")
     return cat_ops.one_hot_long(mapped, vocab)
@@ -487,13 +487,8 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     freqs = cat_ops.category_frequencies(cats)
     mapped = cat_ops.apply_category_map(
         cats, cat_ops.fit_category_map(freqs, cat_ops.category_mode(freqs)))
-    vocab = cat_ops.vocabulary(mapped)
-    wide = mapped.join(filled, "customer_key")
-    items = [F.struct(F.lit(cat_ops.indicator_name(c, v)).alias("feature"), e.alias("value"))
-             for (c, v), e in zip(vocab, cat_ops.indicator_columns(vocab))]
-    items += [F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("value"))
-              for f in feat.NUMERIC_FEATURES]
-    return wide.select("customer_key", F.inline(F.array(*items)))
+    vocab = materialize(cat_ops.vocabulary(mapped), "vocabulary")
+    return cat_ops.one_hot_long(mapped, vocab).unionByName(long_form(filled, feat.NUMERIC_FEATURES))
 
 
 def _fit_and_save(spark: SparkSession, data_dir: str):
@@ -514,7 +509,7 @@ def prepare_fit_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     fitted, _, _ = _fit_and_save(spark, data_dir)
     check = fitted.unscaled.agg(
         F.count(F.lit(1)).alias("n"), F.count_distinct("customer_key").alias("k"),
-        F.sum(sum((F.col(c).isNull().cast("int") for c in fitted.state.feature_columns),
+        F.sum(sum((F.col(c).isNull().cast("int") for c in fitted.unscaled.columns),
                   F.lit(0))).alias("nulls")).collect()[0]
     if check["n"] != check["k"] or (check["nulls"] or 0) != 0:
         raise AssertionError(f"training matrix failed validation: {check.asDict()}")
@@ -724,7 +719,7 @@ def persist_model(spark: SparkSession, data_dir: str) -> DataFrame:
     scores, data = _train(_history_table(spark, data_dir), out, "etf", AS_OF)
     state = PreprocessingState.load(spark, os.path.join(out, "state"))
     model = load_model(os.path.join(out, "model"))
-    again = churn_probability(model, state.scale(data.fitted.unscaled))
+    again = churn_probability(model, state.vectors(state.scale(data.fitted.unscaled)))
     diff = scores.join(again.withColumnRenamed("p_churn", "_p2"), "customer_key").agg(
         F.count(F.lit(1)).alias("n"), F.max(F.abs(F.col("p_churn") - F.col("_p2"))).alias("d")
     ).collect()[0]

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsewise.sources.activity import TYPED_ACTIVITY_CTES_SQL
@@ -20,9 +20,6 @@ CATEGORY_COLUMNS = ["gender", "channel", "segment"]
 MISSING = "missing"
 DEFAULT_ROBUST_THRESHOLD = 100
 DEFAULT_MIN_OTHER = 50
-# Largest vocabulary the indicator encoder accepts per column; vocabularies are
-# held on the driver, and a larger one means the rare-value threshold is wrong.
-MAX_VOCABULARY = 10_000
 
 
 def customer_categories(rows: DataFrame, columns: Sequence[str] = CATEGORY_COLUMNS) -> DataFrame:
@@ -97,45 +94,45 @@ def apply_category_map(cats: DataFrame, cmap: DataFrame,
                                                   if x not in columns and x != "customer_key"])
 
 
-def vocabulary(mapped: DataFrame, columns: Sequence[str] = CATEGORY_COLUMNS,
-               max_size: int = MAX_VOCABULARY) -> list[tuple[str, str]]:
-    """Sorted (column, value) pairs of the mapped categories, fetched to the driver.
+def vocabulary(mapped: DataFrame, columns: Sequence[str] = CATEGORY_COLUMNS) -> DataFrame:
+    """(column_name, value, place) of every mapped value; places count from 0 in order of the value.
 
-    The vocabulary is model state of bounded size: after rare-value merging
-    every entry is held by more than the threshold of customers, plus at most
-    the 'other' bucket. An oversized vocabulary raises instead of truncating.
+    After rare values are merged, every entry but the 'other' bucket is held by
+    more customers than the threshold, so the table is small next to the
+    customers. It stays a table: its size has no limit.
     """
-    rows = (long_categories(mapped, columns).select("column_name", "value").distinct()
-            .limit(max_size * len(columns) + 1).collect())
-    if len(rows) > max_size * len(columns):
-        raise ValueError("category vocabulary exceeds the allowed size; raise robust_thres")
-    order = {c: i for i, c in enumerate(columns)}
-    return sorted(((r["column_name"], r["value"]) for r in rows),
-                  key=lambda cv: (order[cv[0]], cv[1]))
+    return with_places(long_categories(mapped, columns).select("column_name", "value").distinct())
 
 
-def indicator_name(column: str, value: str) -> str:
-    """Name of the indicator feature for one vocabulary entry."""
-    return f"{column}={value}"
-
+def with_places(values: DataFrame) -> DataFrame:
+    """Add the ``place`` of each distinct (column_name, value) among the values of its column."""
+    order = Window.partitionBy("column_name").orderBy("value")
+    return values.select("column_name", "value", (F.row_number().over(order) - 1).alias("place"))
 
-def indicator_columns(vocab: Sequence[tuple[str, str]]) -> list:
-    """0/1 double expressions, one per vocabulary entry, in vocabulary order.
 
-    A value outside the vocabulary (unseen at fit time) gives 0 in every
-    indicator of its column.
-    """
-    return [(F.col(c) == F.lit(v)).cast("double") for c, v in vocab]
+def indicator_name(column: Column | str, value: Column | str) -> Column:
+    """Name of the indicator feature for one vocabulary entry."""
+    return F.concat(column, F.lit("="), value)
 
 
-def one_hot_long(mapped: DataFrame, vocab: Sequence[tuple[str, str]]) -> DataFrame:
-    """(customer_key, feature, value) indicator rows, one per vocabulary entry.
+def one_hot_long(mapped: DataFrame, vocab: DataFrame, columns: Sequence[str] = CATEGORY_COLUMNS,
+                 scaled: bool = False) -> DataFrame:
+    """(customer_key, feature, value) rows, one per customer and vocabulary entry.
 
-    Built per customer row from the vocabulary literal, with no join.
+    The value is 1 where the customer's mapped category is the entry and 0
+    elsewhere; an unseen category gives 0 in all entries of its column. ``scaled``
+    applies the range of the training customers, which matters where a column has
+    a single entry: minimum and maximum are both 1 then. The entries enter as one
+    value, so the plan is the same for ten of them as for ten thousand.
     """
-    items = [F.struct(F.lit(indicator_name(c, v)).alias("feature"), e.alias("value"))
-             for (c, v), e in zip(vocab, indicator_columns(vocab))]
-    return mapped.select("customer_key", F.inline(F.array(*items)))
+    alone = F.count(F.lit(1)).over(Window.partitionBy("column_name")) == 1
+    entries = vocab.select("column_name", "value", alone.alias("alone")).agg(
+        F.collect_list(F.struct("column_name", F.col("value").alias("entry"), "alone"))).scalar()
+    rows = mapped.select("customer_key", *columns, F.inline(entries))
+    own = F.coalesce(*[F.when(F.col("column_name") == c, F.col(c)) for c in columns])
+    value = (own == F.col("entry")).cast("double")
+    return rows.select("customer_key", indicator_name("column_name", "entry").alias("feature"),
+                       (F.when(F.col("alone"), value - 1).otherwise(value) if scaled else value).alias("value"))
 
 
 def churn_rate_by_category(cats: DataFrame, labels: DataFrame,

@@ -16,16 +16,22 @@ from pyspark.ml.classification import (
     LogisticRegression,
     RandomForestClassifier,
 )
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import VectorAssembler, VectorSlicer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lapsewise.functions import unit_hash
+
 # MLlib's maximum tree depth, standing in for "no depth limit".
 MAX_TREE_DEPTH = 30
 # Memory for split statistics per pass; more lets a pass grow more tree nodes,
 # so deep forests need fewer passes over the data.
 TREE_MEMORY_MB = 1024
+# Labelled customers that trees learn from at most. Unlimited trees have a leaf for
+# every few of them, and hundreds of trees must fit in the driver's memory.
+MAX_TREE_ROWS = 100_000
+TREE_PARTITIONS = 8
 
 # Tuned presets: logistic regression, gradient boosting, the default entropy
 # forest of the training run ('etf'), an entropy forest with smaller leaves
@@ -81,23 +87,43 @@ def make_estimator(preset: str | dict, features: str = "features", label: str =
     raise ValueError(f"unknown model family {family!r}")
 
 
-def fit_classifier(train: DataFrame, feature_cols: Sequence[str], preset: str | dict,
-                   label: str = "is_churner") -> PipelineModel:
-    """Fit assembler + classifier on a wide table with a boolean label column.
+def choose_for_trees(train: DataFrame, max_rows: int = MAX_TREE_ROWS) -> DataFrame:
+    """About ``max_rows`` rows of ``train`` at most, chosen by a hash of the customer.
 
-    Logistic presets marked ``balanced`` get per-row weights so both classes
-    weigh the same in total.
+    Dealt out and ordered by customer: trees draw their samples by place, so that
+    equal rows and seed give equal trees, whatever the layout of ``train``.
+    """
+    n = train.count()
+    if n > max_rows:
+        train = train.where(unit_hash(17, F.col("customer_key")) < max_rows / n)
+    return train.repartition(TREE_PARTITIONS, "customer_key").sortWithinPartitions("customer_key")
+
+
+def fit_classifier(train: DataFrame, features: Sequence[str] | Sequence[int], preset: str | dict,
+                   label: str = "is_churner", vector: str = "feature_vector",
+                   max_tree_rows: int = MAX_TREE_ROWS) -> PipelineModel:
+    """Fit a classifier on a table with a boolean label column.
+
+    ``features`` are columns, of numbers or vectors, or places in the column
+    ``vector``. Logistic presets marked ``balanced`` get per-row weights so both
+    classes weigh the same in total, and learn from all rows. Trees grow with
+    their input and end up on the driver; they learn from ``max_tree_rows``
+    labelled rows at most (see ``choose_for_trees``).
     """
     cfg = PRESETS[preset] if isinstance(preset, str) else preset
+    if cfg["family"] != "logistic":
+        train = choose_for_trees(train, max_tree_rows)
     data = train.withColumn("label", F.col(label).cast("double"))
     weight = None
     if cfg.get("balanced"):
         w0, w1 = class_weights(data)
         data = data.withColumn("weight", F.when(F.col("label") == 1.0, F.lit(w1)).otherwise(F.lit(w0)))
         weight = "weight"
-    assembler = VectorAssembler(inputCols=list(feature_cols), outputCol="features",
-                                handleInvalid="error")
-    return Pipeline(stages=[assembler, make_estimator(preset, weight=weight)]).fit(data)
+    if all(isinstance(f, int) for f in features):
+        chosen = VectorSlicer(inputCol=vector, outputCol="features", indices=list(features))
+    else:
+        chosen = VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="error")
+    return Pipeline(stages=[chosen, make_estimator(preset, weight=weight)]).fit(data)
 
 
 def churn_probability(model: PipelineModel, wide: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

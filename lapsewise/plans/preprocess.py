@@ -7,9 +7,10 @@ Fitting learns four pieces of state on the customers of a training history:
 * the median of every numeric feature (used to fill gaps),
 * the minimum and maximum of every feature (used to scale).
 
-The state is small and is kept as one table of ``(kind, feature, category,
-replacement, number)`` rows, which is what gets saved and reloaded. Scoring
-applies it with column expressions only; the category map is joined.
+The state is kept as one table of ``(kind, feature, category, replacement,
+number)`` rows, which is what gets saved and reloaded. Medians and ranges are
+applied as column expressions; the category map and the vocabulary stay tables
+and are joined, so that neither has a limit.
 """
 
 from __future__ import annotations
@@ -17,7 +18,8 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,12 +32,13 @@ from lapsewise.operators.categories import (
     category_mode,
     customer_categories,
     fit_category_map,
-    indicator_columns,
     indicator_name,
+    one_hot_long,
     vocabulary,
+    with_places,
 )
 from lapsewise.operators.features import NUMERIC_FEATURES, raw_numeric_features
-from lapsewise.operators.transforms import fit_medians, fit_ranges, impute, scaled
+from lapsewise.operators.transforms import fit_medians, fit_ranges, impute, long_form, min_max_scale
 from lapsewise.session import fresh_dir, latest_dir, materialize, table_exists
 
 STATE_SCHEMA = T.StructType([
@@ -52,9 +55,8 @@ class MissingStateError(RuntimeError):
     """Raised when saved preprocessing state or a saved model is incomplete."""
 
 
-def feature_column(i: int) -> str:
-    """Internal column name of the i-th feature in wide feature tables."""
-    return f"f{i:03d}"
+# Sparse vector of all scaled features, in the order of ``PreprocessingState.feature_names``.
+FEATURE_VECTOR = "feature_vector"
 
 
 @dataclass
@@ -62,81 +64,109 @@ class PreprocessingState:
     """Fitted preprocessing state; see the module docstring."""
 
     category_map: DataFrame | None = None
-    vocabulary: list[tuple[str, str]] = field(default_factory=list)
+    vocabulary: DataFrame | None = None
     medians: dict[str, float | None] = field(default_factory=dict)
     ranges: dict[str, tuple[float | None, float | None]] = field(default_factory=dict)
 
     @property
     def feature_names(self) -> list[str]:
         """Indicator names in vocabulary order, then the fourteen numerics."""
-        return [indicator_name(c, v) for c, v in self.vocabulary] + list(NUMERIC_FEATURES)
-
-    @property
-    def feature_columns(self) -> list[str]:
-        return [feature_column(i) for i in range(len(self.feature_names))]
+        rows = self.vocabulary.collect()
+        order = {c: i for i, c in enumerate(CATEGORY_COLUMNS)}
+        rows.sort(key=lambda r: (order[r["column_name"]], r["place"]))
+        return [f"{r['column_name']}={r['value']}" for r in rows] + list(NUMERIC_FEATURES)
 
     # -- applying ---------------------------------------------------------
 
     def unscaled(self, rows: DataFrame, as_of: str | dt.date) -> DataFrame:
-        """Wide table: customer_key, then one double column per feature, gaps filled."""
+        """Wide table: customer_key, mapped categories and numeric features, gaps filled."""
         cats = apply_category_map(customer_categories(rows), self.category_map)
-        nums = impute(raw_numeric_features(rows, as_of), self.medians)
-        wide = cats.join(nums, "customer_key")
-        exprs = indicator_columns(self.vocabulary) + [F.col(f).cast("double")
-                                                      for f in NUMERIC_FEATURES]
-        return wide.select("customer_key", *[e.alias(c) for e, c in zip(exprs, self.feature_columns)])
+        return cats.join(impute(raw_numeric_features(rows, as_of), self.medians), "customer_key")
 
     def scale(self, wide: DataFrame) -> DataFrame:
-        """Scale every feature column with the fitted minimum and maximum (unclipped)."""
-        return wide.withColumns({
-            c: scaled(F.col(c), *self.ranges[n])
-            for c, n in zip(self.feature_columns, self.feature_names)})
+        """Scale every numeric feature with the fitted minimum and maximum (unclipped)."""
+        return min_max_scale(wide, {f: self.ranges[f] for f in NUMERIC_FEATURES})
 
     def transform(self, rows: DataFrame, as_of: str | dt.date = "2024-07-01") -> DataFrame:
         """Scaled wide feature table of the customers in ``rows`` (no cutoff)."""
         self.require_complete()
         return self.scale(self.unscaled(rows, as_of))
 
-    def long(self, wide: DataFrame) -> DataFrame:
-        """(customer_key, feature, value) rows from a wide feature table."""
-        items = [F.struct(F.lit(n).alias("feature"), F.col(c).alias("value"))
-                 for c, n in zip(self.feature_columns, self.feature_names)]
-        return wide.select("customer_key", F.inline(F.array(*items)))
+    def long(self, scaled: DataFrame) -> DataFrame:
+        """(customer_key, feature, value) rows of all features from a scaled wide table."""
+        return one_hot_long(scaled, self.vocabulary, scaled=True).unionByName(
+            long_form(scaled, NUMERIC_FEATURES))
+
+    def vectors(self, scaled: DataFrame, *keep: str) -> DataFrame:
+        """(customer_key, keep, feature_vector) from a scaled wide table, for model fitting.
+
+        A customer's indicators take three entries of a sparse vector, however
+        large the vocabulary. A column with a single entry is constant after
+        scaling and gives zeros.
+        """
+        sizes = {r["column_name"]: r["n"] for r in
+                 self.vocabulary.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()}
+        for c in CATEGORY_COLUMNS:
+            known = self.vocabulary.where(F.col("column_name") == c).select(
+                F.col("value").alias(c), F.col("place").alias(f"_{c}"))
+            if sizes[c] == 1:
+                known = known.limit(0)
+            # A place beyond the last stands for an unseen value.
+            scaled = scaled.join(known, c, "left").withColumn(
+                f"_{c}", F.coalesce(f"_{c}", F.lit(sizes[c])).cast("double"))
+        places, encoded = ([f"{sign}{c}" for c in CATEGORY_COLUMNS] for sign in ("_", "__"))
+        encoder = OneHotEncoder(inputCols=places, outputCols=encoded, handleInvalid="keep").fit(
+            scaled.sparkSession.createDataFrame([[float(sizes[c] - 1) for c in CATEGORY_COLUMNS]], places))
+        assembler = VectorAssembler(inputCols=[*encoded, *NUMERIC_FEATURES], outputCol=FEATURE_VECTOR)
+        return assembler.transform(encoder.transform(scaled)).select("customer_key", *keep, FEATURE_VECTOR)
 
     # -- persistence ------------------------------------------------------
 
     def require_complete(self) -> None:
-        if not self.vocabulary or not self.medians or not self.ranges:
-            raise MissingStateError("preprocessing state is incomplete")
-        missing = [n for n in self.feature_names if n not in self.ranges]
-        if missing or any(f not in self.medians for f in NUMERIC_FEATURES):
+        if self.vocabulary is None or self.vocabulary.isEmpty():
+            raise MissingStateError("preprocessing state has no vocabulary")
+        if any(f not in self.medians or f not in self.ranges for f in NUMERIC_FEATURES):
             raise MissingStateError("preprocessing state lacks ranges or medians")
 
     def to_rows(self, spark: SparkSession) -> DataFrame:
         """The state as ``(kind, feature, category, replacement, number)`` rows."""
-        small = [("vocabulary", indicator_name(c, v), v, None, None) for c, v in self.vocabulary]
-        small += [("median", f, None, None, None if m is None else float(m))
-                  for f, m in self.medians.items()]
+        small = [("median", f, None, None, None if m is None else float(m))
+                 for f, m in self.medians.items()]
         for n, (lo, hi) in self.ranges.items():
             small += [("min", n, None, None, None if lo is None else float(lo)),
                       ("max", n, None, None, None if hi is None else float(hi))]
-        fixed = spark.createDataFrame(small, STATE_SCHEMA)
-        if self.category_map is None:
-            return fixed
-        cmap = self.category_map.select(
-            F.lit("map").alias("kind"), F.col("column_name").alias("feature"),
-            F.col("value").alias("category"), "replacement",
-            F.lit(None).cast("double").alias("number"))
-        return cmap.unionByName(fixed)
+        rows = spark.createDataFrame(small, STATE_SCHEMA)
+        if self.vocabulary is not None:
+            entries = F.count(F.lit(1)).over(Window.partitionBy("column_name"))
+            named = self.vocabulary.select(
+                indicator_name("column_name", "value").alias("feature"), "value",
+                # Some customer holds every entry, and all do only where there is no other.
+                F.when(entries == 1, 1.0).otherwise(0.0).alias("low"))
+            for kind, category, number in (("vocabulary", F.col("value"), F.lit(None)),
+                                           ("min", F.lit(None), F.col("low")), ("max", F.lit(None), F.lit(1.0))):
+                rows = rows.unionByName(named.select(
+                    F.lit(kind).alias("kind"), "feature", category.cast("string").alias("category"),
+                    F.lit(None).cast("string").alias("replacement"), number.cast("double").alias("number")))
+        if self.category_map is not None:
+            rows = rows.unionByName(self.category_map.select(
+                F.lit("map").alias("kind"), F.col("column_name").alias("feature"),
+                F.col("value").alias("category"), "replacement",
+                F.lit(None).cast("double").alias("number")))
+        return rows
 
     def save(self, path: str) -> None:
         """Write the state table (Parquet) under ``path``; fails if it exists."""
         self.require_complete()
         self.to_rows(self.category_map.sparkSession).write.parquet(path)
 
-    def save_part(self, spark: SparkSession, name: str) -> None:
-        """Write the fitted pieces at hand below the checkpoint folder, as state ``name``."""
-        self.to_rows(spark).write.parquet(fresh_dir(spark, f"state_{name}"))
+    def save_part(self, spark: SparkSession, name: str) -> str:
+        """Write the fitted pieces at hand below the checkpoint folder, as state ``name``.
+
+        Returns the folder, from which ``load_saved`` reads just these pieces.
+        """
+        path = fresh_dir(spark, f"state_{name}")
+        self.to_rows(spark).write.parquet(path)
+        return path
 
     @classmethod
     def load_part(cls, spark: SparkSession, name: str) -> PreprocessingState:
@@ -144,35 +174,31 @@ class PreprocessingState:
         path = latest_dir(spark, f"state_{name}")
         if path is None:
             raise MissingStateError(f"no state saved as {name}")
-        return cls._from_rows(spark.read.schema(STATE_SCHEMA).parquet(path))
+        return cls.load_saved(spark, path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> PreprocessingState:
         """Reload saved state; raises ``MissingStateError`` when it is absent or partial."""
         if not table_exists(spark, path):
             raise MissingStateError(f"no preprocessing state at {path}")
-        state = cls._from_rows(spark.read.schema(STATE_SCHEMA).parquet(path))
+        state = cls.load_saved(spark, path)
         state.require_complete()
         return state
 
     @classmethod
-    def _from_rows(cls, rows: DataFrame) -> PreprocessingState:
-        small = rows.where(F.col("kind") != "map").collect()
-        vocab, medians, lo, hi = [], {}, {}, {}
-        for r in small:
-            if r["kind"] == "vocabulary":
-                vocab.append((r["feature"].split("=", 1)[0], r["category"]))
-            elif r["kind"] == "median":
-                medians[r["feature"]] = r["number"]
-            elif r["kind"] == "min":
-                lo[r["feature"]] = r["number"]
-            elif r["kind"] == "max":
-                hi[r["feature"]] = r["number"]
-        order = {c: i for i, c in enumerate(CATEGORY_COLUMNS)}
-        vocab.sort(key=lambda cv: (order.get(cv[0], len(order)), cv[1]))
+    def load_saved(cls, spark: SparkSession, path: str) -> PreprocessingState:
+        """The pieces in the folder ``path``, complete or not."""
+        rows = spark.read.schema(STATE_SCHEMA).parquet(path)
+        medians, lo, hi = {}, {}, {}
+        numbers = rows.where(F.col("kind").isin("median", "min", "max")
+                             & F.col("feature").isin(NUMERIC_FEATURES))
+        for r in numbers.collect():
+            {"median": medians, "min": lo, "max": hi}[r["kind"]][r["feature"]] = r["number"]
+        vocab = with_places(rows.where(F.col("kind") == "vocabulary").select(
+            F.substring_index("feature", "=", 1).alias("column_name"), F.col("category").alias("value")))
         cmap = rows.where(F.col("kind") == "map").select(
             F.col("feature").alias("column_name"), F.col("category").alias("value"), "replacement")
-        return cls(cmap, vocab, medians, {n: (lo.get(n), hi.get(n)) for n in lo})
+        return cls(cmap, vocab, medians, {n: (lo[n], hi.get(n)) for n in lo})
 
 
 def state_exists(spark: SparkSession, path: str) -> bool:
@@ -207,19 +233,15 @@ def fit_preprocessing(history: DataFrame, as_of: str | dt.date = "2024-07-01",
     instead of re-reading the activity log.
     """
     cats = materialize(customer_categories(history), "customer_categories")
+    if cats.isEmpty():
+        raise ValueError("there is no history to learn from: no activity before the cutoff")
     freqs = category_frequencies(cats, robust_thres)
     cmap = materialize(fit_category_map(freqs, category_mode(freqs), robust_thres, min_other),
                        "category_map")
     mapped = apply_category_map(cats, cmap)
-    vocab = vocabulary(mapped)
+    vocab = materialize(vocabulary(mapped), "vocabulary")
     raw = materialize(raw_numeric_features(history, as_of), "raw_numeric_features")
     medians = fit_medians(raw, NUMERIC_FEATURES)
-    state = PreprocessingState(cmap, vocab, medians)
-    wide = mapped.join(impute(raw, medians), "customer_key")
-    exprs = indicator_columns(vocab) + [F.col(f).cast("double") for f in NUMERIC_FEATURES]
-    unscaled = materialize(
-        wide.select("customer_key", *[e.alias(c) for e, c in zip(exprs, state.feature_columns)]),
-        "unscaled_features")
-    bounds = fit_ranges(unscaled, state.feature_columns)
-    state.ranges = {n: bounds[c] for c, n in zip(state.feature_columns, state.feature_names)}
+    unscaled = materialize(mapped.join(impute(raw, medians), "customer_key"), "unscaled_features")
+    state = PreprocessingState(cmap, vocab, medians, fit_ranges(unscaled, NUMERIC_FEATURES))
     return FittedPreprocessing(state, unscaled, state.scale(unscaled), raw, cats)

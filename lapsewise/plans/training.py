@@ -32,6 +32,7 @@ from lapsewise.operators.models import (
 )
 from lapsewise.operators.folds import stratified_folds
 from lapsewise.plans.preprocess import (
+    FEATURE_VECTOR,
     FittedPreprocessing,
     MissingStateError,
     PreprocessingState,
@@ -51,14 +52,10 @@ def split_customers(customers: DataFrame, seed: int = 42, test_share: float = 0.
 
 @dataclass
 class TrainingData:
-    """A wide, labelled, persisted training table and its feature layout."""
+    """A labelled, persisted table of feature vectors and how it was made."""
 
     fitted: FittedPreprocessing
-    table: DataFrame  # customer_key, f000.., is_churner
-
-    @property
-    def feature_cols(self) -> list[str]:
-        return self.fitted.state.feature_columns
+    table: DataFrame  # customer_key, is_churner, feature_vector
 
     @property
     def feature_names(self) -> list[str]:
@@ -68,36 +65,25 @@ class TrainingData:
         self.table.unpersist()
 
 
-# Customers per partition of a cached training table. MLlib runs one Spark job
-# per optimiser iteration or tree level, so tiny partitions only add overhead,
-# while large tables still get one partition per this many rows.
-ROWS_PER_TRAINING_PARTITION = 200_000
-
-
 def training_data(history: DataFrame, as_of: str | dt.date = "2024-07-01",
                   churn_days: int = 90) -> TrainingData:
     """Fit preprocessing on history, attach the trailing label, persist the result.
 
     The table has one row per history customer, so it is small next to the
     activity log; it is kept in memory and on disk because every model fit
-    scans it many times, in partitions sized by its row count. Rows are ordered
-    within partitions, since tree models draw their samples by place: the same
-    input and seed then give the same model.
+    scans it many times.
     """
     fitted = fit_preprocessing(history, as_of)
     labels = trailing_churn_label(history, churn_days).select("customer_key", "is_churner")
-    n = fitted.unscaled.count()
-    parts = max(1, math.ceil(n / ROWS_PER_TRAINING_PARTITION))
-    table = (fitted.scaled.join(labels, "customer_key").repartition(parts, "customer_key")
-             .sortWithinPartitions("customer_key").persist(StorageLevel.MEMORY_AND_DISK))
-    return TrainingData(fitted, table)
+    table = fitted.state.vectors(fitted.scaled.join(labels, "customer_key"), "is_churner")
+    return TrainingData(fitted, table.persist(StorageLevel.MEMORY_AND_DISK))
 
 
 def fit_and_score(data: TrainingData, preset: str | dict, seed: int = 42,
                   test_share: float = 0.2) -> tuple[PipelineModel, DataFrame]:
     """Fit ``preset`` on the training split; score the held-out customers."""
     split = data.table.withColumn("is_test", in_test(seed, test_share))
-    model = fit_classifier(split.where(~F.col("is_test")), data.feature_cols, preset)
+    model = fit_classifier(split.where(~F.col("is_test")), [FEATURE_VECTOR], preset)
     scores = churn_probability(model, split.where(F.col("is_test")), keep=["is_churner"])
     return model, scores
 
@@ -135,7 +121,7 @@ def train_churn_model(history: DataFrame, out_dir: str, preset: str = "etf",
         raise ValueError(f"unknown preset {preset!r}; expected one of {TRAINING_PRESETS}")
     data = training_data(history, as_of)
     data.fitted.state.save(os.path.join(out_dir, "state"))
-    model = fit_classifier(data.table, data.feature_cols, preset)
+    model = fit_classifier(data.table, [FEATURE_VECTOR], preset)
     save_model(model, os.path.join(out_dir, "model"))
     return churn_probability(model, data.table, keep=["is_churner"]), data
 
@@ -148,7 +134,7 @@ def score_rows(spark: SparkSession, rows: DataFrame, model_dir: str,
     """
     state = PreprocessingState.load(spark, os.path.join(model_dir, "state"))
     model = load_model(os.path.join(model_dir, "model"))
-    return churn_probability(model, state.transform(rows, as_of))
+    return churn_probability(model, state.vectors(state.transform(rows, as_of)))
 
 
 # -- model selection ------------------------------------------------------------
@@ -164,25 +150,23 @@ def mean_log_loss(scores: DataFrame) -> float:
 DEFAULT_PARALLELISM = 4
 
 
-def _fold_loss(folded: DataFrame, cols: Sequence[str], preset: str | dict, k: int) -> float:
-    model = fit_classifier(folded.where(F.col("_fold") != k), cols, preset)
+def _fold_loss(folded: DataFrame, preset: str | dict, k: int) -> float:
+    model = fit_classifier(folded.where(F.col("_fold") != k), [FEATURE_VECTOR], preset)
     return mean_log_loss(churn_probability(model, folded.where(F.col("_fold") == k),
                                            keep=["is_churner"]))
 
 
 def cross_validate(data: TrainingData, presets: Sequence[str], n_folds: int = 5,
-                   feature_cols: Sequence[str] | None = None,
                    parallelism: int = DEFAULT_PARALLELISM) -> list[tuple]:
     """Mean negative log loss over ``n_folds`` stratified folds per preset.
 
     Fold fits run ``parallelism`` at a time.
     """
-    cols = list(feature_cols or data.feature_cols)
     folds = stratified_folds(data.table, n_folds).select("customer_key", F.col("fold").alias("_fold"))
     folded = data.table.join(folds, "customer_key").persist()
     tasks = [(preset, k) for preset in presets for k in range(n_folds)]
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        losses = list(pool.map(lambda t: _fold_loss(folded, cols, t[0], t[1]), tasks))
+        losses = list(pool.map(lambda t: _fold_loss(folded, t[0], t[1]), tasks))
     folded.unpersist()
     out = []
     for i, preset in enumerate(presets):
@@ -191,14 +175,14 @@ def cross_validate(data: TrainingData, presets: Sequence[str], n_folds: int = 5,
     return out
 
 
-def _eliminate(train: DataFrame, cols: Sequence[str], preset: str, step: int, min_features: int,
+def _eliminate(train: DataFrame, places: Sequence[int], preset: str, step: int, min_features: int,
                held_out: DataFrame | None = None) -> list[tuple]:
     """(features, log loss on ``held_out``) per subset size, dropping the weakest each time.
 
     Weakness is the absolute logistic coefficient, or the impurity importance
     for tree presets, of the model fitted on ``train`` with the current subset.
     """
-    current, curve = list(cols), []
+    current, curve = list(places), []
     while current:
         model = fit_classifier(train, current, preset)
         loss = None if held_out is None else mean_log_loss(
@@ -223,14 +207,14 @@ def recursive_feature_elimination(data: TrainingData, preset: str = "lr", n_fold
     ``(n_features, mean_neg_log_loss, features)`` per subset size, largest
     first.
     """
-    names = dict(zip(data.feature_cols, data.feature_names))
+    names = data.feature_names
     folds = stratified_folds(data.table, n_folds).select("customer_key", F.col("fold").alias("_fold"))
     folded = data.table.join(folds, "customer_key").persist()
     parts = [(folded.where(F.col("_fold") != k), folded.where(F.col("_fold") == k))
              for k in range(n_folds)] + [(data.table, None)]
     with ThreadPoolExecutor(max_workers=DEFAULT_PARALLELISM) as pool:
         *scored, whole = pool.map(
-            lambda p: _eliminate(p[0], data.feature_cols, preset, step, min_features, p[1]), parts)
+            lambda p: _eliminate(p[0], range(len(names)), preset, step, min_features, p[1]), parts)
     folded.unpersist()
     return [(len(kept), -sum(fold[i][1] for fold in scored) / n_folds, [names[c] for c in kept])
             for i, (kept, _) in enumerate(whole)]
@@ -304,7 +288,7 @@ def search_models(data: TrainingData, n_trials: int = 12, trial_timeout_s: float
         sc.setJobGroup(group, f"model search trial {i}", interruptOnCancel=True)
         threading.Thread(target=stop_when_late, daemon=True).start()
         try:
-            model = fit_classifier(train, data.feature_cols, cfg)
+            model = fit_classifier(train, [FEATURE_VECTOR], cfg)
             loss = mean_log_loss(churn_probability(model, valid, keep=["is_churner"]))
         except Exception as exc:  # a cancelled trial surfaces as a job failure
             status = "timeout" if time.time() - started >= trial_timeout_s else f"error: {exc}"[:200]

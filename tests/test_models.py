@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lapsewise.functions import unit_hash
 from lapsewise.operators.models import (
+    choose_for_trees,
     churn_probability,
     coefficient_table,
     fit_classifier,
@@ -58,6 +59,18 @@ def test_forest_depth_limit(planted):
     assert max(t.depth for t in model.stages[-1].trees) <= 4
 
 
+def test_trees_learn_from_a_bounded_choice_whatever_the_layout(planted):
+    few = choose_for_trees(planted, max_rows=500)
+    kept = {r["customer_key"] for r in few.collect()}
+    assert 400 < len(kept) < 600
+    assert kept == {r["customer_key"] for r in choose_for_trees(planted.repartition(7), max_rows=500).collect()}
+    assert choose_for_trees(planted, max_rows=2000).count() == 2000
+    trees = {"family": "forest", "numTrees": 3, "maxDepth": 30, "seed": 1}
+    sizes = [sum(t.numNodes for t in fit_classifier(df, FEATURES[1:], trees, max_tree_rows=300).stages[-1].trees)
+             for df in (planted.where("customer_key <= 600"), planted)]
+    assert sizes[1] < 1.5 * sizes[0]
+
+
 def test_state_round_trip_and_missing_state(spark):
     raw = read_activity(spark, os.path.join(DATA_ROOT, "sf0.001", "bet_activity.parquet"))
     hist = history(raw, "2024-04-01")
@@ -71,8 +84,9 @@ def test_state_round_trip_and_missing_state(spark):
     b = again.transform(typed, "2024-07-01")
     a, b = materialize(a, "state_a"), materialize(b, "state_b")
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
-    scaled = fitted.scaled.collect()
-    assert all(0.0 <= v <= 1.0 for r in scaled for v in list(r)[1:])
+    low, high, n = fitted.state.long(fitted.scaled).agg(F.min("value"), F.max("value"), F.count("value")).first()
+    assert (low, high) == (0.0, 1.0)
+    assert n == fitted.scaled.count() * len(again.feature_names)
     with pytest.raises(MissingStateError):
         PreprocessingState.load(spark, path + "-absent")
     assert state_exists(spark, path) and not state_exists(spark, path + "-absent")

@@ -54,7 +54,7 @@ def test_same_seed_gives_the_same_trees(trained):
 
 def test_elimination_drops_features_one_step_at_a_time(trained):
     data = trained[2]
-    n = len(data.feature_cols)
+    n = len(data.feature_names)
     curve = training.recursive_feature_elimination(data, "lr", step=8, min_features=n - 8)
     assert [c[0] for c in curve] == [n, n - 8]
     assert set(curve[1][2]) < set(curve[0][2]) and all(c[1] < 0 for c in curve)
@@ -66,7 +66,7 @@ def test_fitted_parts_can_be_loaded(spark, sf0001):
     expected = jobs.feature_medians(spark, sf0001).first().asDict()
     assert medians == pytest.approx(expected)
     jobs.one_hot_encode(spark, sf0001)
-    assert PreprocessingState.load_part(spark, "one_hot_encode").vocabulary
+    assert PreprocessingState.load_part(spark, "one_hot_encode").vocabulary.count() >= 3
     with pytest.raises(MissingStateError):
         PreprocessingState.load_part(spark, "never_saved")
 
