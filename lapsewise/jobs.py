@@ -24,6 +24,8 @@ from lapsewise.operators.folds import stratified_folds as _stratified_folds
 from lapsewise.operators.history import customer_keys as _customer_keys
 from lapsewise.operators.history import kept_rows_report
 from lapsewise.operators.history import sample_rows as _sample_rows
+from lapsewise.operators.outcomes import score_outcomes as _outcomes
+from lapsewise.operators.spells import activity_spells as _spells
 from lapsewise.operators.transforms import (
     fit_bin_edges,
     fit_medians,
@@ -44,6 +46,9 @@ AS_OF = "2024-07-01"
 CHURN_DAYS = 90
 SCORED_RUN = "2024-04-01"
 SCORED_MODEL = "gb"
+# Last day for which activity has been delivered.
+OBSERVED_UNTIL = "2024-09-30"
+BACKTEST_CUTOFFS = ("2023-07-01", "2023-10-01", "2024-01-01", "2024-04-01")
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -184,6 +189,16 @@ def label_mode_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return lab.label_agreement(trailing, forward)
 
 
+def churn_by_tenure_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn rate by year of tenure and customer segment."""
+    return lab.churn_by_tenure_band(_history_rows(spark, data_dir), AS_OF, CHURN_DAYS)
+
+
+def activity_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How customers' activity falls into spells, and how long those who came back were away."""
+    return _spells(_typed_dated(spark, data_dir), CHURN_DAYS)
+
+
 # -- per-customer features ----------------------------------------------------
 
 def _aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -461,6 +476,15 @@ def activity_by_correctness(spark: SparkSession, data_dir: str) -> DataFrame:
     return _by(_scored_frame(spark, data_dir))
 
 
+def score_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The score log with the outcomes that activity up to September 2024 reveals, written anew."""
+    uploaded = _upload_parsed(spark, data_dir).where(F.col("reason").isNull())
+    # Repeated deliveries change no outcome, so no record needs to be looked for twice.
+    days = act.type_rows(_raw(spark, data_dir)).select("customer_key", "transaction_date").unionByName(
+        uploaded.select("customer_key", "transaction_date"))
+    return materialize(_outcomes(_scores(spark, data_dir), days, OBSERVED_UNTIL, CHURN_DAYS), "score_log")
+
+
 # -- preprocessing state and models -------------------------------------------
 
 def _upload_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -732,6 +756,26 @@ def persist_model(spark: SparkSession, data_dir: str) -> DataFrame:
         rows, "item string, path string, exists boolean, n_rescored bigint, max_abs_diff double")
 
 
+def scoring_input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Uploaded customers against those of the training history, feature by feature."""
+    from lapsewise.plans.drift import scoring_input_drift as _drift
+    return _drift(_history_table(spark, data_dir), _upload_rows(spark, data_dir), AS_OF)
+
+
+def backtest_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores that the logistic preset would have given at four past quarters, with what followed.
+
+    Accuracy and log loss per quarter are written beside the scores.
+    """
+    from lapsewise.plans.backtest import backtest
+    out = fresh_dir(spark, "backtest")
+    act.write_typed_activity(_typed_dated(spark, data_dir), os.path.join(out, "activity"))
+    scored, report = backtest(act.read_typed_activity(spark, os.path.join(out, "activity")), BACKTEST_CUTOFFS,
+                              churn_days=CHURN_DAYS)
+    report.write.parquet(os.path.join(out, "report"))
+    return scored
+
+
 # -- further score monitoring ---------------------------------------------------
 
 def calibration_curve(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -84,6 +84,26 @@ def churn_summary(history: DataFrame, as_of: str | dt.date = "2024-07-01",
                       (F.col("days_inactive") > churn_days).alias("is_churner"))
 
 
+def churn_by_tenure_band(history: DataFrame, as_of: str | dt.date = "2024-07-01",
+                         churn_days: int = DEFAULT_CHURN_DAYS, band_days: int = 365) -> DataFrame:
+    """Customers, churners and churn rate per band of tenure and segment.
+
+    A band is the tenure over ``band_days``, rounded down; customers without a
+    registration date form a band of their own (null). The history is aggregated
+    once; repeated records change nothing.
+    """
+    as_of_day = F.lit(as_of).cast("date") if not isinstance(as_of, dt.date) else F.lit(as_of)
+    customers = materialize(history.groupBy("customer_key").agg(
+        F.floor(F.datediff(as_of_day, F.min("registration_date")) / band_days).cast("int").alias("tenure_band"),
+        F.coalesce(F.max("segment"), F.lit("missing")).alias("segment"),
+        F.max("transaction_date").alias("_last")), "tenure_bands")
+    latest = customers.agg(F.max("_last")).scalar()
+    gone = (F.datediff(latest, F.col("_last")) > churn_days).cast("int")
+    counts = customers.withColumn("_gone", gone).groupBy("tenure_band", "segment").agg(
+        F.count(F.lit(1)).alias("n_customers"), F.sum("_gone").alias("n_churners"))
+    return counts.withColumn("churn_rate", F.col("n_churners") / F.col("n_customers"))
+
+
 def label_agreement(trailing: DataFrame, forward: DataFrame) -> DataFrame:
     """Counts and shares of the four (trailing, forward) label pairs, zeros included."""
     pairs = trailing.select("customer_key", F.col("is_churner").alias("trailing")).join(
@@ -167,3 +187,16 @@ SELECT g.t AS "trailing", g.f AS forward,
            / greatest((SELECT count(*) FROM pairs), 1)::DOUBLE AS share
 FROM grid g
 """
+
+CHURN_BY_TENURE_BAND_SQL = f"""
+WITH {TYPED_ACTIVITY_CTES_SQL},
+customers AS (
+  SELECT CAST(floor(date_diff('day', min(registration_date), DATE '2024-07-01') / 365.0) AS INTEGER)
+           AS tenure_band,
+         coalesce(max(segment), 'missing') AS segment,
+         date_diff('day', max(transaction_date), (SELECT max(transaction_date) FROM history)) > 90 AS gone
+  FROM history GROUP BY customer_key)
+SELECT tenure_band, segment, count(*) AS n_customers, count(*) FILTER (WHERE gone) AS n_churners,
+       (count(*) FILTER (WHERE gone))::DOUBLE / count(*) AS churn_rate
+FROM customers GROUP BY tenure_band, segment
+"""

@@ -65,16 +65,20 @@ class TrainingData:
         self.table.unpersist()
 
 
-def training_data(history: DataFrame, as_of: str | dt.date = "2024-07-01",
-                  churn_days: int = 90) -> TrainingData:
-    """Fit preprocessing on history, attach the trailing label, persist the result.
+def training_data(history: DataFrame, as_of: str | dt.date = "2024-07-01", churn_days: int = 90,
+                  labels: DataFrame | None = None) -> TrainingData:
+    """Fit preprocessing on history, attach labels, persist the result.
+
+    Without ``labels`` (``customer_key``, ``is_churner``) the trailing label is used.
 
     The table has one row per history customer, so it is small next to the
     activity log; it is kept in memory and on disk because every model fit
     scans it many times.
     """
     fitted = fit_preprocessing(history, as_of)
-    labels = trailing_churn_label(history, churn_days).select("customer_key", "is_churner")
+    if labels is None:
+        labels = trailing_churn_label(history, churn_days)
+    labels = labels.select("customer_key", "is_churner")
     table = fitted.state.vectors(fitted.scaled.join(labels, "customer_key"), "is_churner")
     return TrainingData(fitted, table.persist(StorageLevel.MEMORY_AND_DISK))
 

@@ -4,8 +4,8 @@ import pytest
 
 from lapsewise import jobs
 from lapsewise import streaming
-from lapsewise.operators import categories, evaluation, features, history, labels, quality
-from lapsewise.operators import transforms
+from lapsewise.operators import categories, evaluation, features, history, labels, outcomes
+from lapsewise.operators import quality, spells, transforms
 from lapsewise.plans import analysis, refresh
 from lapsewise.sources import activity, upload
 from tests.compare import duckdb_result, mismatches
@@ -23,6 +23,9 @@ CASES = {
     "latest_activity_date": (jobs.latest_activity_date, labels.LATEST_ACTIVITY_DATE_SQL),
     "days_since_last_activity": (jobs.days_since_last_activity,
                                  labels.DAYS_SINCE_LAST_ACTIVITY_SQL),
+    "activity_spells": (jobs.activity_spells, spells.ACTIVITY_SPELLS_SQL),
+    "churn_by_tenure_band": (jobs.churn_by_tenure_band, labels.CHURN_BY_TENURE_BAND_SQL),
+    "score_outcomes": (jobs.score_outcomes, outcomes.SCORE_OUTCOMES_SQL),
     "churn_label": (jobs.churn_label, labels.CHURN_LABEL_SQL),
     "churn_summary": (jobs.churn_summary, labels.CHURN_SUMMARY_SQL),
     "churn_label_forward": (jobs.churn_label_forward, labels.CHURN_LABEL_FORWARD_SQL),
