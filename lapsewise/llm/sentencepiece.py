@@ -22,7 +22,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor
@@ -38,6 +38,8 @@ UNIT = re.compile(
     rf"| ?(?:_|[^\w\x20\x09-\x0D]){{1,{MAX_UNIT}}}|[\x20\x09-\x0D]")
 # Documents whose units are held in a Python process at once.
 ROWS_AT_ONCE = 256
+# Distinct units that a Python process counts before it hands them on.
+UNITS_AT_ONCE = 300_000
 # Units whose lattices are gathered in one task: some 30 edges each.
 UNITS_PER_TASK = 20_000
 # Log probability of a byte where a character has no piece: worse than any piece.
@@ -86,34 +88,50 @@ def encode_units(units: DataFrame, pieces: DataFrame, byte_zero: int) -> DataFra
     in_bytes = F.transform(F.sequence(F.lit(1), F.length(sign), F.lit(2)), lambda i: (
         F.conv(F.substr(sign, i, F.lit(2)), 16, 10).cast("int") + byte_zero))
     edge = F.struct(
-        (F.col("start") - 1).alias("begin"), (F.col("start") + F.col("size") - 1).alias("end"),
+        (F.col("start") + F.col("size") - 1).alias("end"), (F.col("start") - 1).alias("begin"),
         F.coalesce("score", F.octet_length("piece") * F.lit(BYTE_SCORE)).alias("score"),
         F.when(F.col("id").isNotNull(), F.array("id")).otherwise(in_bytes).alias("ids"))
-    lattice = edges.groupBy(*kept).agg(F.collect_list(edge).alias("edges"))
+    lattice = edges.groupBy(*kept).agg(F.sort_array(F.collect_list(edge)).alias("edges"))
 
-    def extend(best, end):
-        """``best`` holds (score, ids) up to each character; add that up to ``end``."""
-        arriving = F.filter("edges", lambda e: e["end"] == end)
-        options = F.transform(arriving, lambda e: F.struct(
-            (F.get(best, e["begin"])["score"] + e["score"]).alias("score"),
-            F.concat(F.get(best, e["begin"])["ids"], e["ids"]).alias("ids")))
-        return F.array_append(best, F.array_max(options))
+    def extend(state, e):
+        """Take in one edge, in order of where edges end.
 
-    origin = F.array(F.struct(F.lit(0.0).alias("score"), F.array().cast("array<int>").alias("ids")))
-    return lattice.select(*kept, F.aggregate(
-        F.sequence(F.lit(1), F.length("unit")), origin, extend,
-        lambda best: F.element_at(best, -1)["ids"]).alias("ids"))
+        ``best`` has the (score, ids) up to each character before the current
+        end, ``last`` that up to the current end.
+        """
+        moved = e["end"] > state["end"]
+        best = F.when(moved, F.array_append(state["best"], state["last"])).otherwise(state["best"])
+        begin = F.when(moved & (e["begin"] == state["end"]), state["last"]).otherwise(
+            F.get(state["best"], e["begin"]))
+        score = begin["score"] + e["score"]
+        last = F.when(moved | (score > state["last"]["score"]), F.struct(
+            score.alias("score"), F.concat(begin["ids"], e["ids"]).alias("ids"))).otherwise(state["last"])
+        return F.struct(best.alias("best"), last.alias("last"), e["end"].alias("end"))
+
+    path = "struct<score:double,ids:array<int>>"
+    nothing = F.struct(F.lit(0.0), F.array()).cast(path)
+    origin = F.struct(F.array().cast(f"array<{path}>").alias("best"), nothing.alias("last"), F.lit(0).alias("end"))
+    return lattice.select(*kept, F.aggregate("edges", origin, extend, lambda s: s["last"]["ids"]).alias("ids"))
 
 
 def count_units(docs: DataFrame) -> DataFrame:
-    """Distinct units of all texts and how often each occurs: (unit, n)."""
+    """Distinct units of all texts and how often each occurs: (unit, n).
+
+    Each task adds up its units before anything is shuffled, ``UNITS_AT_ONCE`` at a time.
+    """
+    def as_batch(found: Counter) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.int64())], ["unit", "n"])
+
     def count(batches):
+        found = Counter()
         for part in _small_parts(batches):
-            found = Counter()
             for text in part["text"].to_pylist():
                 found.update(UNIT.findall(text))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.int64())], ["unit", "n"])
+            if len(found) > UNITS_AT_ONCE:
+                yield as_batch(found)
+                found = Counter()
+        yield as_batch(found)
 
     return (docs.where("text IS NOT NULL").select("text").mapInArrow(count, "unit string, n long")
             .groupBy("unit").agg(F.sum("n").alias("n")))
@@ -126,61 +144,95 @@ def _small_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(at, ROWS_AT_ONCE)
 
 
-def look_up(docs: DataFrame, frequent: Broadcast) -> DataFrame:
-    """``docs`` with piece ``ids`` and ``rare`` units, those not in ``frequent``, for the text.
+def _packed(numbers: array, sizes: list[int], kind: np.dtype) -> pa.Array:
+    """One binary value per size: the bytes of as many of the ``numbers``, in turn."""
+    ends = np.concatenate([[0], np.cumsum(sizes)]) * kind.itemsize
+    return pa.Array.from_buffers(pa.large_binary(), len(ends) - 1, [
+        None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(np.asarray(numbers).astype(kind))]).cast(pa.binary())
+
 
-    The k-th rare unit, counted from 1, stands as -k among the ids.
+def look_up(docs: DataFrame, frequent: Broadcast, kind: np.dtype) -> DataFrame:
+    """``docs`` with ``packed`` piece ids, as numbers of ``kind``, and ``rare`` units for the text.
+
+    Rare units are those not in ``frequent``. In their places among the ids
+    stands the greatest number of ``kind``.
     """
+    gap = int(np.iinfo(kind).max)
+
     def find(batches):
         known = frequent.value
         for part in _small_parts(batches):
-            ids, ends, rare = array("i"), [0], []
+            ids, sizes, rare = array("i"), [], []
             for text in part["text"].to_pylist():
-                missing = []
+                before, missing = len(ids), []
                 for unit in UNIT.findall(text or ""):
                     if unit in known:
                         ids.extend(known[unit])
                     else:
                         missing.append(unit)
-                        ids.append(-len(missing))
-                ends.append(len(ids))
+                        ids.append(gap)
+                sizes.append(len(ids) - before)
                 rare.append(missing)
-            found = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.asarray(ids)))
             kept = part.drop_columns("text")
             yield pa.RecordBatch.from_arrays(
-                [*kept.columns, found, pa.array(rare, pa.list_(pa.string()))],
-                [*kept.schema.names, "ids", "rare"])
+                [*kept.columns, _packed(ids, sizes, kind), pa.array(rare, pa.list_(pa.string()))],
+                [*kept.schema.names, "packed", "rare"])
 
-    schema = docs.drop("text").schema.add("ids", T.ArrayType(T.IntegerType())).add(
-        "rare", T.ArrayType(T.StringType()))
+    schema = docs.drop("text").schema.add("packed", T.BinaryType()).add("rare", T.ArrayType(T.StringType()))
     return docs.mapInArrow(find, schema)
 
 
+def unpack(packed: Column, gaps: Column, kind: np.dtype) -> Column:
+    """Piece ids from ``packed`` ones, with the ids of the rare units, in order, in their places."""
+    gap = np.iinfo(kind).max
+
+    @F.arrow_udf(T.ArrayType(T.IntegerType()))
+    def fill(packed: pa.Array, gaps: pa.Array) -> pa.Array:
+        done = []
+        for at in range(0, len(packed), ROWS_AT_ONCE):
+            some, units = packed.slice(at, ROWS_AT_ONCE), gaps.slice(at, ROWS_AT_ONCE).flatten()
+            ids = np.frombuffer(b"".join(some.to_pylist()), kind).astype(np.int32)
+            sizes = np.ones(len(ids), np.int64)  # what each number turns into
+            sizes[ids == gap] = pc.list_value_length(units).to_numpy()
+            ends = np.concatenate([[0], np.cumsum(sizes)])
+            rows = np.concatenate([[0], np.cumsum(pc.binary_length(some).to_numpy())]) // kind.itemsize
+            whole = np.repeat(ids, sizes)
+            whole[np.repeat(ids == gap, sizes)] = units.flatten().to_numpy()
+            done.append(pa.ListArray.from_arrays(pa.array(ends[rows], pa.int32()), pa.array(whole)))
+        return pa.concat_arrays(done) if done else pa.array([], pa.list_(pa.int32()))
+
+    return fill(packed, gaps)
+
+
 def encode(docs: DataFrame, model_path: str,
            max_frequent: int = MAX_FREQUENT_WORDS) -> DataFrame:
     """``doc_id`` and the piece ``ids``, in order, for every row of ``docs``.
 
     Null and empty texts have no pieces. Repeated rows and rows without an id
     are encoded like any other. At most ``max_frequent`` units are broadcast.
+    Until the rare units have joined them, ids are kept in as few bytes as the
+    piece table needs.
     """
     spark = docs.sparkSession
     pieces, byte_zero = read_pieces(spark, model_path)
+    most = max(byte_zero + 255, pieces.agg(F.max("id")).first()[0])
+    kind = np.dtype("<u2" if most < (1 << 16) - 1 else "<i4")
     counts = materialize(count_units(docs), "piece_units")
     encoded = materialize(encode_units(counts, pieces, byte_zero), "piece_encodings")
     common = F.col("n") >= frequent_from(counts, max_frequent)
     frequent = spark.sparkContext.broadcast(
         {r["unit"]: array("i", r["ids"]) for r in encoded.where(common).select("unit", "ids").collect()})
     numbered = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), "text")
-    looked_up = materialize(look_up(numbered, frequent), "piece_ids")
+    looked_up = materialize(look_up(numbered, frequent, kind), "piece_ids")
     rare = (looked_up.select("row", F.posexplode("rare").alias("at", "unit"))
             .join(encoded.where(~common).select("unit", "ids"), "unit")
-            .groupBy("row").agg(F.sort_array(F.collect_list(F.struct("at", "ids"))).alias("gaps")))
-    filled = F.flatten(F.transform("ids", lambda i: F.when(
-        i < 0, F.get("gaps", -i - 1)["ids"]).otherwise(F.array(i))))
+            .groupBy("row").agg(F.sort_array(F.collect_list(F.struct("at", "ids"))).alias("gaps"))
+            .select("row", F.col("gaps.ids").alias("gaps")))
     whole = F.size("rare") == 0
-    return looked_up.where(whole).select("doc_id", "ids").unionByName(
-        looked_up.where(~whole).select("doc_id", "row", "ids").join(rare, "row")
-        .select("doc_id", filled.alias("ids")))
+    none = F.array().cast("array<array<int>>")
+    filled = looked_up.where(whole).select("doc_id", "packed", none.alias("gaps")).unionByName(
+        looked_up.where(~whole).select("doc_id", "row", "packed").join(rare, "row").drop("row"))
+    return filled.select("doc_id", unpack(F.col("packed"), F.col("gaps"), kind).alias("ids"))
 
 
 def decode(encoded: DataFrame, model_path: str) -> DataFrame:
