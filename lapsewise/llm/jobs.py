@@ -65,7 +65,7 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shard of every document."""
     names = [f"shard-{k:04d}" for k in range(sharding.SHARDS)]
-    return sharding.assign_shards(_documents(spark, data_dir).select("doc_id"), names)
+    return sharding.assign_shards(_documents(spark, data_dir), names).select("doc_id", "slot", "shard")
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

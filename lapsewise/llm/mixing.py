@@ -109,16 +109,13 @@ def mix_sources(docs: DataFrame, budget_tokens: float | None = None,
     exceeds its budget. Documents without a source form a source of their own.
     Sources without a single word have nothing to offer and are left out.
     """
-    docs = docs.drop("mix_block", "mix_order")
-    named = docs.withColumn("_source", F.coalesce("source", F.lit("")))
-    plan = materialize(
-        plan_mix(named.select("doc_id", "text", F.col("_source").alias("source")),
-                 budget_tokens, max_repeats, entropy, seed), "mix_plan")
-    uses = F.col("full_blocks") + (F.col("_step") <= F.col("last_step")).cast("int")
-    return (named.withColumn("_step", _step(seed))
-            .join(plan.select(F.col("source").alias("_source"), "full_blocks", "last_step"),
-                  "_source")
-            .withColumn("_uses", uses).where("_uses > 0")
-            .withColumn("mix_block", F.explode(F.sequence(F.lit(1), F.col("_uses"))))
+    whole = F.struct(*[c for c in docs.columns if c not in ("mix_block", "mix_order")])
+    named = docs.select(whole.alias("row"), "doc_id", "text", F.coalesce("source", F.lit("")).alias("source"))
+    plan = materialize(plan_mix(named, budget_tokens, max_repeats, entropy, seed), "mix_plan")
+    uses = F.col("full_blocks") + (F.col("step") <= F.col("last_step")).cast("int")
+    return (named.withColumn("step", _step(seed))
+            .join(plan.select("source", "full_blocks", "last_step"), "source")
+            .withColumn("uses", uses).where("uses > 0")
+            .withColumn("mix_block", F.explode(F.sequence(F.lit(1), F.col("uses"))))
             .withColumn("mix_order", F.xxhash64("mix_block", F.lit(seed), "doc_id"))
-            .select(*docs.columns, "mix_block", "mix_order"))
+            .select("row.*", "mix_block", "mix_order"))

@@ -109,8 +109,7 @@ _FORMS = [  # the first that fits the whole segment is its form
 def _features(text: str, words: list[tuple[int, int]], i: int, j: int) -> tuple[str, ...]:
     """Features of the segment of words ``i`` to ``j`` - 1, seen as a whole."""
     span = text[words[i][0]:words[j - 1][1]].strip(_TRIM + " ")
-    form = next((name for name, fits in _FORMS if len(span) < 200 and fits.fullmatch(span)),
-                "long" if len(span) >= 200 else "other")
+    form = next((name for name, fits in _FORMS if fits.fullmatch(span)), "other")
     cue = "none"
     for a, b in words[max(0, i - CONTEXT):i]:
         cue = CUES.get(text[a:b].strip(_TRIM).lower(), cue)
@@ -248,7 +247,6 @@ def trained_weights() -> dict:
 
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _DIGIT = re.compile(r"[0-9]")
-MAX_WORD = 1000  # characters on either side of a digit that can belong to its word
 
 
 def model_spans(text: str, taken: list[Span], weights: dict) -> list[Span]:
@@ -304,7 +302,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
     Spans are written ``kind:start:end`` in code points, end exclusive, by start
     and then kind, joined by commas; ``base_spans`` has those of the patterns
-    alone. Null texts count as empty.
+    alone. Null texts count as empty, repeated rows give a result each, and an
+    empty table gives none.
     """
     weights = trained_weights()
 

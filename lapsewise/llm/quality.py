@@ -111,7 +111,7 @@ def judge(docs: DataFrame, host: str = "source") -> DataFrame:
     column are replaced.
     """
     measured = measure(docs.drop(*MEASURES, "base_failed", "soft_failed", "host_rate", "kept"))
-    rates = host_rates(measured, host).select(F.col(host).alias("_host"), "host_rate")
+    rates = host_rates(measured, host).select(host, "host_rate")
     trust = F.greatest(F.lit(0.0), 1 - F.col("host_rate") / STRICT_HOST_RATE)
     beyond = F.coalesce(_exceeds(
         MAX_SYMBOL_SHARE + (LOOSE_SYMBOL_SHARE - MAX_SYMBOL_SHARE) * trust,
@@ -120,8 +120,8 @@ def judge(docs: DataFrame, host: str = "source") -> DataFrame:
     # One sum instead of two conditions: a filter on the first alone would be moved below
     # the measures and compute them anew for each use.
     faults = F.col("base_failed").cast("int") + beyond.cast("int")
-    return (measured.join(rates, F.col(host) == F.col("_host"), "left")
-            .withColumn("kept", faults == 0).drop("_host", "_n_lines"))
+    judged = measured.join(rates, host, "left").withColumn("kept", faults == 0)
+    return judged.select(*measured.columns, "host_rate", "kept").drop("_n_lines")
 
 
 def keep_good(docs: DataFrame, host: str = "source") -> DataFrame:
