@@ -30,8 +30,11 @@ def personal_data_stage(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def mixing_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Small sources are repeated up to twice; every document stays."""
-    return mixing.mix_sources(docs).select(docs.columns)
+    """Small sources are repeated up to twice; every document stays.
+
+    The rows are put in the order of the mix, block by block.
+    """
+    return mixing.mix_sources(docs).orderBy("mix_block", "mix_order").select(docs.columns)
 
 
 def encoding_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
