@@ -80,17 +80,18 @@ def latest_dir(spark: SparkSession, name: str) -> str | None:
     return last and last.getPath().getParent().toString()
 
 
-def materialize(df, name: str):
+def materialize(df, name: str, compression: str = "snappy"):
     """Write ``df`` as Parquet in a fresh folder under the checkpoint root and read it back.
 
     Used where one intermediate feeds several later jobs: the read-back table
     has no lineage to recompute, survives the loss of executors, and is
-    columnar and compressed, unlike an RDD checkpoint.
+    columnar and compressed, unlike an RDD checkpoint. Large tables that are read
+    once or twice are smaller with ``compression`` "zstd".
     """
     spark = df.sparkSession
     path = fresh_dir(spark, name)
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    df.write.parquet(path, compression=compression)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
