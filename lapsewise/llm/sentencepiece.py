@@ -40,8 +40,8 @@ UNIT = re.compile(
 ROWS_AT_ONCE = 256
 # Distinct units that a Python process counts before it hands them on.
 UNITS_AT_ONCE = 300_000
-# Units whose lattices are gathered in one task: some 30 edges each.
-UNITS_PER_TASK = 20_000
+# Text whose distinct units are encoded in one task: some 20,000 units of 30 edges each.
+BYTES_PER_TASK = 4_000_000
 # Log probability of a byte where a character has no piece: worse than any piece.
 BYTE_SCORE = -20.0
 
@@ -69,11 +69,10 @@ def read_pieces(spark: SparkSession, model_path: str) -> tuple[DataFrame, int]:
 def encode_units(units: DataFrame, pieces: DataFrame, byte_zero: int) -> DataFrame:
     """``units``, a table of distinct units ``unit``, with their piece ``ids``.
 
-    Units are dealt out before their lattices are made, so that no edge is
-    shuffled.
+    Units that are dealt out by ``unit``, as ``count_units`` leaves them, stay in
+    their tasks: no edge is shuffled.
     """
     kept = units.columns
-    units = units.repartition(units.count() // UNITS_PER_TASK + 1, "unit")
     longest = pieces.agg(F.max(F.length("piece"))).first()[0]
     # Swapped, so that the sign for a space is not taken for one where a text contains it.
     marked = F.translate("unit", SPACE + " ", " " + SPACE)
@@ -115,7 +114,7 @@ def encode_units(units: DataFrame, pieces: DataFrame, byte_zero: int) -> DataFra
 
 
 def count_units(docs: DataFrame) -> DataFrame:
-    """Distinct units of all texts and how often each occurs: (unit, n).
+    """Distinct units of all texts and how often each occurs: (unit, n), dealt out by unit.
 
     Each task adds up its units before anything is shuffled, ``UNITS_AT_ONCE`` at a time.
     """
@@ -133,8 +132,9 @@ def count_units(docs: DataFrame) -> DataFrame:
                 found = Counter()
         yield as_batch(found)
 
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     return (docs.where("text IS NOT NULL").select("text").mapInArrow(count, "unit string, n long")
-            .groupBy("unit").agg(F.sum("n").alias("n")))
+            .repartition(size // BYTES_PER_TASK + 1, "unit").groupBy("unit").agg(F.sum("n").alias("n")))
 
 
 def _small_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -217,13 +217,12 @@ def encode(docs: DataFrame, model_path: str,
     pieces, byte_zero = read_pieces(spark, model_path)
     most = max(byte_zero + 255, pieces.agg(F.max("id")).first()[0])
     kind = np.dtype("<u2" if most < (1 << 16) - 1 else "<i4")
-    counts = materialize(count_units(docs), "piece_units")
-    encoded = materialize(encode_units(counts, pieces, byte_zero), "piece_encodings")
-    common = F.col("n") >= frequent_from(counts, max_frequent)
+    encoded = materialize(encode_units(count_units(docs), pieces, byte_zero), "piece_encodings", "zstd")
+    common = F.col("n") >= frequent_from(encoded, max_frequent)
     frequent = spark.sparkContext.broadcast(
         {r["unit"]: array("i", r["ids"]) for r in encoded.where(common).select("unit", "ids").collect()})
     numbered = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), "text")
-    looked_up = materialize(look_up(numbered, frequent, kind), "piece_ids")
+    looked_up = materialize(look_up(numbered, frequent, kind), "piece_ids", "zstd")
     rare = (looked_up.select("row", F.posexplode("rare").alias("at", "unit"))
             .join(encoded.where(~common).select("unit", "ids"), "unit")
             .groupBy("row").agg(F.sort_array(F.collect_list(F.struct("at", "ids"))).alias("gaps"))
