@@ -55,7 +55,8 @@ def learn_languages(docs: DataFrame, per_language: int = PASSAGES_PER_LANGUAGE)
     near = F.pmod(place, F.lit(1 << 40)) <= F.lit(2.0 * per_language * (1 << 40)) / F.col("n")
     begin = F.pmod(place, F.greatest(F.lit(1), F.length("text") - PASSAGE_CHARS)).cast("int") + 1
     order = Window.partitionBy("lang").orderBy("place", "passage")
-    rows = (labelled.join(counts, "lang").where(near).where(has_letter("text"))
+    # One row per language, as in the model itself.
+    rows = (labelled.join(F.broadcast(counts), "lang").where(near).where(has_letter("text"))
             .select("lang", place.alias("place"),
                     F.substr("text", begin, F.lit(PASSAGE_CHARS)).alias("passage"))
             .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= per_language)
