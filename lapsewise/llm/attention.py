@@ -17,6 +17,7 @@ STRIDE = 20  # new subwords scored by each window after the first
 WIDTH = 16
 CLASSES = 64
 BATCH_WINDOWS = 256
+BATCH_TRAINED = 64
 
 
 @dataclass
@@ -56,20 +57,29 @@ def subword_classes(sequences: list[np.ndarray], vocabulary: int, classes: int =
     return found
 
 
+# Added to the scores of keys (rows) that come after the query (column).
+_LATER = np.tril(np.full((WINDOW, WINDOW), -1e9, np.float32), -1)
+
+
 def _forward(w: dict, ids: np.ndarray) -> tuple:
-    """Class log probabilities after each position of each window, and what led to them."""
+    """Class log probabilities after each position of each window, and what led to them.
+
+    Keys and classes are the leading axis of what is summed, which numpy does faster.
+    """
     x = w["embed"][ids] + w["place"]
-    q, k, v = x @ w["q"], x @ w["k"], x @ w["v"]
-    s = q @ k.transpose(0, 2, 1) + np.triu(np.full((WINDOW, WINDOW), -1e9, np.float32), 1)
-    s -= s.max(-1, keepdims=True)
-    a = np.exp(s, out=s)
-    a /= a.sum(-1, keepdims=True)
+    flat = x.reshape(-1, WIDTH)
+    q, k, v = ((flat @ w[name]).reshape(x.shape) for name in "qkv")
+    s = k @ np.ascontiguousarray(q.transpose(0, 2, 1)) + _LATER
+    s -= s.max(1, keepdims=True)
+    np.exp(s, out=s)
+    s /= s.sum(1, keepdims=True)
+    a = s.transpose(0, 2, 1)
     z = a @ v
-    h = x + z @ w["o"]
-    logits = h @ w["out"] + w["bias"]
-    logits -= logits.max(-1, keepdims=True)
-    logits -= np.log(np.exp(logits).sum(-1, keepdims=True))
-    return logits, (x, q, k, v, a, z, h)
+    h = flat + z.reshape(-1, WIDTH) @ w["o"]
+    logits = w["out"].T @ h.T + w["bias"][:, None]
+    logits -= logits.max(0)
+    logits -= np.log(np.exp(logits).sum(0))
+    return logits.T.reshape(*ids.shape, -1), (x, q, k, v, a, z, h.reshape(x.shape))
 
 
 def _gradients(w: dict, ids: np.ndarray, target: np.ndarray) -> tuple[float, dict]:
@@ -98,9 +108,24 @@ def _gradients(w: dict, ids: np.ndarray, target: np.ndarray) -> tuple[float, dic
     return float(loss), g
 
 
+def _fit(w: dict, flat: np.ndarray, classes: np.ndarray, steps: int, rate: float,
+         r: np.random.Generator) -> None:
+    """Improve weights in place by Adam on random windows of ``flat``, of known class."""
+    first = {n: np.zeros_like(m) for n, m in w.items()}
+    second = {n: np.zeros_like(m) for n, m in w.items()}
+    for step in range(1, steps + 1):
+        at = r.integers(0, len(flat) - WINDOW, BATCH_TRAINED)[:, None] + np.arange(WINDOW)
+        _, g = _gradients(w, flat[at], classes[flat[at + 1]])
+        for n in w:
+            first[n] += 0.1 * (g[n] - first[n])
+            second[n] += 0.01 * (g[n] ** 2 - second[n])
+            w[n] -= (rate * (1 - step / (steps + 1)) * (first[n] / (1 - 0.9 ** step))
+                     / (np.sqrt(second[n] / (1 - 0.99 ** step)) + 1e-8)).astype(np.float32)
+
+
 def train(sequences: list[np.ndarray], vocabulary: int, end: int, steps: int = 1000,
           rate: float = 0.01, seed: int = 1) -> Model:
-    """Fit a model to id sequences by Adam; the same input gives the same model."""
+    """Fit a model to id sequences; the same input gives the same model."""
     r = np.random.default_rng(seed)
     flat = np.concatenate([[end], *[np.append(s, end) for s in sequences]]).astype(np.int64)
     if len(flat) <= WINDOW + 1:
@@ -112,21 +137,41 @@ def train(sequences: list[np.ndarray], vocabulary: int, end: int, steps: int = 1
     w = {"embed": normal(len(known), WIDTH), "place": normal(WINDOW, WIDTH),
          "out": normal(WIDTH, CLASSES), "bias": np.zeros(CLASSES, np.float32)}
     w |= {name: normal(WIDTH, WIDTH) for name in "qkvo"}
-    first = {n: np.zeros_like(m) for n, m in w.items()}
-    second = {n: np.zeros_like(m) for n, m in w.items()}
-    for step in range(1, steps + 1):
-        at = r.integers(0, len(flat) - WINDOW, 64)[:, None] + np.arange(WINDOW)
-        _, g = _gradients(w, flat[at], classes[known[flat[at + 1]]])
-        for n in w:
-            first[n] += 0.1 * (g[n] - first[n])
-            second[n] += 0.01 * (g[n] ** 2 - second[n])
-            w[n] -= (rate * (1 - step / (steps + 1)) * (first[n] / (1 - 0.9 ** step))
-                     / (np.sqrt(second[n] / (1 - 0.99 ** step)) + 1e-8)).astype(np.float32)
+    _fit(w, flat, classes[known], steps, rate, r)
     embed = np.zeros((vocabulary, WIDTH), np.float32)
     embed[known] = w["embed"]
     return Model(classes, w | {"embed": embed})
 
 
+def improve(model: Model, flat: np.ndarray, share: float = 0.05, rate: float = 0.003) -> int:
+    """Go on fitting ``model`` in place to about a ``share`` of an id sequence.
+
+    Returns the number of steps taken, none where the sequence is too short.
+    """
+    steps = round(share * len(flat) / (BATCH_TRAINED * WINDOW))
+    if len(flat) <= WINDOW + 1 or not steps:
+        return 0
+    known, flat = np.unique(flat, return_inverse=True)
+    w = model.weights | {"embed": model.weights["embed"][known]}
+    _fit(w, flat, model.classes[known], steps, rate, np.random.default_rng(len(flat)))
+    model.weights["embed"][known] = w["embed"]
+    return steps
+
+
+def parameters(model: Model) -> np.ndarray:
+    """All weights as one vector."""
+    return np.concatenate([model.weights[n].ravel() for n in sorted(model.weights)])
+
+
+def set_parameters(model: Model, values: np.ndarray) -> None:
+    """Take the weights from a vector made by ``parameters``."""
+    begin = 0
+    for n in sorted(model.weights):
+        old = model.weights[n]
+        model.weights[n] = values[begin:begin + old.size].reshape(old.shape).astype(np.float32)
+        begin += old.size
+
+
 def contexts(model: Model, ids: np.ndarray) -> np.ndarray:
     """What the shares of each of ``ids[1:]`` depend on: the class of the subword before."""
     return model.classes[ids[:-1]]
