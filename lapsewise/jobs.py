@@ -19,13 +19,14 @@ from lapsewise.operators import categories as cat_ops
 from lapsewise.operators import evaluation as ev
 from lapsewise.operators import features as feat
 from lapsewise.operators import labels as lab
-from lapsewise.operators import quality
+from lapsewise.operators import campaign, quality
 from lapsewise.operators.folds import stratified_folds as _stratified_folds
 from lapsewise.operators.history import customer_keys as _customer_keys
 from lapsewise.operators.history import kept_rows_report
 from lapsewise.operators.history import sample_rows as _sample_rows
 from lapsewise.operators.outcomes import score_outcomes as _outcomes
 from lapsewise.operators.spells import activity_spells as _spells
+from lapsewise.operators.survival import survival_curve
 from lapsewise.operators.transforms import (
     fit_bin_edges,
     fit_medians,
@@ -48,6 +49,8 @@ SCORED_RUN = "2024-04-01"
 SCORED_MODEL = "gb"
 # Last day for which activity has been delivered.
 OBSERVED_UNTIL = "2024-09-30"
+# Last day of the activity log itself.
+LOG_END = "2024-06-30"
 BACKTEST_CUTOFFS = ("2023-07-01", "2023-10-01", "2024-01-01", "2024-04-01")
 
 
@@ -199,6 +202,12 @@ def activity_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     return _spells(_typed_dated(spark, data_dir), CHURN_DAYS)
 
 
+def survival_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long customers of each acquisition channel stay before they churn."""
+    channels = cat_ops.customer_categories(act.type_rows(_raw(spark, data_dir)), ["channel"])
+    return survival_curve(activity_spells(spark, data_dir), channels, LOG_END, "channel", CHURN_DAYS)
+
+
 # -- per-customer features ----------------------------------------------------
 
 def _aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -476,13 +485,39 @@ def activity_by_correctness(spark: SparkSession, data_dir: str) -> DataFrame:
     return _by(_scored_frame(spark, data_dir))
 
 
-def score_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The score log with the outcomes that activity up to September 2024 reveals, written anew."""
+def _active_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers and days of all activity, uploads included.
+
+    Days repeat: repeated deliveries change no outcome, so no record needs to be looked for twice.
+    """
     uploaded = _upload_parsed(spark, data_dir).where(F.col("reason").isNull())
-    # Repeated deliveries change no outcome, so no record needs to be looked for twice.
-    days = act.type_rows(_raw(spark, data_dir)).select("customer_key", "transaction_date").unionByName(
+    return act.type_rows(_raw(spark, data_dir)).select("customer_key", "transaction_date").unionByName(
         uploaded.select("customer_key", "transaction_date"))
-    return materialize(_outcomes(_scores(spark, data_dir), days, OBSERVED_UNTIL, CHURN_DAYS), "score_log")
+
+
+def score_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The score log with the outcomes that activity up to September 2024 reveals, written anew."""
+    return materialize(_outcomes(_scores(spark, data_dir), _active_days(spark, data_dir), OBSERVED_UNTIL,
+                                 CHURN_DAYS), "score_log")
+
+
+def plan_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers to contact after the newest scoring run, and a control group; the plan is written."""
+    return materialize(campaign.plan_campaign(_scores(spark, data_dir), SCORED_MODEL), "campaign_plan")
+
+
+def campaign_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Later churn of the contacted customers against the control group, per segment."""
+    plan = plan_campaign(spark, data_dir)
+    unknown = plan.withColumns({"score_id": F.lit(None).cast("bigint"), "model": F.lit(SCORED_MODEL),
+                                "is_churner": F.lit(None).cast("boolean")})
+    observed = _outcomes(unknown, _active_days(spark, data_dir), OBSERVED_UNTIL, CHURN_DAYS)
+    run_date = plan.agg(F.max("run_date")).first()[0]
+    before = act.type_rows(_raw(spark, data_dir)).where(F.col("transaction_date") < F.lit(run_date))
+    return campaign.campaign_effect(
+        plan.select("customer_key", "is_control")
+        .join(observed.select("customer_key", "observed_churner"), "customer_key")
+        .join(cat_ops.customer_categories(before, ["segment"]), "customer_key", "left"))
 
 
 # -- preprocessing state and models -------------------------------------------

@@ -4,8 +4,8 @@ import pytest
 
 from lapsewise import jobs
 from lapsewise import streaming
-from lapsewise.operators import categories, evaluation, features, history, labels, outcomes
-from lapsewise.operators import quality, spells, transforms
+from lapsewise.operators import campaign, categories, evaluation, features, history, labels, outcomes
+from lapsewise.operators import quality, spells, survival, transforms
 from lapsewise.plans import analysis, refresh
 from lapsewise.sources import activity, upload
 from tests.compare import duckdb_result, mismatches
@@ -26,6 +26,9 @@ CASES = {
     "activity_spells": (jobs.activity_spells, spells.ACTIVITY_SPELLS_SQL),
     "churn_by_tenure_band": (jobs.churn_by_tenure_band, labels.CHURN_BY_TENURE_BAND_SQL),
     "score_outcomes": (jobs.score_outcomes, outcomes.SCORE_OUTCOMES_SQL),
+    "plan_campaign": (jobs.plan_campaign, campaign.PLAN_CAMPAIGN_SQL),
+    "campaign_effect": (jobs.campaign_effect, campaign.CAMPAIGN_EFFECT_SQL),
+    "survival_by_channel": (jobs.survival_by_channel, survival.SURVIVAL_BY_CHANNEL_SQL),
     "churn_label": (jobs.churn_label, labels.CHURN_LABEL_SQL),
     "churn_summary": (jobs.churn_summary, labels.CHURN_SUMMARY_SQL),
     "churn_label_forward": (jobs.churn_label_forward, labels.CHURN_LABEL_FORWARD_SQL),
