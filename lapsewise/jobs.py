@@ -575,6 +575,16 @@ def prepare_fit_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     return fitted.state.long(fitted.scaled)
 
 
+def customer_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scaled training matrix, one row per customer; a table with one named column per
+    feature is written for tools outside Spark."""
+    from lapsewise.plans.preprocess import write_feature_table
+    fitted, base, _ = _fit_and_save(spark, data_dir)
+    listed = materialize(fitted.state.listed(fitted.scaled), "customer_features")
+    write_feature_table(listed, fitted.state.feature_names, os.path.join(os.path.dirname(base), "feature_table"))
+    return listed
+
+
 def prepare_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scaled features of the upload customers with state reloaded from storage."""
     from lapsewise.plans.preprocess import PreprocessingState

@@ -97,6 +97,18 @@ class PreprocessingState:
         return one_hot_long(scaled, self.vocabulary, scaled=True).unionByName(
             long_form(scaled, NUMERIC_FEATURES))
 
+    def listed(self, scaled: DataFrame) -> DataFrame:
+        """One row per customer: all ``indicators`` as a list in order of their names, then the numerics."""
+        alone = F.count(F.lit(1)).over(Window.partitionBy("column_name")) == 1
+        entries = self.vocabulary.select(
+            indicator_name("column_name", "value").alias("feature"), "column_name", "value",
+            alone.cast("double").alias("least")).agg(F.sort_array(F.collect_list(F.struct("*")))).scalar()
+        own = lambda e: F.coalesce(*[F.when(e["column_name"] == c, F.col(c)) for c in CATEGORY_COLUMNS])
+        indicators = F.transform("_entries", lambda e: F.struct(
+            e["feature"].alias("feature"), ((own(e) == e["value"]).cast("double") - e["least"]).alias("value")))
+        return scaled.withColumn("_entries", entries).select(
+            "customer_key", indicators.alias("indicators"), *NUMERIC_FEATURES)
+
     def vectors(self, scaled: DataFrame, *keep: str) -> DataFrame:
         """(customer_key, keep, feature_vector) from a scaled wide table, for model fitting.
 
@@ -245,3 +257,21 @@ def fit_preprocessing(history: DataFrame, as_of: str | dt.date = "2024-07-01",
     unscaled = materialize(mapped.join(impute(raw, medians), "customer_key"), "unscaled_features")
     state = PreprocessingState(cmap, vocab, medians, fit_ranges(unscaled, NUMERIC_FEATURES))
     return FittedPreprocessing(state, unscaled, state.scale(unscaled), raw, cats)
+
+
+def write_feature_table(listed: DataFrame, names: list[str], path: str) -> None:
+    """Write ``PreprocessingState.listed`` rows as Parquet with one named column per feature.
+
+    ``names`` are the feature names in any order. Values that differ in case alone
+    get columns of their own.
+    """
+    spark = listed.sparkSession
+    indicators = sorted(set(names) - set(NUMERIC_FEATURES))
+    before = spark.conf.get("spark.sql.caseSensitive")
+    spark.conf.set("spark.sql.caseSensitive", "true")
+    try:
+        listed.select("customer_key", *NUMERIC_FEATURES, *[
+            F.get("indicators", F.lit(i))["value"].alias(name) for i, name in enumerate(indicators)]
+        ).write.parquet(path)
+    finally:
+        spark.conf.set("spark.sql.caseSensitive", before)
