@@ -1,8 +1,10 @@
 """Training, scoring and selection runs from history to scores."""
 
 import os
+import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from lapsewise import jobs
 from lapsewise.operators.labels import trailing_churn_label
@@ -71,6 +73,14 @@ def test_fitted_parts_can_be_loaded(spark, sf0001):
         PreprocessingState.load_part(spark, "never_saved")
 
 
+def test_reloaded_state_is_compared_on_the_same_features(spark, sf0001, monkeypatch):
+    # Made-up noise in the last digits, as sums have it when rows arrive in another order.
+    noisy = F.udf(lambda x: x and x * (1 + random.random() * 1e-12), "double").asNondeterministic()
+    rows = jobs._upload_rows(spark, sf0001).withColumn("bet_amount", noisy("bet_amount"))
+    monkeypatch.setattr(jobs, "_upload_rows", lambda *_: rows)
+    assert jobs.persist_preprocessor(spark, sf0001).where("kind = 'median'").count() == 14
+
+
 @pytest.mark.parametrize("job", [
     jobs.latest_activity_date, jobs.churn_label, jobs.churn_label_forward, jobs.customer_tenure,
     jobs.customer_categories, jobs.category_mode, jobs.train_test_split])
