@@ -110,6 +110,14 @@ def test_hard_negatives_equal_brute_force(spark, monkeypatch):
     assert one_label.count() == 0
 
 
+def test_anchors_copied_for_the_search_are_not_broadcast(spark):
+    rows = [(k, [float(k), 1.0], k % 2) for k in range(1, 21)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")
+    found = negatives.mine_hard_negatives(table, F.col("vec_id") == 20)
+    assert found.count()
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_gradients_of_the_byte_network():
     r = np.random.default_rng(0)
     w = recurrent._new_weights(3, r)
