@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lapsewise.functions import unit_hash
 from lapsewise.operators.models import (
+    make_estimator,
     choose_for_trees,
     churn_probability,
     coefficient_table,
@@ -71,6 +72,11 @@ def test_trees_learn_from_a_bounded_choice_whatever_the_layout(planted):
     assert sizes[1] < 1.5 * sizes[0]
 
 
+@pytest.mark.parametrize("preset", ["gb", "etf", "rf"])
+def test_rows_remember_their_place_in_the_trees(preset):
+    assert make_estimator(preset).getCacheNodeIds()
+
+
 def test_state_round_trip_and_missing_state(spark):
     raw = read_activity(spark, os.path.join(DATA_ROOT, "sf0.001", "bet_activity.parquet"))
     hist = history(raw, "2024-04-01")
