@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lapsewise.operators import features as feat
 from lapsewise.operators import labels as lab
 from lapsewise.operators.categories import customer_categories
+from lapsewise.operators.quantiles import exact_quantiles
 from lapsewise.operators.transforms import fit_medians
 from lapsewise.sources.activity import history, type_rows, typed_activity
 from tests.fixtures import BOUNDARY_AS_OF, BOUNDARY_CUTOFF, boundary_raw
@@ -110,3 +111,25 @@ def test_typing_keeps_rows_with_bad_values(spark):
     typed = type_rows(raw)
     assert typed.count() == 13
     assert typed.where("row_id = 1").first()["transaction_date"] is None
+
+
+def test_medians_hold_ordinary_customers_and_select_for_large_ones(spark, monkeypatch):
+    rows = [(k, 1950 + (7 * i) % 41, float((i * i) % 17), (i * k) % 5) for k, n in ((1, 4), (2, 9), (3, 30), (4, 31))
+            for i in range(n)] + [(5, None, float("nan"), None), (None, 1980, 1.0, 1)]
+    log = spark.createDataFrame(rows, "customer_key long, birth_year int, bet_amount double, deposit_nb long")
+    selected = []
+
+    def watched(df, *args):
+        selected.append({r[0] for r in df.select("customer_key").distinct().collect()})
+        return exact_quantiles(df, *args)
+
+    monkeypatch.setattr(feat, "exact_quantiles", watched)
+    measures = ("age", "median_bet_amount", "median_deposit_nb")
+    held, mixed, none_held = (
+        {tuple(r) for r in feat._known_medians(log, "2024-07-01", measures, n).collect() if r["customer_key"] < 5}
+        for n in (100, 30, 0))
+    assert selected == [set(), {4}, {1, 2, 3, 4, 5}]
+    assert held == mixed == none_held and len(held) == 4
+    by_key = {r["customer_key"]: r for r in feat.customer_medians(log).collect()}
+    assert by_key[2]["median_bet_amount"] == sorted((i * i) % 17 for i in range(9))[4]
+    assert by_key[5]["median_bet_amount"] is None and set(by_key) == {1, 2, 3, 4, 5, None}
