@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lapsewise.llm import infill, languages, negatives, recurrent
+from lapsewise.session import materialize
 
 
 @pytest.mark.parametrize("kind, offsets", [
@@ -118,6 +119,20 @@ def test_anchors_copied_for_the_search_are_not_broadcast(spark):
     assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
 
 
+def test_anchors_and_their_positives_are_joined_by_a_shuffle(spark, monkeypatch):
+    plans = []
+
+    def watched(df, *args):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return materialize(df, *args)
+
+    monkeypatch.setattr(negatives, "materialize", watched)
+    rows = [(k, [float(k), 1.0], k % 2) for k in range(1, 21)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")
+    assert negatives.mine_hard_negatives(table, F.col("vec_id") == 20).count()
+    assert any("SortMergeJoin" in plan for plan in plans) and not any("Broadcast" in plan for plan in plans)
+
+
 def test_gradients_of_the_byte_network():
     r = np.random.default_rng(0)
     w = recurrent._new_weights(3, r)
