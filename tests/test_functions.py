@@ -23,6 +23,14 @@ def test_day_parsing_accepts_two_layouts_and_real_days_only(spark):
                    None, None, None, None, None, None, None, None]
 
 
+def test_common_day_layout_needs_no_pattern_parser(spark):
+    texts = ["0001-01-01", "9999-12-31", "2023-13-01", "2023-02-29", "2023-01-5T", "+2023-01-1", "1582-10-10"]
+    days = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_day("t"))
+    assert [r[0] for r in days.collect()] == [
+        dt.date(1, 1, 1), dt.date(9999, 12, 31), None, None, None, None, dt.date(1582, 10, 10)]
+    assert "yyyy-MM-dd" not in days._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_number_and_key_text(spark):
     rows = [("1984.0", "12,5", " 00042 ", "7.0"), ("-3", "NaN", "cust#1", ""),
             ("1.5", "-0.25", "", None)]
