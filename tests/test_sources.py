@@ -5,7 +5,9 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from lapsewise import jobs
 from lapsewise.jobs import normalize_types, scan_activity_csv, write_predictions
+from lapsewise.sources import activity
 from lapsewise.sources.activity import (
     RAW_ACTIVITY_SCHEMA,
     files_by_header,
@@ -110,3 +112,25 @@ def test_files_of_typed_activity_follow_the_data_not_the_tasks(spark, sf0001):
     files = [f for m in months for f in os.listdir(os.path.join(path, m)) if f.endswith(".parquet")]
     assert len(months) > 20 and len(files) <= 2 * len(months)
     assert read_typed_activity(spark, path).count() == typed_activity(raw).count()
+
+
+def test_records_dealt_out_by_customer_come_once_and_unsorted(spark, monkeypatch):
+    # Made-up rows: every record was delivered three times.
+    raw = boundary_raw(spark, copies=3)
+    expected = sorted(map(str, typed_activity(boundary_raw(spark)).collect()))
+    for most in (activity.MAX_TOGETHER, 2):
+        monkeypatch.setattr(activity, "MAX_TOGETHER", most)
+        dealt = activity.records_by_customer(type_rows(raw), raw)
+        assert sorted(map(str, dealt.collect())) == expected
+        assert "SortAggregate" not in dealt._jdf.queryExecution().toString()
+
+
+def test_written_history_keeps_the_records_of_a_customer_together(spark, sf0001):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        written = jobs._history_table(spark, sf0001)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    places = written.select("customer_key", F.input_file_name().alias("file")).distinct()
+    assert places.select("file").distinct().count() > 1
+    assert places.count() == written.select("customer_key").distinct().count()
