@@ -46,7 +46,7 @@ def backtest(typed: DataFrame, cutoffs: Sequence[str], preset: str = "lr",
     """``replay`` at each of the ``cutoffs``, and a report of accuracy and log loss per cutoff.
 
     ``typed`` is read several times per cutoff; pass a written table, best one
-    partitioned by month.
+    that was dealt out by customer.
     """
     scored = reduce(DataFrame.unionByName, [
         replay(typed, dt.date.fromisoformat(c), preset, churn_days) for c in cutoffs])

@@ -3,10 +3,12 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from lapsewise import jobs
 from lapsewise.jobs import normalize_types, scan_activity_csv, write_predictions
+from lapsewise.plans import backtest
 from lapsewise.sources import activity
 from lapsewise.sources.activity import (
     RAW_ACTIVITY_SCHEMA,
@@ -125,12 +127,27 @@ def test_records_dealt_out_by_customer_come_once_and_unsorted(spark, monkeypatch
         assert "SortAggregate" not in dealt._jdf.queryExecution().toString()
 
 
-def test_written_history_keeps_the_records_of_a_customer_together(spark, sf0001):
+@pytest.fixture
+def several_files(spark):
+    """Small tables are written to more than one file."""
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        written = jobs._history_table(spark, sf0001)
-    finally:
-        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    yield
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+
+
+def _assert_customers_together(written):
     places = written.select("customer_key", F.input_file_name().alias("file")).distinct()
     assert places.select("file").distinct().count() > 1
     assert places.count() == written.select("customer_key").distinct().count()
+
+
+def test_written_history_keeps_the_records_of_a_customer_together(spark, sf0001, several_files):
+    _assert_customers_together(jobs._history_table(spark, sf0001))
+
+
+def test_replayed_quarters_read_the_records_of_a_customer_together(spark, sf0001, several_files, monkeypatch):
+    monkeypatch.setattr(backtest, "backtest", lambda typed, *_, **__: (typed, typed.limit(0)))
+    typed = jobs.backtest_churn_model(spark, sf0001)
+    _assert_customers_together(typed)
+    dated = jobs._typed_dated(spark, sf0001).select(typed.columns)
+    assert sorted(map(str, typed.collect())) == sorted(map(str, dated.collect()))
