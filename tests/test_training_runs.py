@@ -54,6 +54,16 @@ def test_same_seed_gives_the_same_trees(trained):
     assert first and first == second
 
 
+def test_models_learn_and_score_on_all_cores(spark, trained, raw, monkeypatch):
+    out, _, data = trained
+    cores, seen = spark.sparkContext.defaultParallelism, []
+    assert data.table.rdd.getNumPartitions() >= cores
+    assert training.score_rows(spark, typed_activity(raw), out).rdd.getNumPartitions() >= cores
+    monkeypatch.setattr(training, "_fold_loss", lambda folded, *_: seen.append(folded.rdd.getNumPartitions()) or 0.0)
+    training.cross_validate(data, ["lr"], 2)
+    assert min(seen) >= cores
+
+
 def test_elimination_drops_features_one_step_at_a_time(trained):
     data = trained[2]
     n = len(data.feature_names)
